@@ -95,3 +95,21 @@ def with_location_changes(series: DataFrame) -> DataFrame:
     prev = previous("value", LOCATION)
     return (series.withColumn("previous_value", prev)
             .withColumn("new_value", F.col("value") - F.coalesce("previous_value", F.lit(0))))
+
+
+def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL equals NULL (a NULL country is a group of its own).
+
+    Spark plans a null-safe equality as an ordinary hash or sort-merge join key. The key
+    columns appear once in the result, taken from the left side.
+    """
+    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c)
+                       for c in right.columns])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    out = left.join(r, cond, how)
+    if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
+        return out
+    return out.drop(*[f"_r_{k}" for k in keys])

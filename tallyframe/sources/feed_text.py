@@ -94,9 +94,10 @@ def wide_cells(feed_lines: DataFrame, layouts: DataFrame | None = None) -> DataF
     """Every day cell of every data line, as text: one row per (file, line, day column).
 
     Columns: ``file_name, line_no, province_state, country_region, lat_text, long_text,
-    position, header, date, token``. ``province_state`` and ``country_region`` are the fields as
-    written (quotes removed, white space kept; NULL when missing). ``token`` is the cell text,
-    NULL beyond the end of a short line. Cells beyond the header's width are ignored.
+    position, header, date, token``. ``province_state`` is the field, NULL when missing;
+    ``country_region`` is the field as written (quotes removed, white space kept). ``token`` is
+    the cell text, NULL beyond the end of a short line. Cells beyond the header's width are
+    ignored.
     """
     layouts = file_layouts(feed_lines) if layouts is None else layouts
     lines = parsed_lines(feed_lines.filter(F.col("line_no") > 0))
@@ -108,7 +109,7 @@ def wide_cells(feed_lines: DataFrame, layouts: DataFrame | None = None) -> DataF
     return joined.select(
         "file_name", "line_no",
         _cell_or_null(_field_at(fields, F.col("province_pos"))).alias("province_state"),
-        _cell_or_null(_field_at(fields, F.col("country_pos"))).alias("country_region"),
+        _field_at(fields, F.col("country_pos")).alias("country_region"),
         _field_at(fields, F.col("lat_pos")).alias("lat_text"),
         _field_at(fields, F.col("long_pos")).alias("long_text"),
         F.inline(zipped),

@@ -24,6 +24,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1):
+    """A stored table read as a stream of its files.
+
+    A table stored as a folder of files is watched as that folder. A table stored as a single
+    file is watched through its parent folder, filtered to that file name.
+    """
+    path = table_path(data_dir, name)
+    static = spark.read.parquet(path)
+    files = static.inputFiles()
+    reader = (spark.readStream.schema(static.schema)
+              .option("maxFilesPerTrigger", files_per_batch))
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    return reader.parquet(path)
+
+
 def raw_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """Stored long feed ``raw_<feed>`` as stored: its value column is named after the feed."""
     return read_table(spark, data_dir, f"raw_{feed}")

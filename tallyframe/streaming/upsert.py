@@ -1,0 +1,57 @@
+"""Idempotent upserts of micro-batches into partitioned Parquet tables.
+
+A streaming aggregation in update mode hands each micro-batch the full current state of every
+key it changed, so replaying a batch after a failure writes the same rows again. The upsert
+rewrites only the partitions the batch touches: their current rows are read (the partition
+values are pushed down as literals), rows whose key the batch replaces are dropped, the batch
+rows are added, and the result is checkpointed before the partitions are overwritten, so the
+write never reads the files it is replacing.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from ..sources.workspace import ensure_checkpoint_dir
+
+
+def read_or_none(spark, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def upsert(batch: DataFrame, target: str, keys: Sequence[str], partition_by: Sequence[str]) -> None:
+    """Replace the rows of ``target`` whose ``keys`` appear in ``batch`` with the batch rows."""
+    spark = batch.sparkSession
+    ensure_checkpoint_dir(spark)
+    batch = batch.persist()
+    try:
+        touched = [tuple(r) for r in batch.select(*partition_by).distinct().collect()]
+        if not touched:
+            return
+        current = read_or_none(spark, target)
+        if current is None:
+            merged = batch
+        else:
+            cond = None
+            for values in touched:
+                c = None
+                for col, v in zip(partition_by, values):
+                    term = F.col(col).eqNullSafe(F.lit(v))
+                    c = term if c is None else c & term
+                cond = c if cond is None else cond | c
+            existing = current.filter(cond).select(*batch.columns)
+            replaced = batch.select(*keys)
+            on = [existing[k].eqNullSafe(replaced[k]) for k in keys]
+            merged = existing.join(replaced, on, "left_anti").unionByName(batch)
+        merged = merged.checkpoint()
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_by).parquet(target))
+    finally:
+        batch.unpersist()

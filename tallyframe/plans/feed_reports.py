@@ -282,3 +282,8 @@ SELECT feed, country_region, COUNT(DISTINCT coalesce(province_state, ''))::BIGIN
        MAX(CASE WHEN value > 0 THEN date END) AS last_nonzero_date, COUNT(*)::BIGINT AS rows
 FROM ({_LONG}) GROUP BY feed, country_region
 """
+
+APPROX_HEAVY_COUNTRIES_SQL = """
+SELECT country_region, COUNT(*)::BIGINT AS estimated_rows FROM raw_confirmed
+GROUP BY country_region HAVING COUNT(*) > 0.05 * (SELECT COUNT(*) FROM raw_confirmed)
+"""

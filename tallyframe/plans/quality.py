@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..operators.quality import enforce, row_checks, unique_check, with_verdict
 from ..sources.tables import FEEDS, raw_feed
 from . import layers, models
+from .layers import DAILY_METRICS_SQL
 
 COUNTRY_METRICS_COLUMNS = (
     "country_region", "latest_date", "total_confirmed", "total_deaths", "avg_mortality_rate",
@@ -82,3 +83,9 @@ def negative_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
                                                          for f in FEEDS]))
     return (daily.filter((F.col("total_confirmed") < 0) | (F.col("total_deaths") < 0))
             .drop("generated_at"))
+
+
+# DuckDB statement of what the negative-totals check returns.
+NEGATIVE_TOTALS_CHECK_SQL = f"""
+SELECT * FROM ({DAILY_METRICS_SQL}) WHERE total_confirmed < 0 OR total_deaths < 0
+"""

@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from ..functions.duckdb_text import d_pct
 from ..functions.expressions import pct, province_key
 from ..operators.series import (
     LOCATION, join_on, location_series, previous, with_location_changes,
 )
 from ..sources.tables import long_feeds, raw_feeds
 from . import models
+from .layers import (
+    COUNTRY_MORTALITY_ANALYSIS_SQL, DAILY_METRICS_SQL, STAGED_METRICS_SQL,
+)
 from .models import rank_desc
 from .reporting import country_mortality_analysis
 
@@ -382,3 +386,227 @@ def approx_growth_quantiles(spark: SparkSession, data_dir: str,
     return (g.groupBy("date").agg(F.count(F.lit(1)).cast("long").alias("n"), q.alias("_q"))
             .select("date", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
 
+
+
+# DuckDB statements of what the analyses return, over the stored tables.
+_LONG = " UNION ALL ".join(
+    f"SELECT '{f}' AS feed, province_state, country_region, lat, long, date, {f} AS value "
+    f"FROM raw_{f}" for f in ("confirmed", "deaths", "recovered"))
+
+_SERIES = f"""
+series AS (
+  SELECT feed, coalesce(province_state, '') AS province_state, country_region, date,
+         MAX(value) AS value
+  FROM ({_LONG}) WHERE value IS NOT NULL GROUP BY ALL),
+changes AS (
+  SELECT *, lag(value) OVER w AS previous_value,
+         value - coalesce(lag(value) OVER w, 0) AS new_value
+  FROM series WINDOW w AS (PARTITION BY feed, province_state, country_region ORDER BY date))
+"""
+
+_DAILY = f"daily AS ({DAILY_METRICS_SQL})"
+
+LOCATION_DAILY_CHANGES_SQL = f"""
+WITH {_SERIES}
+SELECT feed, province_state, country_region, date, value, new_value FROM changes
+"""
+
+LOCATION_GROWTH_RATES_SQL = f"""
+WITH {_SERIES}
+SELECT province_state, country_region, date, value AS confirmed,
+       CASE WHEN previous_value > 0 THEN {d_pct('value - previous_value', 'previous_value')} END
+         AS growth_pct
+FROM changes WHERE feed = 'confirmed'
+"""
+
+LOCATION_MOVING_AVERAGE_SQL = f"""
+WITH {_SERIES}
+SELECT province_state, country_region, date, new_value,
+       AVG(new_value) OVER (PARTITION BY province_state, country_region ORDER BY date
+                            ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS avg_7
+FROM changes WHERE feed = 'confirmed'
+"""
+
+CUMULATIVE_DECREASES_SQL = f"""
+WITH {_SERIES}
+SELECT feed, province_state, country_region, date, previous_value, value,
+       previous_value - value AS drop_size
+FROM changes WHERE value < previous_value
+"""
+
+MONOTONE_REPAIR_SQL = f"""
+WITH {_SERIES}
+SELECT feed, province_state, country_region, date, value,
+       MIN(value) OVER (PARTITION BY feed, province_state, country_region ORDER BY date
+                        ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS repaired
+FROM series WHERE feed IN ('confirmed', 'deaths')
+"""
+
+ZERO_FILLED_GAPS_SQL = f"""
+WITH {_SERIES},
+marked AS (
+  SELECT *, lag(value) OVER w AS before_value, lead(value) OVER w AS after_value,
+         SUM(CASE WHEN value <> 0 THEN 1 ELSE 0 END) OVER w AS run
+  FROM series WINDOW w AS (PARTITION BY feed, province_state, country_region ORDER BY date)),
+runs AS (
+  SELECT feed, province_state, country_region, run, MIN(date) AS first_date,
+         MAX(date) AS last_date, COUNT(*)::BIGINT AS days,
+         arg_min_null(before_value, date) AS b, arg_max_null(after_value, date) AS a
+  FROM marked WHERE value = 0 GROUP BY ALL)
+SELECT feed, province_state, country_region, first_date, last_date, days FROM runs
+WHERE b > 0 AND a > 0
+"""
+
+COUNTRY_DAILY_SHARE_SQL = f"""
+WITH {_DAILY}
+SELECT country_region, date, total_confirmed,
+       {d_pct('total_confirmed', 'SUM(total_confirmed) OVER (PARTITION BY date)')} AS share_pct
+FROM daily
+"""
+
+DAILY_COUNTRY_RANKS_SQL = f"""
+WITH {_DAILY},
+r AS (SELECT country_region, date, total_confirmed,
+             row_number() OVER (PARTITION BY date ORDER BY total_confirmed DESC NULLS LAST,
+                                country_region ASC NULLS LAST)::BIGINT AS rank
+      FROM daily)
+SELECT *, lag(rank) OVER (PARTITION BY country_region ORDER BY date) - rank AS rank_change FROM r
+"""
+
+WEEKLY_COUNTRY_SUMMARY_SQL = f"""
+WITH {_DAILY}
+SELECT country_region, date_trunc('week', date)::DATE AS week_start,
+       SUM(new_cases)::BIGINT AS new_cases, SUM(new_deaths)::BIGINT AS new_deaths,
+       COUNT(*)::BIGINT AS days, arg_max_null(total_confirmed, date) AS last_total_confirmed
+FROM daily GROUP BY ALL
+"""
+
+COUNTRY_PEAK_DAY_SQL = f"""
+WITH {_DAILY}
+SELECT country_region, MIN(date) FILTER (WHERE new_cases = peak) AS peak_date,
+       MAX(peak) AS peak_new_cases
+FROM (SELECT *, MAX(new_cases) OVER (PARTITION BY country_region) AS peak FROM daily)
+WHERE new_cases IS NOT NULL GROUP BY country_region
+"""
+
+ACTIVE_CASES_PEAK_SQL = f"""
+WITH {_DAILY}
+SELECT country_region, MIN(date) FILTER (WHERE total_active = peak) AS peak_date,
+       MAX(peak) AS peak_active
+FROM (SELECT *, MAX(total_active) OVER (PARTITION BY country_region) AS peak FROM daily)
+WHERE total_active IS NOT NULL GROUP BY country_region
+"""
+
+FIRST_CASE_DATES_SQL = f"""
+WITH {_DAILY}
+SELECT country_region, MIN(date) FILTER (WHERE total_confirmed > 0) AS first_case_date,
+       MIN(date) FILTER (WHERE total_deaths > 0) AS first_death_date,
+       datediff('day', MIN(date) FILTER (WHERE total_confirmed > 0),
+                MIN(date) FILTER (WHERE total_deaths > 0))::INTEGER AS days_between
+FROM daily GROUP BY country_region
+"""
+
+DAILY_TOP_COUNTRIES_SQL = f"""
+WITH {_DAILY}
+SELECT * FROM (
+  SELECT date, row_number() OVER (PARTITION BY date ORDER BY new_cases DESC,
+                                  country_region ASC NULLS LAST)::INTEGER AS position,
+         country_region, new_cases
+  FROM daily WHERE new_cases IS NOT NULL)
+WHERE position <= 5
+"""
+
+COUNTRY_FATALITY_TREND_SQL = f"""
+WITH {_DAILY},
+f AS (SELECT country_region, date, SUM(new_cases) OVER w AS cases, SUM(new_deaths) OVER w AS deaths
+      FROM daily WINDOW w AS (PARTITION BY country_region ORDER BY date
+                              ROWS BETWEEN 27 PRECEDING AND CURRENT ROW))
+SELECT country_region, date, cases::BIGINT AS cases, deaths::BIGINT AS deaths,
+       CASE WHEN cases > 0 THEN {d_pct('deaths', 'cases')} END AS cfr_28
+FROM f
+"""
+
+OUTBREAK_PERIODS_SQL = f"""
+WITH {_DAILY},
+a AS (SELECT country_region, date, new_cases,
+             CASE WHEN datediff('day', lag(date) OVER w, date) <= 14 THEN 0 ELSE 1 END AS s
+      FROM daily WHERE new_cases > 0 WINDOW w AS (PARTITION BY country_region ORDER BY date)),
+p AS (SELECT *, SUM(s) OVER (PARTITION BY country_region ORDER BY date) AS period FROM a)
+SELECT country_region, MIN(date) AS start_date, MAX(date) AS end_date,
+       COUNT(*)::BIGINT AS active_days, SUM(new_cases)::BIGINT AS cases
+FROM p GROUP BY country_region, period
+"""
+
+DOUBLING_TIME_SQL = f"""
+WITH {_DAILY},
+last AS (SELECT country_region, MAX(date) AS latest_date,
+                arg_max_null(total_confirmed, date) AS total_confirmed
+         FROM daily GROUP BY country_region)
+SELECT l.country_region, l.latest_date, l.total_confirmed,
+       CASE WHEN l.total_confirmed > 0 THEN datediff('day', (
+         SELECT MAX(d.date) FROM daily d
+         WHERE d.country_region IS NOT DISTINCT FROM l.country_region AND d.date < l.latest_date
+           AND d.total_confirmed IS NOT NULL AND 2 * d.total_confirmed <= l.total_confirmed),
+         l.latest_date) END::INTEGER AS doubling_days
+FROM last l
+"""
+
+HIERARCHY_ROLLUP_SQL = f"""
+WITH staged AS ({STAGED_METRICS_SQL})
+SELECT 'location' AS level, date, country_region, province_state,
+       SUM(confirmed_cases)::BIGINT AS confirmed, SUM(death_count)::BIGINT AS deaths,
+       COUNT(*)::BIGINT AS rows
+FROM staged GROUP BY date, country_region, province_state
+UNION ALL
+SELECT 'country', date, country_region, NULL, SUM(confirmed_cases)::BIGINT,
+       SUM(death_count)::BIGINT, COUNT(*)::BIGINT
+FROM staged GROUP BY date, country_region
+UNION ALL
+SELECT 'world', date, NULL, NULL, SUM(confirmed_cases)::BIGINT, SUM(death_count)::BIGINT,
+       COUNT(*)::BIGINT
+FROM staged GROUP BY date
+"""
+
+PROVINCE_SHARE_OF_COUNTRY_SQL = f"""
+WITH staged AS ({STAGED_METRICS_SQL}),
+t AS (SELECT s.* FROM staged s WHERE s.date = (
+        SELECT MAX(x.date) FROM staged x
+        WHERE x.country_region IS NOT DISTINCT FROM s.country_region)),
+loc AS (SELECT coalesce(province_state, '') AS province_state, country_region, date,
+               SUM(confirmed_cases)::BIGINT AS confirmed FROM t GROUP BY ALL)
+SELECT province_state, country_region, date, confirmed,
+       {d_pct('confirmed', 'SUM(confirmed) OVER (PARTITION BY country_region)')} AS share_pct
+FROM loc
+"""
+
+LATEST_LOCATION_VALUES_SQL = f"""
+WITH {_SERIES},
+c AS (SELECT province_state, country_region, MAX(date) AS last_date,
+             arg_max(value, date) AS confirmed
+      FROM series WHERE feed = 'confirmed' GROUP BY ALL),
+d AS (SELECT c.province_state, c.country_region, arg_max(s.value, s.date) AS deaths,
+             MAX(s.date) AS deaths_date
+      FROM c JOIN series s ON s.feed = 'deaths' AND s.province_state = c.province_state
+        AND s.country_region IS NOT DISTINCT FROM c.country_region AND s.date <= c.last_date
+      GROUP BY ALL),
+r AS (SELECT c.province_state, c.country_region, arg_max(s.value, s.date) AS recovered,
+             MAX(s.date) AS recovered_date
+      FROM c JOIN series s ON s.feed = 'recovered' AND s.province_state = c.province_state
+        AND s.country_region IS NOT DISTINCT FROM c.country_region AND s.date <= c.last_date
+      GROUP BY ALL)
+SELECT c.province_state, c.country_region, c.last_date, c.confirmed, d.deaths, d.deaths_date,
+       r.recovered, r.recovered_date
+FROM c
+LEFT JOIN d ON d.province_state = c.province_state
+  AND d.country_region IS NOT DISTINCT FROM c.country_region
+LEFT JOIN r ON r.province_state = c.province_state
+  AND r.country_region IS NOT DISTINCT FROM c.country_region
+"""
+
+CASES_MORTALITY_CORRELATION_SQL = f"""
+SELECT COUNT(*)::BIGINT AS countries,
+       CASE WHEN COUNT(*) >= 2 AND var_samp(total_cases) > 0 AND var_samp(mortality_rate) > 0
+            THEN corr(total_cases, mortality_rate) END AS pearson
+FROM ({COUNTRY_MORTALITY_ANALYSIS_SQL})
+WHERE total_cases IS NOT NULL AND mortality_rate IS NOT NULL
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -136,7 +137,8 @@ def quarantine_bad_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return bad_cells(cells).select("file_name", "line_no", "header", "token")
 
 
-def file_problems(feed_lines: DataFrame) -> DataFrame:
+def file_problems(feed_lines: DataFrame, layouts: DataFrame | None = None,
+                  cells: DataFrame | None = None) -> DataFrame:
     """Every problem that would stop a file's load: ``file_name, problem, detail``.
 
     ``missing_column`` (a required header is absent), ``non_numeric`` (a day column holds a
@@ -144,7 +146,8 @@ def file_problems(feed_lines: DataFrame) -> DataFrame:
     ``M/D/YY`` day) and ``no_snapshot_date`` (the name has no valid ``_YYYYMMDD.csv``).
     """
     files = feed_lines.select("file_name").distinct()
-    layouts = feed_text.file_layouts(feed_lines)
+    layouts = feed_text.file_layouts(feed_lines) if layouts is None else layouts
+    cells = feed_text.wide_cells(feed_lines, layouts) if cells is None else cells
     required = F.array(*[F.struct(F.lit(name).alias("detail"), F.col(pos).alias("pos"))
                          for name, pos in zip(feed_text.ID_COLUMNS,
                                               ("province_pos", "country_pos", "lat_pos",
@@ -153,11 +156,11 @@ def file_problems(feed_lines: DataFrame) -> DataFrame:
                .select("file_name", F.inline(required))
                .filter(F.coalesce(F.col("pos"), F.lit(0)) == 0)
                .select("file_name", F.lit("missing_column").alias("problem"), "detail"))
-    bad_headers = (feed_text.header_fields(feed_lines)
+    bad_headers = (feed_text.header_fields(feed_lines, layouts)
                    .filter(~F.col("header").isin(*feed_text.ID_COLUMNS) & F.col("day").isNull())
                    .select("file_name", F.lit("bad_date_header").alias("problem"),
                            F.col("header").alias("detail")))
-    non_numeric = (bad_cells(feed_text.wide_cells(feed_lines, layouts))
+    non_numeric = (bad_cells(cells)
                    .select("file_name", F.lit("non_numeric").alias("problem"),
                            F.col("header").alias("detail")))
     undated = (files.filter(snapshot_date("file_name").isNull())
@@ -193,18 +196,30 @@ def _with_feed(frame: DataFrame, chosen: list) -> DataFrame:
 
 # --- loading -----------------------------------------------------------------------------------
 
+def clean_line_columns(ids: dict) -> dict:
+    """Load-time cleaning of a line's identifier fields: province NULL if missing, country
+    trimmed, coordinates 0 if missing (sign kept). Applied once per line."""
+    return {
+        "province_state": ids["province_state"],
+        "country_region": strip_edges(ids["country_region"]),
+        "lat": fill_coordinate(feed_text.number_or_null(ids["lat_text"])),
+        "long": fill_coordinate(feed_text.number_or_null(ids["long_text"])),
+    }
+
+
+def cleaned_cells(lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
+    """Parsed cells whose line fields are already cleaned (see :func:`clean_line_columns`)."""
+    return feed_text.wide_cells(lines, layouts, clean_line_columns)
+
+
 def cleaned_rows(cells: DataFrame) -> DataFrame:
-    """Long feed rows from parsed cells, cleaned as at load time: province NULL if missing,
-    country trimmed, coordinates 0 if missing (sign kept), counts 0 if missing or negative."""
-    return cells.select(
-        "feed", "province_state", strip_edges("country_region").alias("country_region"),
-        fill_coordinate(feed_text.number_or_null("lat_text")).alias("lat"),
-        fill_coordinate(feed_text.number_or_null("long_text")).alias("long"),
-        "date", clean_count(feed_text.count_or_null("token")).alias("value"))
+    """Long feed rows from cleaned cells: counts 0 if missing or negative."""
+    return cells.select("feed", "province_state", "country_region", "lat", "long", "date",
+                        clean_count(feed_text.count_or_null("token")).alias("value"))
 
 
-def _check(lines: DataFrame, chosen: list) -> None:
-    problems = file_problems(lines).limit(20).collect()
+def _check(problems: DataFrame) -> None:
+    problems = problems.collect()
     if problems:
         detail = "; ".join(f"{p.file_name}: {p.problem} {p.detail}".strip() for p in problems)
         raise SnapshotError(f"snapshot files would not load: {detail}")
@@ -212,12 +227,19 @@ def _check(lines: DataFrame, chosen: list) -> None:
 
 def snapshot_rows(spark: SparkSession, data_dir: str, feeds=FEEDS, validate: bool = True):
     """Cleaned long rows of the newest snapshot of each feed, after validating every chosen
-    file; also returns the chosen files."""
+    file; also returns the chosen files.
+
+    The chosen files are parsed once: the parsed cells are kept (memory, then disk) for the
+    validation and for the rows, and recomputed from the text if an executor is lost.
+    """
     chosen = choose_snapshots(read_table(spark, data_dir, "landed_files"), feeds)
     lines = _lines_of(spark, data_dir, chosen)
+    layouts = feed_text.file_layouts(lines)
+    cells = cleaned_cells(lines, layouts)
     if validate:
-        _check(lines, chosen)
-    return cleaned_rows(_with_feed(feed_text.wide_cells(lines), chosen)), chosen
+        cells = cells.persist(StorageLevel.MEMORY_AND_DISK)
+        _check(file_problems(lines, layouts, cells))
+    return cleaned_rows(_with_feed(cells, chosen)), chosen
 
 
 def ingest_feeds(spark: SparkSession, data_dir: str, store_dir: str | None = None,

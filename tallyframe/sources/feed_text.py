@@ -3,8 +3,8 @@
 A feed file is a wide CSV: the header names ``Province/State``, ``Country/Region``, ``Lat`` and
 ``Long`` and then one column per day written ``M/D/YY``; each data line is one location. The
 lines are split into fields on the executors with one regular expression, and the wide lines are
-turned into long cells with a single ``inline`` of two zipped arrays, so a file of any width costs
-one narrow stage after a small join with its header.
+turned into long cells with a single ``inline`` of the fields zipped with the header's arrays,
+so a file of any width costs one narrow stage after a small join with its header.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ def split_fields(line: Column | str) -> Column:
     """Fields of one CSV line, quotes removed (``""`` inside quotes is one quote)."""
     line = F.col(line) if isinstance(line, str) else line
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
-    return F.transform(raw, _unquote)
+    return F.when(line.contains('"'), F.transform(raw, _unquote)).otherwise(raw)
 
 
 def _unquote(field: Column) -> Column:
@@ -34,51 +34,61 @@ def _unquote(field: Column) -> Column:
     return F.when(quoted, inner).otherwise(field)
 
 
+def spread_lines(feed_lines: DataFrame) -> DataFrame:
+    """Spread the text lines evenly over all cores before parsing.
+
+    A landed file is a few rows per location, each several kilobytes wide, and one line
+    becomes hundreds of cells: the parsing is CPU-bound and the text is small next to what it
+    yields. Hash-partitioning the raw lines by (file, line) costs one shuffle of the compact
+    text and lets every core parse, however the text table happens to be split into files.
+    """
+    n = feed_lines.sparkSession.sparkContext.defaultParallelism
+    return feed_lines.repartition(n, "file_name", "line_no")
+
+
 def parsed_lines(feed_lines: DataFrame) -> DataFrame:
     """``file_name, line_no, fields`` for every stored line."""
     return feed_lines.select("file_name", "line_no", split_fields("line").alias("fields"))
 
 
 def headers(feed_lines: DataFrame) -> DataFrame:
-    """One row per file with a header line: ``file_name, header`` (the field array of line 0)."""
+    """One row per file with a header line: ``file_name, header`` (the field array of line 0).
+    A file's line numbers are unique, so this is a filter, not an aggregate."""
     return (feed_lines.filter(F.col("line_no") == 0)
-            .select("file_name", split_fields("line").alias("header"))
-            .dropDuplicates(["file_name"]))
+            .select("file_name", split_fields("line").alias("header")))
 
 
-def header_fields(feed_lines: DataFrame) -> DataFrame:
+def header_fields(feed_lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
     """One row per header field: ``file_name, position`` (1-based), ``header``, ``day`` (NULL
     for the identifier columns and for text that is not a real ``M/D/YY`` day)."""
-    h = headers(feed_lines)
-    return (h.select("file_name", F.posexplode("header").alias("pos", "header"))
-            .select("file_name", (F.col("pos") + 1).cast("int").alias("position"), "header",
-                    F.when(~F.col("header").isin(*ID_COLUMNS), header_day("header"))
-                    .alias("day")))
+    layouts = file_layouts(feed_lines) if layouts is None else layouts
+    zipped = F.arrays_zip(F.col("positions").alias("position"), F.col("header").alias("header"),
+                          F.col("day").alias("day"))
+    return (layouts.select("file_name", F.inline(zipped))
+            .select("file_name", F.col("position").cast("int"), "header", "day"))
 
 
 def file_layouts(feed_lines: DataFrame) -> DataFrame:
-    """One row per file with a header: where its identifier columns are and what its day
-    columns are.
+    """One row per file with a header: where its identifier columns are and what each column
+    is.
 
     Columns: ``file_name``, ``width`` (header fields), ``province_pos``, ``country_pos``,
-    ``lat_pos``, ``long_pos`` (1-based, 0 if absent), ``day_pos`` (positions of the other
-    columns), ``day_header`` (their text) and ``day_date`` (their dates, NULL if bad).
+    ``lat_pos``, ``long_pos`` (1-based, 0 if absent), and arrays over all header positions:
+    ``positions`` (1..width), ``header`` (the text), ``is_day`` (not an identifier column) and
+    ``day`` (the date a day column names, NULL if none).
     """
     h = headers(feed_lines)
-    day_pos = F.filter(F.sequence(F.lit(1), F.size("header")),
-                       lambda p: ~F.element_at("header", p).isin(*ID_COLUMNS))
-    return (h.select(
+    is_day = F.transform("header", lambda c: ~c.isin(*ID_COLUMNS))
+    day = F.transform("header", lambda c: F.when(~c.isin(*ID_COLUMNS), header_day(c)))
+    return h.select(
         "file_name",
         F.size("header").alias("width"),
         F.array_position("header", "Province/State").cast("int").alias("province_pos"),
         F.array_position("header", "Country/Region").cast("int").alias("country_pos"),
         F.array_position("header", "Lat").cast("int").alias("lat_pos"),
         F.array_position("header", "Long").cast("int").alias("long_pos"),
-        "header",
-    ).withColumn("day_pos", day_pos)
-        .withColumn("day_header", F.transform("day_pos", lambda p: F.element_at("header", p)))
-        .withColumn("day_date", F.transform("day_header", header_day))
-        .drop("header"))
+        F.sequence(F.lit(1), F.size("header")).alias("positions"),
+        "header", is_day.alias("is_day"), day.alias("day"))
 
 
 def _field_at(fields: Column, pos: Column) -> Column:
@@ -90,7 +100,8 @@ def _cell_or_null(c: Column) -> Column:
     return F.when(~is_missing_token(c), c)
 
 
-def wide_cells(feed_lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
+def wide_cells(feed_lines: DataFrame, layouts: DataFrame | None = None,
+               line_columns=None) -> DataFrame:
     """Every day cell of every data line, as text: one row per (file, line, day column).
 
     Columns: ``file_name, line_no, province_state, country_region, lat_text, long_text,
@@ -98,22 +109,35 @@ def wide_cells(feed_lines: DataFrame, layouts: DataFrame | None = None) -> DataF
     ``country_region`` is the field as written (quotes removed, white space kept). ``token`` is
     the cell text, NULL beyond the end of a short line. Cells beyond the header's width are
     ignored.
+
+    Each line's fields are zipped with its file's header arrays and exploded in one
+    generator, so no per-cell lambda runs. ``line_columns``, if given, maps the four line
+    columns (``province_state, country_region, lat_text, long_text``) to the columns to keep;
+    it is applied once per line, before the explode.
     """
     layouts = file_layouts(feed_lines) if layouts is None else layouts
-    lines = parsed_lines(feed_lines.filter(F.col("line_no") > 0))
+    lines = parsed_lines(spread_lines(feed_lines.filter(F.col("line_no") > 0)))
     joined = lines.join(layouts, "file_name")
     fields = F.col("fields")
-    cells = F.transform("day_pos", lambda p: F.get(fields, p - 1))
-    zipped = F.arrays_zip(F.col("day_pos").alias("position"), F.col("day_header").alias("header"),
-                          F.col("day_date").alias("date"), cells.alias("token"))
-    return joined.select(
-        "file_name", "line_no",
-        _cell_or_null(_field_at(fields, F.col("province_pos"))).alias("province_state"),
-        _field_at(fields, F.col("country_pos")).alias("country_region"),
-        _field_at(fields, F.col("lat_pos")).alias("lat_text"),
-        _field_at(fields, F.col("long_pos")).alias("long_text"),
-        F.inline(zipped),
-    ).withColumn("position", F.col("position").cast("int"))
+    ids = {
+        "province_state": _cell_or_null(_field_at(fields, F.col("province_pos"))),
+        "country_region": _field_at(fields, F.col("country_pos")),
+        "lat_text": _field_at(fields, F.col("lat_pos")),
+        "long_text": _field_at(fields, F.col("long_pos")),
+    }
+    kept = line_columns(ids) if line_columns else ids
+    per_line = joined.select("file_name", "line_no",
+                             *[c.alias(name) for name, c in kept.items()],
+                             F.arrays_zip(F.col("positions").alias("position"),
+                                          F.col("header").alias("header"),
+                                          F.col("is_day").alias("is_day"),
+                                          F.col("day").alias("date"),
+                                          F.slice(fields, 1, F.col("width")).alias("token"))
+                             .alias("_cells"))
+    cells = per_line.select("file_name", "line_no", *kept, F.inline("_cells"))
+    return (cells.filter(F.col("is_day"))
+            .select("file_name", "line_no", *kept, F.col("position").cast("int"), "header",
+                    "date", "token"))
 
 
 def number_or_null(token: Column | str) -> Column:

@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.expressions import snapshot_date, snapshot_feed
-from ..plans.landing import cleaned_rows, file_problems
-from ..sources import feed_text
+from ..plans.landing import cleaned_cells, cleaned_rows, file_problems
 from ..sources.tables import FEEDS, read_stream, read_table
 from ..sources.workspace import job_folder
 from .upsert import read_or_none
@@ -55,7 +54,7 @@ def _handle_batch(spark: SparkSession, data_dir: str, folder: str, feeds, batch:
         best = max(valid, key=lambda r: r.snapshot_date)
         if feed in loaded and best.snapshot_date <= loaded[feed].snapshot_date:
             continue
-        cells = feed_text.wide_cells(lines.filter(F.col("file_name") == best.file_name))
+        cells = cleaned_cells(lines.filter(F.col("file_name") == best.file_name))
         rows = cleaned_rows(cells.withColumn("feed", F.lit(feed)))
         (rows.drop("feed").write.mode("overwrite")
          .parquet(f"{folder}/feeds/feed={feed}/snapshot_date={best.snapshot_date.isoformat()}"))

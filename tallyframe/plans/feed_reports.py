@@ -116,7 +116,7 @@ def unmatched_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     province ('' for NULL): the rows the staging join drops. Repeats are kept."""
     keys = ["date", "country_region", "_pkey"]
     confirmed = (raw_feed(spark, data_dir, "confirmed")
-                 .select("date", "country_region", province_key().alias("_pkey")))
+                 .select("date", "country_region", province_key().alias("_pkey")).distinct())
     out = None
     for feed in ("deaths", "recovered"):
         rows = (as_long(raw_feed(spark, data_dir, feed), feed)

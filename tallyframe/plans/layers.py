@@ -118,14 +118,20 @@ def cases_vs_mortality(mortality: DataFrame) -> DataFrame:
             .orderBy(mortality["total_cases"].desc(), mortality["country_region"].asc()))
 
 
+def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.daily_metrics(models.staged_metrics(*raw_feeds(spark, data_dir)))
+
+
 def build_recent_global_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """World trends over the latest 14 days."""
-    return recent_global_trends(build_global_daily_trends(spark, data_dir))
+    """World trends over the latest 14 days, read from the stored feeds without publishing
+    anything (the same definition as the published view)."""
+    return recent_global_trends(reporting.global_daily_trends(_daily(spark, data_dir)))
 
 
 def build_cases_vs_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each qualifying country's peak cases and mortality rate."""
-    return cases_vs_mortality(build_country_mortality_analysis(spark, data_dir))
+    """Each qualifying country's peak cases and mortality rate, read from the stored feeds
+    without publishing anything."""
+    return cases_vs_mortality(reporting.country_mortality_analysis(_daily(spark, data_dir)))
 
 
 _PUBLISHED = T.StructType([

@@ -33,10 +33,15 @@ GLOBAL_COLUMNS = ("date", "total_cases", "total_deaths", "cases_7day_avg")
 
 
 def quality_report(spark: SparkSession, data_dir: str,
-                   generated_at: _dt.datetime | None = None) -> DataFrame:
+                   generated_at: _dt.datetime | None = None, publish: bool = True) -> DataFrame:
     """Run every check over every layer built from the stored feeds of ``data_dir`` and keep
-    the report: one row per check, ``relation, check, column, failures, passed``."""
-    layers.publish_layers(spark, data_dir, generated_at)
+    the report: one row per check, ``relation, check, column, failures, passed``.
+
+    With ``publish`` the layers are first rebuilt from ``data_dir``; without it the checks
+    read the layers as they were last published (from the same stored feeds).
+    """
+    if publish:
+        layers.publish_layers(spark, data_dir, generated_at)
     parts = []
     for feed in FEEDS:
         parts.append(row_checks(f"raw_{feed}", raw_feed(spark, data_dir, feed),

@@ -238,7 +238,11 @@ def snapshot_rows(spark: SparkSession, data_dir: str, feeds=FEEDS, validate: boo
     cells = cleaned_cells(lines, layouts)
     if validate:
         cells = cells.persist(StorageLevel.MEMORY_AND_DISK)
-        _check(file_problems(lines, layouts, cells))
+        try:
+            _check(file_problems(lines, layouts, cells))
+        except SnapshotError:
+            cells.unpersist()
+            raise
     return cleaned_rows(_with_feed(cells, chosen)), chosen
 
 

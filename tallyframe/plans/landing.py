@@ -20,7 +20,7 @@ from ..functions.expressions import (
     strip_edges,
 )
 from ..operators.cleaning import clean_count, fill_coordinate
-from ..sources import feed_text
+from ..sources import csv_files, feed_text
 from ..sources.store import write_feed_tables
 from ..sources.tables import FEEDS, long_feeds, read_table, table_path
 from ..sources.workspace import job_folder
@@ -257,6 +257,14 @@ def ingest_feeds(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     return write_feed_tables(spark, rows, store_dir, "ingest_feeds", data_dir, feeds=feeds)
 
 
+def ingest_csv_folder(spark: SparkSession, folder: str, store_dir: str | None = None,
+                      feeds=FEEDS) -> DataFrame:
+    """Load the newest CSV snapshot file of each feed found in ``folder`` (read with Spark's
+    CSV reader) into the stored feed tables of ``store_dir``, cleaned as at load time."""
+    rows = csv_files.load_csv_snapshots(spark, folder, feeds)
+    return write_feed_tables(spark, rows, store_dir, "ingest_csv_folder", folder, feeds=feeds)
+
+
 def _stored_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = long_feeds(spark, data_dir)
     return rows.withColumn("country_region", strip_edges("country_region"))

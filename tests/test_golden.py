@@ -15,7 +15,8 @@ from tallyframe.operators.quality import QualityGateError
 from tallyframe.plans import landing, models, quality
 from tallyframe.plans.reporting import country_mortality_analysis, global_daily_trends
 from tallyframe.sources import feed_text
-from tallyframe.sources.tables import raw_feeds
+from tallyframe.sources.csv_files import CsvSnapshotError
+from tallyframe.sources.tables import long_feeds, raw_feeds
 
 from .conftest import DATA_ROOT
 
@@ -163,3 +164,29 @@ def test_quality_report_counts_and_gate(spark):
     if any(not r.passed for r in rows):
         with pytest.raises(QualityGateError):
             quality.quality_gate(spark, folder)
+
+
+def test_csv_folder_loads_like_landed_text(spark, golden_store, tmp_path):
+    """The same files, read from a folder with Spark's CSV reader, load the same rows."""
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    for feed, text in (("confirmed", CONFIRMED), ("deaths", DEATHS), ("recovered", RECOVERED)):
+        (folder / f"{feed}_20210104.csv").write_text(text + "\n")
+    (folder / "confirmed_20210103.csv").write_text("Province/State,Country/Region,Lat,Long\n")
+    (folder / "notes.csv").write_text("note\nnot a feed\n")
+    got = landing.ingest_csv_folder(spark, str(folder), str(tmp_path / "store"))
+    want = long_feeds(spark, golden_store)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()),
+                                                                 key=repr)
+
+
+def test_csv_folder_rejects_bad_cells(spark, tmp_path):
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    # made-up files for the test: the deaths file holds a non-numeric cell
+    for feed, text in (("confirmed", CONFIRMED), ("deaths", DEATHS.replace(",4,16,", ",4,x,")),
+                       ("recovered", RECOVERED)):
+        (folder / f"{feed}_20210104.csv").write_text(text + "\n")
+    with pytest.raises(CsvSnapshotError):
+        landing.ingest_csv_folder(spark, str(folder), str(tmp_path / "store"))
+    assert not (tmp_path / "store").exists()

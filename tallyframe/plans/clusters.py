@@ -7,8 +7,8 @@ cell to its eight neighbours. A link between two neighbouring cells is decided w
 pairing their points:
 
 * side by side (same row or column), the gap between the facing extremes decides it;
-* diagonal, a running maximum over the points of both cells sorted together decides it
-  (a dominance test), one sort per pair of cells.
+* diagonal, a dominance test decides it: a per-slice maximum over thin latitude slices of
+  the two cells, plus a running maximum among the points that share a slice.
 
 Connected components of the cell graph are found by iterative minimum-label propagation with
 pointer jumping; each round is a join and an aggregate, and the labels are checkpointed so the
@@ -53,10 +53,17 @@ def _side_links(extremes: DataFrame, d_row: int, d_col: int, low: str, high: str
     return j.filter(F.col("b_low") - F.col("a_high") <= radius).select("src", "dst")
 
 
-def _diagonal_links(points: DataFrame, sign: int, radius: float) -> DataFrame:
+def _diagonal_links(points: DataFrame, sign: int, radius: float, buckets: int = 256) -> DataFrame:
     """Links from each cell to its upper neighbour on one diagonal (``sign`` = +1 for up-right,
     -1 for up-left): is there a pair p (lower cell), q (upper cell) with
-    q.lat - p.lat <= radius and sign * (q.long - p.long) <= radius?"""
+    q.lat - p.lat <= radius and sign * (q.long - p.long) <= radius?
+
+    With key = p.lat for p and q.lat - radius for q, and x = sign * long, the question is
+    whether some p has key >= q's key and x >= q.x - radius. Keys are cut into ``buckets``
+    slices of the cell height: the best x of p in every higher slice comes from a per-slice
+    maximum table (at most ``buckets`` rows per cell pair), and only points sharing a slice
+    are sorted together, so no task holds a whole crowded cell.
+    """
     x = F.col("long") * sign
     lower = points.select(
         F.col("cell").alias("src"),
@@ -66,13 +73,22 @@ def _diagonal_links(points: DataFrame, sign: int, radius: float) -> DataFrame:
         _cell_id_expr(F.col("row") - 1, F.col("col") - sign).alias("src"),
         F.col("cell").alias("dst"),
         (F.col("lat") - radius).alias("key"), x.alias("x"), F.lit(1).alias("kind"))
-    both = lower.unionByName(upper)
-    w = (Window.partitionBy("src", "dst").orderBy(F.desc("key"), F.asc("kind"))
+    both = lower.unionByName(upper).withColumn(
+        "slice", F.floor(F.col("key") * buckets / radius).cast("long"))
+    pair = ["src", "dst"]
+    slices = (both.groupBy(*pair, "slice")
+              .agg(F.max(F.when(F.col("kind") == 0, F.col("x"))).alias("slice_best")))
+    higher = F.max("slice_best").over(
+        Window.partitionBy(*pair).orderBy(F.desc("slice"))
+        .rowsBetween(Window.unboundedPreceding, -1))
+    slices = slices.withColumn("higher_best", higher).drop("slice_best")
+    w = (Window.partitionBy(*pair, "slice").orderBy(F.desc("key"), F.asc("kind"))
          .rowsBetween(Window.unboundedPreceding, 0))
-    best = F.max(F.when(F.col("kind") == 0, F.col("x"))).over(w)
-    hits = (both.withColumn("_best", best)
-            .filter((F.col("kind") == 1) & (F.col("x") - F.col("_best") <= radius)))
-    return hits.select("src", "dst").distinct()
+    local = F.max(F.when(F.col("kind") == 0, F.col("x"))).over(w)
+    q = (both.withColumn("_local", local).filter(F.col("kind") == 1)
+         .join(slices, [*pair, "slice"]))
+    best = F.greatest(F.col("_local"), F.col("higher_best"))
+    return q.filter(F.col("x") - best <= radius).select(*pair).distinct()
 
 
 def _cell_id_expr(row, col):

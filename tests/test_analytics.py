@@ -236,3 +236,60 @@ def test_snapshot_comparisons(spark, scratch_dir):
     new_keys = set(map(tuple, new[keys].to_numpy()))
     kept = stored[[tuple(k) not in new_keys for k in stored[keys].to_numpy()]]
     assert merged.count() == len(new) + len(kept)
+
+
+def _brute_clusters(points):
+    n = len(points)
+    parent = list(range(n))
+
+    def find(i):
+        while parent[i] != i:
+            parent[i] = parent[parent[i]]
+            i = parent[i]
+        return i
+
+    for i in range(n):
+        for j in range(i + 1, n):
+            if abs(points[i][2] - points[j][2]) <= 0.5 and abs(points[i][3] - points[j][3]) <= 0.5:
+                parent[find(i)] = find(j)
+    groups = {}
+    for i in range(n):
+        groups.setdefault(find(i), []).append(i)
+    out = {}
+    for members in groups.values():
+        first = min((points[i][1], points[i][0]) for i in members)
+        for i in members:
+            out[points[i][0]] = (first[1], len(members))
+    return out
+
+
+def test_proximity_clusters_dense_random(spark, scratch_dir):
+    """Many made-up points packed into a few cells, so diagonal neighbours span many slices."""
+    import datetime as dt
+
+    rng = np.random.default_rng(7)
+    points = [(f"p{i:03d}", "Q", float(round(rng.uniform(0, 2.2), 4)),
+               float(round(rng.uniform(-1.1, 1.1), 4))) for i in range(400)]
+    frame = pd.DataFrame(points, columns=["province_state", "country_region", "lat", "long"])
+    frame["date"] = dt.date(2021, 1, 1)
+    frame["confirmed"] = 1
+    frame.to_parquet(os.path.join(scratch_dir, "raw_confirmed.parquet"))
+    sparse = [(f"s{i:03d}", "R", float(round(rng.uniform(10, 40), 3)),
+               float(round(rng.uniform(10, 40), 3))) for i in range(300)]
+    frame2 = pd.DataFrame(sparse, columns=["province_state", "country_region", "lat", "long"])
+    frame2["date"] = dt.date(2021, 1, 1)
+    frame2["confirmed"] = 1
+    pd.concat([frame, frame2]).to_parquet(os.path.join(scratch_dir, "raw_confirmed.parquet"))
+    mid = [(f"m{i:03d}", "S", float(round(rng.uniform(50, 58), 3)),
+            float(round(rng.uniform(50, 58), 3))) for i in range(300)]
+    frame3 = pd.DataFrame(mid, columns=["province_state", "country_region", "lat", "long"])
+    frame3["date"] = dt.date(2021, 1, 1)
+    frame3["confirmed"] = 1
+    pd.concat([frame, frame2, frame3]).to_parquet(
+        os.path.join(scratch_dir, "raw_confirmed.parquet"))
+    want = _brute_clusters(points + sparse + mid)
+    sizes = sorted({v for v in want.values()}, key=lambda v: -v[1])
+    assert len(sizes) > 20 and sizes[0][1] > 10
+    got = {r.province_state: (r.cluster_province, r.size) for r in
+           clusters.location_proximity_clusters(spark, scratch_dir).collect()}
+    assert got == want

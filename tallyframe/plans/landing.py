@@ -276,7 +276,7 @@ def merge_snapshot_into_raw(spark: SparkSession, data_dir: str,
     whose (feed, province, country, date) the snapshot lacks. Written to ``store_dir``."""
     new, _ = snapshot_rows(spark, data_dir)
     keys = ["feed", "_pk", "country_region", "date"]
-    new_keys = new.select("feed", province_key().alias("_pk"), "country_region", "date")
+    new_keys = new.select("feed", province_key().alias("_pk"), "country_region", "date").distinct()
     stored = _stored_trimmed(spark, data_dir).withColumn("_pk", province_key())
     kept = (stored.join(new_keys, [stored[k].eqNullSafe(new_keys[k]) for k in keys], "left_anti")
             .drop("_pk"))

@@ -12,6 +12,10 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
+# Layout version of job state (stream checkpoints and upserted tables). A change to what a
+# job keeps between runs takes a new version, so it never resumes from state it cannot read.
+STATE_VERSION = "v1"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured for the session."""
@@ -29,7 +33,7 @@ def shared_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str, source: str = "") -> str:
     """Folder for the state and output of ``job`` run over ``source``."""
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12] if source else "default"
-    return f"{shared_root(spark)}/tallyframe/{job}/{tag}"
+    return f"{shared_root(spark)}/tallyframe/{STATE_VERSION}/{job}/{tag}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

@@ -23,6 +23,7 @@ CASES = [
     (feed_reports.feed_coverage, feed_reports.FEED_COVERAGE_SQL),
     (corrections.late_corrections, corrections.LATE_CORRECTIONS_SQL),
     (corrections.correction_delay_profile, corrections.CORRECTION_DELAY_PROFILE_SQL),
+    (corrections.correction_impact, corrections.CORRECTION_IMPACT_SQL),
     (quality.negative_totals_check, quality.NEGATIVE_TOTALS_CHECK_SQL),
     (series_reports.location_daily_changes, series_reports.LOCATION_DAILY_CHANGES_SQL),
     (series_reports.location_growth_rates, series_reports.LOCATION_GROWTH_RATES_SQL),

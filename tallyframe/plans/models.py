@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.expressions import mean_of_rates, pct, round_ratio
-from ..operators.series import align_feeds, delta, growth_pct, previous, trailing
+from ..operators.series import align_feeds, delta, growth_pct, trailing
 
 
 def run_timestamp_column(generated_at: _dt.datetime | None) -> Column:
@@ -137,4 +137,4 @@ def daily_trends(staged: DataFrame, generated_at: _dt.datetime | None = None,
 
 
 __all__ = ["staged_metrics", "daily_metrics", "country_metrics", "daily_trends", "rank_desc",
-           "run_timestamp_column", "previous"]
+           "run_timestamp_column"]

@@ -326,23 +326,26 @@ def snapshot_landing(spark: SparkSession, data_dir: str, target_dir: str | None
     partitioned by ``feed`` and ``snapshot_date``.
 
     A rerun replaces only the partitions it writes (dynamic partition overwrite). Files that
-    fail validation land nothing; :func:`unlanded_files` lists them with their problems.
+    fail validation land nothing; their problems are kept in ``<target>_not_landed``.
     """
     lines = read_table(spark, data_dir, "feed_lines")
-    problems = file_problems(lines)
-    valid = (lines.select("file_name").distinct()
-             .filter(snapshot_date("file_name").isNotNull())
-             .join(problems.select("file_name").distinct(), "file_name", "left_anti"))
-    cells = feed_text.wide_cells(lines.join(valid, "file_name", "left_semi"))
-    rows = cells.select(
+    layouts = feed_text.file_layouts(lines)
+    cells = feed_text.wide_cells(lines, layouts).persist(StorageLevel.MEMORY_AND_DISK)
+    problems = file_problems(lines, layouts, cells)
+    dated = snapshot_date("file_name").isNotNull()
+    target = target_dir or f"{job_folder(spark, 'snapshot_landing', data_dir)}/snapshots"
+    not_landed = problems.filter(dated)
+    not_landed.write.mode("overwrite").parquet(f"{target.rstrip('/')}_not_landed")
+    bad = spark.read.parquet(f"{target.rstrip('/')}_not_landed").select("file_name").distinct()
+    rows = (cells.filter(dated).join(bad, "file_name", "left_anti").select(
         snapshot_feed("file_name").alias("feed"), snapshot_date("file_name").alias("snapshot_date"),
         "province_state", "country_region",
         feed_text.number_or_null("lat_text").alias("lat"),
         feed_text.number_or_null("long_text").alias("long"),
-        "date", feed_text.count_or_null("token").alias("value"))
-    target = target_dir or f"{job_folder(spark, 'snapshot_landing', data_dir)}/snapshots"
+        "date", feed_text.count_or_null("token").alias("value")))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("feed", "snapshot_date").parquet(target))
+    cells.unpersist()
     back = spark.read.parquet(target)
     return back.select("feed", F.col("snapshot_date").cast("date"), "province_state",
                        "country_region", "lat", "long", "date", "value")

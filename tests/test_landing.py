@@ -144,8 +144,8 @@ def expected_ingest(folder):
     return chosen, rows
 
 
-def test_latest_snapshot_and_ingest(spark, scratch_dir):
-    folder = os.path.join(DATA_ROOT, "sf0.01")
+@pytest.mark.parametrize("folder", FOLDERS, ids=["sf0.01", "odd"])
+def test_latest_snapshot_and_ingest(spark, scratch_dir, folder):
     chosen, rows = expected_ingest(folder)
     got = {r.feed: r.file_name for r in landing.latest_snapshot(spark, folder).collect()}
     assert got == {f: c[0] for f, c in chosen.items()}
@@ -241,3 +241,29 @@ def test_bad_snapshot_stops_the_load(spark, scratch_dir):
     with pytest.raises(landing.SnapshotError, match="deaths_20230101.csv"):
         landing.ingest_feeds(spark, folder, store)
     assert not os.path.exists(store)
+
+
+def test_snapshot_landing(spark, scratch_dir):
+    folder = os.path.join(DATA_ROOT, "sf0.01")
+    files = files_of(folder)
+    want_rows = 0
+    landed, refused = set(), set()
+    for name, rows in files.items():
+        feed, day = dated(name)
+        if day is None:
+            continue
+        if problems_of(rows):
+            refused.add(name)
+            continue
+        landed.add((feed, day))
+        header = dict(rows)[0]
+        want_rows += sum(1 for n, _ in rows if n > 0) * sum(1 for h in header if h not in IDS)
+    target = os.path.join(scratch_dir, "snapshots")
+    got = landing.snapshot_landing(spark, folder, target)
+    assert got.count() == want_rows
+    assert {(r.feed, r.snapshot_date) for r in got.select("feed", "snapshot_date")
+            .distinct().collect()} == landed
+    report = pd.read_parquet(target + "_not_landed")
+    assert set(report["file_name"]) == refused
+    # a rerun replaces the same partitions and leaves the same rows
+    assert landing.snapshot_landing(spark, folder, target).count() == want_rows

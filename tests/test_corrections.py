@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import re
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -115,3 +116,41 @@ def test_late_corrections_boundary(spark):
     want = set(c.loc[pd.to_datetime(c["reported_at"]) > limit, "update_id"])
     assert set(late) == want
     assert all(v >= 90 for v in late.values())
+
+
+def test_stream_latest_over_several_deliveries(spark, scratch_dir):
+    """Corrections delivered as several files, in shuffled order and with one file arriving
+    after a first run, end in the same table as reading everything at once."""
+    data = os.path.join(scratch_dir, "data")
+    table = os.path.join(data, "corrections.parquet")
+    os.makedirs(table)
+    c = pd.read_parquet(os.path.join(FOLDER, "corrections.parquet")).sample(frac=1.0,
+                                                                            random_state=3)
+    parts = np.array_split(c, 4)
+    for i, part in enumerate(parts[:3]):
+        part.to_parquet(os.path.join(table, f"part-{i}.parquet"))
+    job = os.path.join(scratch_dir, "job")
+    first = streaming.stream_corrections_latest(spark, data, job).count()
+    parts[3].to_parquet(os.path.join(table, "part-3.parquet"))
+    got = streaming.stream_corrections_latest(spark, data, job).collect()
+    want = expected_winners(FOLDER)
+    assert first <= len(want) == len(got)
+    for r in got:
+        (ts, uid, value), n = want[(r.feed, r.province_state, r.country_key, r.date)]
+        assert (r.update_id, r.value, r.messages) == (uid, value, n)
+
+
+def test_stream_snapshot_files_quarantine_and_restart(spark, scratch_dir):
+    job = os.path.join(scratch_dir, "w")
+    first = snapshots.stream_snapshot_files(spark, FOLDER, job)
+    n = first.count()
+    quarantined = set(pd.read_parquet(os.path.join(job, "quarantine"))["file_name"])
+    lines = pd.read_parquet(os.path.join(FOLDER, "feed_lines.parquet"))
+    # the dated deaths file without a Long column and with a text cell is refused
+    assert "deaths_20221218.csv" in quarantined
+    assert quarantined <= set(lines["file_name"])
+    pointer = pd.read_parquet(os.path.join(job, "loaded")).sort_values("feed")
+    assert list(pointer["file_name"]) == ["confirmed_20230101.csv", "deaths_20230101.csv",
+                                          "recovered_20230101.csv"]
+    again = snapshots.stream_snapshot_files(spark, FOLDER, job)
+    assert again.count() == n

@@ -46,7 +46,7 @@ def unique_check(relation: str, frame: DataFrame, column: str) -> DataFrame:
         lambda f: _report(relation, f, [("unique", column)]))
 
 
-def with_verdict(report: DataFrame) -> DataFrame:
+def with_passed(report: DataFrame) -> DataFrame:
     return report.withColumn("passed", F.col("failures") == 0)
 
 

@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.quality import enforce, row_checks, unique_check, with_verdict
+from ..operators.quality import enforce, row_checks, unique_check, with_passed
 from ..sources.tables import FEEDS, raw_feed
 from . import layers, models
 from .layers import DAILY_METRICS_SQL
@@ -72,7 +72,7 @@ def quality_report(spark: SparkSession, data_dir: str,
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
-    return layers.publish_table(with_verdict(report), ("quality", "check_results"))
+    return layers.publish_table(with_passed(report), ("quality", "check_results"))
 
 
 def quality_gate(spark: SparkSession, data_dir: str,

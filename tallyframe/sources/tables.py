@@ -47,7 +47,8 @@ def raw_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 
 def raw_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The three stored feeds: confirmed, deaths, recovered."""
-    return tuple(raw_feed(spark, data_dir, f) for f in FEEDS)  # type: ignore[return-value]
+    confirmed, deaths, recovered = (raw_feed(spark, data_dir, f) for f in FEEDS)
+    return confirmed, deaths, recovered
 
 
 def as_long(frame: DataFrame, feed: str) -> DataFrame:

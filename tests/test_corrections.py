@@ -126,7 +126,8 @@ def test_stream_latest_over_several_deliveries(spark, scratch_dir):
     os.makedirs(table)
     c = pd.read_parquet(os.path.join(FOLDER, "corrections.parquet")).sample(frac=1.0,
                                                                             random_state=3)
-    parts = np.array_split(c, 4)
+    bounds = np.linspace(0, len(c), 5).astype(int)
+    parts = [c.iloc[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
     for i, part in enumerate(parts[:3]):
         part.to_parquet(os.path.join(table, f"part-{i}.parquet"))
     job = os.path.join(scratch_dir, "job")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -150,10 +151,17 @@ def publish_layers(spark: SparkSession, data_dir: str,
     run_at = generated_at or _now()
     staged = publish_staged(spark, data_dir)
     published = [(STAGED, "table", staged)]
-    published.append((DAILY, "table", publish_daily(staged, run_at)))
+    # one scan of the fact table feeds the three aggregate models
+    rollup = models.staged_rollup(staged).persist(StorageLevel.MEMORY_AND_DISK)
+    totals, profile, world = models.split_rollup(rollup)
+    published.append((DAILY, "table",
+                      publish_table(models.daily_metrics_from_totals(totals, run_at), DAILY)))
     published.append((COUNTRY, "table",
-                      publish_table(models.country_metrics(staged, run_at), COUNTRY)))
-    published.append((TRENDS, "table", publish_table(models.daily_trends(staged, run_at), TRENDS)))
+                      publish_table(models.country_metrics_from_profile(profile, run_at),
+                                    COUNTRY)))
+    published.append((TRENDS, "table",
+                      publish_table(models.daily_trends_from_totals(world, run_at), TRENDS)))
+    rollup.unpersist()
     for layer_name, template, inputs in (
         (MORTALITY, reporting.COUNTRY_MORTALITY_ANALYSIS, {"daily_metrics": _name(DAILY)}),
         (GLOBAL, reporting.GLOBAL_DAILY_TRENDS, {"daily_metrics": _name(DAILY)}),

@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.expressions import mean_of_rates, pct, round_ratio
+from ..functions.expressions import hundredths, pct, round_ratio
 from ..operators.series import align_feeds, delta, growth_pct, trailing
 
 
@@ -42,6 +42,69 @@ def staged_metrics(confirmed: DataFrame, deaths: DataFrame, recovered: DataFrame
     )
 
 
+def _rate_parts(rate: str) -> list[Column]:
+    h = hundredths(rate)
+    return [F.sum(h).alias(f"_{rate}_h"), F.count(h).alias(f"_{rate}_n")]
+
+
+def _rate_mean(rate: str) -> Column:
+    return F.col(f"_{rate}_h") / (F.col(f"_{rate}_n") * 100)
+
+
+_TOTALS = {"total_confirmed": "confirmed_cases", "total_deaths": "death_count",
+           "total_recovered": "recovered_count", "total_active": "active_cases"}
+_PEAKS = {"total_confirmed": "confirmed_cases", "total_deaths": "death_count",
+          "total_recovered": "recovered_count"}
+
+
+def country_day_totals(staged: DataFrame) -> DataFrame:
+    """Sums per (date, country): ``date, country_region, total_confirmed, total_deaths,
+    total_recovered, total_active``."""
+    return staged.groupBy("date", "country_region").agg(
+        *[F.sum(src).alias(name) for name, src in _TOTALS.items()])
+
+
+def country_profile(staged: DataFrame) -> DataFrame:
+    """Per country: latest date, peaks of the three counts, and the parts of the two mean
+    rates."""
+    return staged.groupBy("country_region").agg(
+        F.max("date").alias("latest_date"),
+        *[F.max(src).alias(name) for name, src in _PEAKS.items()],
+        *_rate_parts("mortality_rate"), *_rate_parts("recovery_rate"))
+
+
+def world_day_totals(staged: DataFrame) -> DataFrame:
+    """Per date: world sums of the four counts and the parts of the two mean rates."""
+    return staged.groupBy("date").agg(
+        *[F.sum(src).alias(name) for name, src in _TOTALS.items()],
+        *_rate_parts("mortality_rate"), *_rate_parts("recovery_rate"))
+
+
+def staged_rollup(staged: DataFrame) -> DataFrame:
+    """The three aggregates above from one scan of the fact table, as one grouping-sets
+    aggregate; :func:`split_rollup` separates them. The result is small (country-days,
+    countries, days), so a caller reading more than one part keeps it."""
+    return staged.groupingSets(
+        [["date", "country_region"], ["country_region"], ["date"]], "date", "country_region"
+    ).agg(*[F.sum(src).alias(name) for name, src in _TOTALS.items()],
+          F.max("date").alias("latest_date"),
+          *[F.max(src).alias(f"peak_{name}") for name, src in _PEAKS.items()],
+          *_rate_parts("mortality_rate"), *_rate_parts("recovery_rate"),
+          F.grouping_id().alias("_set"))
+
+
+def split_rollup(g: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Country-day totals, country profiles and world day totals of :func:`staged_rollup`."""
+    totals = g.filter(F.col("_set") == 0).select("date", "country_region", *_TOTALS)
+    profile = g.filter(F.col("_set") == 2).select(
+        "country_region", "latest_date", *[F.col(f"peak_{n}").alias(n) for n in _PEAKS],
+        "_mortality_rate_h", "_mortality_rate_n", "_recovery_rate_h", "_recovery_rate_n")
+    world = g.filter(F.col("_set") == 1).select(
+        "date", *_TOTALS, "_mortality_rate_h", "_mortality_rate_n", "_recovery_rate_h",
+        "_recovery_rate_n")
+    return totals, profile, world
+
+
 def daily_metrics(staged: DataFrame, generated_at: _dt.datetime | None = None) -> DataFrame:
     """Country totals per day, with daily changes and growth.
 
@@ -49,13 +112,12 @@ def daily_metrics(staged: DataFrame, generated_at: _dt.datetime | None = None) -
     present; the first change of a country is its whole total. Growth is NULL unless the
     previous total is above 0.
     """
+    return daily_metrics_from_totals(country_day_totals(staged), generated_at)
+
+
+def daily_metrics_from_totals(totals: DataFrame,
+                              generated_at: _dt.datetime | None = None) -> DataFrame:
     by = ("country_region",)
-    totals = staged.groupBy("date", "country_region").agg(
-        F.sum("confirmed_cases").alias("total_confirmed"),
-        F.sum("death_count").alias("total_deaths"),
-        F.sum("recovered_count").alias("total_recovered"),
-        F.sum("active_cases").alias("total_active"),
-    )
     return totals.select(
         "date", "country_region", "total_confirmed", "total_deaths", "total_recovered",
         "total_active",
@@ -81,14 +143,14 @@ def country_metrics(staged: DataFrame, generated_at: _dt.datetime | None = None)
     country, not a country sum. The ranks and shares inherit this. Shares are NULL when the
     sum over all countries is 0.
     """
-    g = staged.groupBy("country_region").agg(
-        F.max("date").alias("latest_date"),
-        F.max("confirmed_cases").alias("total_confirmed"),
-        F.max("death_count").alias("total_deaths"),
-        F.max("recovered_count").alias("total_recovered"),
-        mean_of_rates("mortality_rate").alias("avg_mortality_rate"),
-        mean_of_rates("recovery_rate").alias("avg_recovery_rate"),
-    )
+    return country_metrics_from_profile(country_profile(staged), generated_at)
+
+
+def country_metrics_from_profile(profile: DataFrame,
+                                 generated_at: _dt.datetime | None = None) -> DataFrame:
+    g = profile.select("country_region", "latest_date", *_PEAKS,
+                       _rate_mean("mortality_rate").alias("avg_mortality_rate"),
+                       _rate_mean("recovery_rate").alias("avg_recovery_rate"))
     everyone = Window.partitionBy()
     return g.select(
         "country_region", "latest_date", "total_confirmed", "total_deaths", "total_recovered",
@@ -115,14 +177,15 @@ def daily_trends(staged: DataFrame, generated_at: _dt.datetime | None = None,
                  window_rows: int = 7) -> DataFrame:
     """World totals per day with changes, moving averages of the cumulative totals, mean rates
     and growth. The first day's changes are NULL."""
-    g = staged.groupBy("date").agg(
-        F.sum("confirmed_cases").alias("global_confirmed"),
-        F.sum("death_count").alias("global_deaths"),
-        F.sum("recovered_count").alias("global_recovered"),
-        F.sum("active_cases").alias("global_active"),
-        mean_of_rates("mortality_rate").alias("avg_mortality_rate"),
-        mean_of_rates("recovery_rate").alias("avg_recovery_rate"),
-    )
+    return daily_trends_from_totals(world_day_totals(staged), generated_at, window_rows)
+
+
+def daily_trends_from_totals(world: DataFrame, generated_at: _dt.datetime | None = None,
+                             window_rows: int = 7) -> DataFrame:
+    g = world.select(
+        "date", *[F.col(n).alias(n.replace("total_", "global_")) for n in _TOTALS],
+        _rate_mean("mortality_rate").alias("avg_mortality_rate"),
+        _rate_mean("recovery_rate").alias("avg_recovery_rate"))
     return g.select(
         "date", "global_confirmed", "global_deaths", "global_recovered", "global_active",
         delta("global_confirmed", first_is_total=False).alias("new_confirmed"),

@@ -67,3 +67,17 @@ def test_publish_layers(spark):
     # the views are plain SQL over the saved tables
     assert spark.sql("SELECT COUNT(*) FROM reporting.global_daily_trends").first()[0] == \
         out[("main", "daily_trends")][1]
+
+
+def test_published_tables_equal_the_models(spark, staged):
+    """The published tables come from one grouping-sets scan; they hold the same rows as the
+    model functions applied one by one."""
+    from .conftest import canonical
+
+    layers.publish_layers(spark, data_dir(), RUN_AT)
+    for name, model in (("analytics.daily_metrics", models.daily_metrics),
+                        ("analytics.country_metrics", models.country_metrics),
+                        ("main.daily_trends", models.daily_trends)):
+        published = spark.table(name).collect()
+        direct = model(staged, RUN_AT).collect()
+        assert canonical(published) == canonical(direct), name

@@ -26,11 +26,26 @@ def clean_count(c: Column | str) -> Column:
     return F.greatest(F.coalesce(c, F.lit(0)), F.lit(0)).cast("long")
 
 
-def clean_long_rows(rows: DataFrame) -> DataFrame:
+def clean_long_rows(rows: DataFrame, literal: bool = False) -> DataFrame:
     """Clean rows in the long layout ``feed, province_state, country_region, lat, long, date,
-    value``."""
+    value``.
+
+    With ``literal`` the cleaning is applied to every column alike, as a fill-everything
+    loader does: a missing province becomes the text ``0`` and negative coordinates are
+    clamped to 0 like counts. By default the province stays NULL and coordinates keep their
+    sign.
+    """
+    province = F.coalesce("province_state", F.lit("0")) if literal else F.col("province_state")
     return rows.select(
-        "feed", "province_state", strip_edges("country_region").alias("country_region"),
-        fill_coordinate("lat").alias("lat"), fill_coordinate("long").alias("long"),
+        "feed", province.alias("province_state"),
+        strip_edges("country_region").alias("country_region"),
+        *[(clamp_coordinate(c) if literal else fill_coordinate(c)).alias(c)
+          for c in ("lat", "long")],
         "date", clean_count("value").alias("value"),
     )
+
+
+def clamp_coordinate(c: Column | str) -> Column:
+    """NULL or NaN becomes 0, and so does a negative coordinate."""
+    filled = fill_coordinate(c)
+    return F.when(filled < 0, F.lit(0.0)).otherwise(filled)

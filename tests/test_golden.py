@@ -190,3 +190,22 @@ def test_csv_folder_rejects_bad_cells(spark, tmp_path):
     with pytest.raises(CsvSnapshotError):
         landing.ingest_csv_folder(spark, str(folder), str(tmp_path / "store"))
     assert not (tmp_path / "store").exists()
+
+
+def test_literal_cleaning(spark):
+    from tallyframe.operators.cleaning import clean_long_rows
+
+    # made-up rows for the test: a missing province, negative and missing coordinates
+    rows = spark.createDataFrame(
+        [("confirmed", None, " Aland\t", -5.0, None, D1, -1),
+         ("confirmed", "North", "Aland", float("nan"), 20.0, D2, None)],
+        "feed string, province_state string, country_region string, lat double, long double, "
+        "date date, value bigint")
+    default = [tuple(r) for r in clean_long_rows(rows).orderBy("date").collect()]
+    literal = [tuple(r) for r in clean_long_rows(rows, literal=True).orderBy("date").collect()]
+    assert default == [("confirmed", None, "Aland", -5.0, 0.0, D1, 0),
+                       ("confirmed", "North", "Aland", 0.0, 20.0, D2, 0)]
+    assert literal == [("confirmed", "0", "Aland", 0.0, 0.0, D1, 0),
+                       ("confirmed", "North", "Aland", 0.0, 20.0, D2, 0)]
+    assert [tuple(r) for r in clean_long_rows(clean_long_rows(rows)).orderBy("date")
+            .collect()] == default

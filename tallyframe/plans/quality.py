@@ -94,3 +94,55 @@ def negative_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
 NEGATIVE_TOTALS_CHECK_SQL = f"""
 SELECT * FROM ({DAILY_METRICS_SQL}) WHERE total_confirmed < 0 OR total_deaths < 0
 """
+
+
+def _duckdb_quality_report() -> str:
+    """DuckDB statement of the 65-row report, built from the same check lists. The audit
+    column ``generated_at`` is set on every row of a run, so its not-null checks count 0."""
+    relations = {
+        "staged_metrics": layers.STAGED_METRICS_SQL,
+        "daily_metrics": layers.DAILY_METRICS_SQL,
+        "country_metrics": layers.COUNTRY_METRICS_SQL,
+        "daily_trends": layers.DAILY_TRENDS_SQL,
+        "country_mortality_analysis": layers.COUNTRY_MORTALITY_ANALYSIS_SQL,
+        "top_countries_by_records": layers.TOP_COUNTRIES_BY_RECORDS_SQL,
+        "global_daily_trends": layers.GLOBAL_DAILY_TRENDS_SQL,
+    }
+    ctes = ",\n".join(f"q_{name} AS ({sql})" for name, sql in relations.items())
+
+    def not_null(relation, table, column):
+        count = ("0" if column == "generated_at"
+                 else f"(SELECT COUNT(*) FROM {table} WHERE {column} IS NULL)")
+        return f"SELECT '{relation}', 'not_null', '{column}', {count}::BIGINT"
+
+    def unique(relation, column):
+        return (f"SELECT '{relation}', 'unique', '{column}', (SELECT COUNT(*) FROM (SELECT "
+                f"{column} FROM q_{relation} WHERE {column} IS NOT NULL GROUP BY {column} "
+                f"HAVING COUNT(*) > 1))::BIGINT")
+
+    parts = []
+    for feed in FEEDS:
+        for c in ("country_region", "lat", "long", "date", feed):
+            parts.append(not_null(f"raw_{feed}", f"raw_{feed}", c))
+    for relation, columns in (
+            ("staged_metrics", ("date", "country_region", "confirmed_cases", "death_count")),
+            ("daily_metrics", ("date", "country_region", "total_confirmed", "total_deaths"))):
+        parts += [not_null(relation, f"q_{relation}", c) for c in columns]
+    parts.append("SELECT 'daily_metrics', 'no_negative_cases', '', (SELECT COUNT(*) FROM "
+                 "q_daily_metrics WHERE total_confirmed < 0 OR total_deaths < 0)::BIGINT")
+    for relation, columns, key in (
+            ("country_metrics", COUNTRY_METRICS_COLUMNS, "country_region"),
+            ("daily_trends", DAILY_TRENDS_COLUMNS, "date"),
+            ("country_mortality_analysis", MORTALITY_COLUMNS, "country_region"),
+            ("top_countries_by_records", TOP_COLUMNS, "country_region"),
+            ("global_daily_trends", GLOBAL_COLUMNS, "date")):
+        parts += [not_null(relation, f"q_{relation}", c) for c in columns]
+        parts.append(unique(relation, key))
+    union = "\nUNION ALL\n".join(parts)
+    return (f"WITH {ctes},\nchecks(relation, \"check\", \"column\", failures) AS (\n{union})\n"
+            f"SELECT relation, \"check\", \"column\", failures, failures = 0 AS passed "
+            f"FROM checks")
+
+
+# DuckDB statement of the quality report over the stored feeds.
+QUALITY_REPORT_SQL = _duckdb_quality_report()

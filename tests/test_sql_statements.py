@@ -54,3 +54,8 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_statement(spark, folder, job, sql):
     assert_same_rows(job(spark, folder), sql, folder)
+
+
+@pytest.mark.parametrize("folder", FOLDERS, ids=["sf0.01", "odd"])
+def test_quality_report_matches_statement(spark, folder):
+    assert_same_rows(quality.quality_report(spark, folder), quality.QUALITY_REPORT_SQL, folder)

@@ -389,3 +389,67 @@ def ingestion_run(spark: SparkSession, data_dir: str, store_dir: str | None = No
               .when(older_than(F.col("_as_of"), "snapshot_date", retention_days), "expired")
               .otherwise("kept"))
     return listing.select("file_name", action.alias("action"))
+
+
+# DuckDB statements of what the listing and header jobs return.
+_NAME = r"'^(.*)_(\d{8})\.csv$'"
+_DATED = f"""
+SELECT file_name, landed_at,
+       CASE WHEN regexp_matches(file_name, {_NAME})
+            THEN regexp_extract(file_name, {_NAME}, 1) END AS feed,
+       CASE WHEN regexp_matches(file_name, {_NAME})
+            THEN try_strptime(regexp_extract(file_name, {_NAME}, 2), '%Y%m%d')::DATE END
+         AS snapshot_date
+FROM landed_files
+"""
+
+LATEST_SNAPSHOT_SQL = f"""
+SELECT feed, arg_max(file_name, snapshot_date) AS file_name, MAX(snapshot_date) AS snapshot_date,
+       arg_max(landed_at, snapshot_date) AS landed_at
+FROM ({_DATED})
+WHERE snapshot_date IS NOT NULL AND feed IN ('confirmed', 'deaths', 'recovered')
+GROUP BY feed
+"""
+
+SNAPSHOT_RETENTION_SQL = f"""
+SELECT file_name, snapshot_date,
+       CASE WHEN snapshot_date IS NULL THEN 'unparseable'
+            WHEN (SELECT (MAX(landed_at)::DATE + 1)::TIMESTAMP FROM landed_files)
+                 - snapshot_date::TIMESTAMP > INTERVAL 7 DAY THEN 'expire'
+            ELSE 'keep' END AS status
+FROM ({_DATED})
+"""
+
+_FIELDS = "regexp_extract_all(',' || line, ',(\"(?:[^\"]|\"\")*\"|[^,]*)', 1)"
+
+LANDING_INVENTORY_SQL = f"""
+WITH s AS (
+  SELECT file_name, COUNT(*) AS lines,
+         MAX(CASE WHEN line_no = 0 THEN len({_FIELDS}) END) AS header_fields,
+         MAX(length(line)) AS max_line_chars
+  FROM feed_lines GROUP BY file_name)
+SELECT coalesce(l.file_name, s.file_name) AS file_name, l.file_name IS NOT NULL AS listed,
+       l.landed_at, coalesce(s.lines, 0)::BIGINT AS lines, s.header_fields::INTEGER AS header_fields,
+       s.max_line_chars::INTEGER AS max_line_chars
+FROM landed_files l FULL OUTER JOIN s ON s.file_name = l.file_name
+"""
+
+_HEADER_DAY = r"'^(\d{1,2})/(\d{1,2})/(\d{2})$'"
+
+HEADER_DATES_SQL = f"""
+WITH h AS (SELECT file_name, {_FIELDS} AS f FROM feed_lines WHERE line_no = 0),
+u AS (SELECT file_name, unnest(generate_series(1, len(f))) AS position, unnest(f) AS raw FROM h),
+c AS (
+  SELECT file_name, position,
+         CASE WHEN raw LIKE '"%"' AND length(raw) >= 2
+              THEN replace(substr(raw, 2, length(raw) - 2), '""', '"') ELSE raw END AS header
+  FROM u)
+SELECT file_name, position::INTEGER AS position, header,
+       CASE WHEN regexp_matches(header, {_HEADER_DAY}) THEN try_strptime(
+         (CASE WHEN regexp_extract(header, {_HEADER_DAY}, 3)::INTEGER >= 69 THEN 1900 ELSE 2000 END
+          + regexp_extract(header, {_HEADER_DAY}, 3)::INTEGER)::VARCHAR || '-'
+         || lpad(regexp_extract(header, {_HEADER_DAY}, 1), 2, '0') || '-'
+         || lpad(regexp_extract(header, {_HEADER_DAY}, 2), 2, '0'), '%Y-%m-%d')::DATE END AS day
+FROM c
+WHERE header NOT IN ('Province/State', 'Country/Region', 'Lat', 'Long')
+"""

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tallyframe.plans import corrections, feed_reports, quality, series_reports
+from tallyframe.plans import corrections, feed_reports, landing, quality, series_reports
 
 from .conftest import DATA_ROOT, assert_same_rows
 
@@ -25,6 +25,10 @@ CASES = [
     (corrections.correction_delay_profile, corrections.CORRECTION_DELAY_PROFILE_SQL),
     (corrections.correction_impact, corrections.CORRECTION_IMPACT_SQL),
     (quality.negative_totals_check, quality.NEGATIVE_TOTALS_CHECK_SQL),
+    (landing.latest_snapshot, landing.LATEST_SNAPSHOT_SQL),
+    (landing.snapshot_retention, landing.SNAPSHOT_RETENTION_SQL),
+    (landing.landing_inventory, landing.LANDING_INVENTORY_SQL),
+    (landing.header_dates, landing.HEADER_DATES_SQL),
     (series_reports.location_daily_changes, series_reports.LOCATION_DAILY_CHANGES_SQL),
     (series_reports.location_growth_rates, series_reports.LOCATION_GROWTH_RATES_SQL),
     (series_reports.location_moving_average, series_reports.LOCATION_MOVING_AVERAGE_SQL),

@@ -453,3 +453,67 @@ SELECT file_name, position::INTEGER AS position, header,
 FROM c
 WHERE header NOT IN ('Province/State', 'Country/Region', 'Lat', 'Long')
 """
+
+
+def _d_unquote(c: str) -> str:
+    return (f"CASE WHEN {c} LIKE '\"%\"' AND length({c}) >= 2 "
+            f"THEN replace(substr({c}, 2, length({c}) - 2), '\"\"', '\"') ELSE {c} END")
+
+
+_CELLS = f"""
+parsed AS (SELECT file_name, line_no, {_FIELDS} AS f FROM feed_lines),
+hdr AS (SELECT file_name, f AS h FROM parsed WHERE line_no = 0),
+raw_cells AS (
+  SELECT p.file_name, p.line_no, unnest(h.h) AS raw_header,
+         unnest(list_slice(p.f, 1, len(h.h))) AS raw_token
+  FROM parsed p JOIN hdr h ON h.file_name = p.file_name WHERE p.line_no > 0),
+cells AS (
+  SELECT file_name, line_no, {_d_unquote('raw_header')} AS header,
+         {_d_unquote('raw_token')} AS token
+  FROM raw_cells)
+"""
+
+_IDS = "('Province/State', 'Country/Region', 'Lat', 'Long')"
+_MISSING = "('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'NULL', 'null', 'None')"
+_NUMBER = r"'^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$'"
+
+QUARANTINE_BAD_CELLS_SQL = f"""
+WITH {_CELLS}
+SELECT file_name, line_no, header, token FROM cells
+WHERE header NOT IN {_IDS} AND token IS NOT NULL AND token NOT IN {_MISSING}
+  AND NOT regexp_matches(token, {_NUMBER})
+"""
+
+VALIDATE_SNAPSHOT_FILES_SQL = f"""
+WITH {_CELLS},
+files AS (SELECT DISTINCT file_name FROM feed_lines),
+headers AS (
+  SELECT f.file_name, list_transform(h.h, lambda x: {_d_unquote('x')}) AS names
+  FROM files f LEFT JOIN hdr h ON h.file_name = f.file_name),
+required AS (SELECT unnest(['Province/State', 'Country/Region', 'Lat', 'Long']) AS detail)
+SELECT DISTINCT * FROM (
+  SELECT file_name, 'missing_column' AS problem, detail FROM headers, required
+  WHERE names IS NULL OR NOT list_contains(names, detail)
+  UNION ALL
+  SELECT file_name, 'bad_date_header', header FROM ({HEADER_DATES_SQL}) WHERE day IS NULL
+  UNION ALL
+  SELECT file_name, 'non_numeric', header FROM cells
+  WHERE header NOT IN {_IDS} AND token IS NOT NULL AND token NOT IN {_MISSING}
+    AND NOT regexp_matches(token, {_NUMBER})
+  UNION ALL
+  SELECT file_name, 'no_snapshot_date', '' FROM files
+  WHERE NOT regexp_matches(file_name, {_NAME})
+     OR try_strptime(regexp_extract(file_name, {_NAME}, 2), '%Y%m%d') IS NULL)
+"""
+
+NEGATIVE_PROFILE_SQL = f"""
+WITH {_CELLS},
+chosen AS ({LATEST_SNAPSHOT_SQL}),
+days AS (SELECT file_name, header, day FROM ({HEADER_DATES_SQL}))
+SELECT ch.feed, d.day AS date, COUNT(*)::BIGINT AS negative_cells
+FROM cells c JOIN chosen ch ON ch.file_name = c.file_name
+JOIN days d ON d.file_name = c.file_name AND d.header = c.header
+WHERE c.header NOT IN {_IDS} AND c.token NOT IN {_MISSING} AND regexp_matches(c.token, {_NUMBER})
+  AND c.token::DOUBLE < 0
+GROUP BY ALL
+"""

@@ -29,6 +29,9 @@ CASES = [
     (landing.snapshot_retention, landing.SNAPSHOT_RETENTION_SQL),
     (landing.landing_inventory, landing.LANDING_INVENTORY_SQL),
     (landing.header_dates, landing.HEADER_DATES_SQL),
+    (landing.quarantine_bad_cells, landing.QUARANTINE_BAD_CELLS_SQL),
+    (landing.validate_snapshot_files, landing.VALIDATE_SNAPSHOT_FILES_SQL),
+    (landing.negative_profile, landing.NEGATIVE_PROFILE_SQL),
     (series_reports.location_daily_changes, series_reports.LOCATION_DAILY_CHANGES_SQL),
     (series_reports.location_growth_rates, series_reports.LOCATION_GROWTH_RATES_SQL),
     (series_reports.location_moving_average, series_reports.LOCATION_MOVING_AVERAGE_SQL),

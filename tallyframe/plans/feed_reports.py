@@ -287,3 +287,15 @@ APPROX_HEAVY_COUNTRIES_SQL = """
 SELECT country_region, COUNT(*)::BIGINT AS estimated_rows FROM raw_confirmed
 GROUP BY country_region HAVING COUNT(*) > 0.05 * (SELECT COUNT(*) FROM raw_confirmed)
 """
+
+COUNTRY_NAME_VARIANTS_SQL = f"""
+WITH s AS (
+  {" UNION ALL ".join(
+      f"SELECT '{src}' AS source, country_region AS spelling, COUNT(*) AS rows FROM {src} "
+      f"WHERE country_region IS NOT NULL GROUP BY country_region"
+      for src in ("raw_confirmed", "raw_deaths", "raw_recovered", "corrections"))}),
+k AS (SELECT *, lower(nfc_normalize({d_trim('spelling')})) AS normal_key FROM s),
+shared AS (SELECT normal_key FROM k GROUP BY normal_key HAVING COUNT(DISTINCT spelling) >= 2)
+SELECT source, spelling, normal_key, rows::BIGINT AS rows FROM k
+WHERE normal_key IN (SELECT normal_key FROM shared)
+"""

@@ -610,3 +610,17 @@ SELECT COUNT(*)::BIGINT AS countries,
 FROM ({COUNTRY_MORTALITY_ANALYSIS_SQL})
 WHERE total_cases IS NOT NULL AND mortality_rate IS NOT NULL
 """
+
+ANOMALY_DAYS_SQL = f"""
+WITH {_SERIES},
+framed AS (
+  SELECT province_state, country_region, date, new_value,
+         list(new_value) OVER (PARTITION BY province_state, country_region ORDER BY date
+                               ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) AS prev
+  FROM changes WHERE feed = 'confirmed'),
+med AS (SELECT *, list_aggregate(prev, 'median')::DOUBLE AS m FROM framed WHERE len(prev) = 28),
+dev AS (SELECT *, list_aggregate(list_transform(prev, lambda x: abs(x - m)), 'median')::DOUBLE
+          AS mad FROM med)
+SELECT province_state, country_region, date, new_value, m AS baseline_median, mad FROM dev
+WHERE mad > 0 AND abs(new_value - m) > 5 * mad
+"""

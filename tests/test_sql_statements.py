@@ -7,6 +7,7 @@ import os
 import pytest
 
 from tallyframe.plans import corrections, feed_reports, landing, quality, series_reports
+from tallyframe.streaming import corrections as streaming
 
 from .conftest import DATA_ROOT, assert_same_rows
 
@@ -24,6 +25,12 @@ CASES = [
     (corrections.late_corrections, corrections.LATE_CORRECTIONS_SQL),
     (corrections.correction_delay_profile, corrections.CORRECTION_DELAY_PROFILE_SQL),
     (corrections.correction_impact, corrections.CORRECTION_IMPACT_SQL),
+    (corrections.apply_corrections_to_raw, corrections.APPLY_CORRECTIONS_TO_RAW_SQL),
+    (streaming.stream_corrections_latest, corrections.STREAM_CORRECTIONS_LATEST_SQL),
+    (streaming.stream_correction_counts, corrections.STREAM_CORRECTION_COUNTS_SQL),
+    (streaming.stream_corrected_totals, corrections.STREAM_CORRECTED_TOTALS_SQL),
+    (feed_reports.country_name_variants, feed_reports.COUNTRY_NAME_VARIANTS_SQL),
+    (series_reports.anomaly_days, series_reports.ANOMALY_DAYS_SQL),
     (quality.negative_totals_check, quality.NEGATIVE_TOTALS_CHECK_SQL),
     (landing.latest_snapshot, landing.LATEST_SNAPSHOT_SQL),
     (landing.snapshot_retention, landing.SNAPSHOT_RETENTION_SQL),

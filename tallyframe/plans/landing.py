@@ -19,6 +19,7 @@ from ..functions.expressions import (
     is_missing_token, is_number_token, older_than, province_key, snapshot_date, snapshot_feed,
     strip_edges,
 )
+from ..functions.duckdb_text import d_trim
 from ..operators.cleaning import clean_count, fill_coordinate
 from ..sources import csv_files, feed_text
 from ..sources.store import write_feed_tables
@@ -517,3 +518,127 @@ WHERE c.header NOT IN {_IDS} AND c.token NOT IN {_MISSING} AND regexp_matches(c.
   AND c.token::DOUBLE < 0
 GROUP BY ALL
 """
+
+
+def _d_number(c: str) -> str:
+    return (f"(CASE WHEN {c} IS NOT NULL AND {c} NOT IN {_MISSING} "
+            f"AND regexp_matches({c}, {_NUMBER}) THEN {c}::DOUBLE END)")
+
+
+def _d_field(name: str) -> str:
+    pos = f"coalesce(list_position(names, '{name}'), 0)"
+    return f"(CASE WHEN {pos} > 0 THEN f[{pos}] END)"
+
+
+def _d_text_cells(files_sql: str) -> str:
+    """DuckDB CTEs ``text_cells`` for the files listed by ``files_sql`` (file_name, feed,
+    snapshot_date): one row per day cell, with the line's identifier fields."""
+    return f"""
+picked AS ({files_sql}),
+t_parsed AS (
+  SELECT file_name, line_no, list_transform({_FIELDS}, lambda x: {_d_unquote('x')}) AS f
+  FROM feed_lines WHERE file_name IN (SELECT file_name FROM picked)),
+t_hdr AS (SELECT file_name, f AS names FROM t_parsed WHERE line_no = 0),
+t_lines AS (
+  SELECT p.file_name, p.line_no, p.f, h.names,
+         {_d_field('Province/State')} AS prov, {_d_field('Country/Region')} AS country,
+         {_d_field('Lat')} AS lat_t, {_d_field('Long')} AS long_t
+  FROM t_parsed p JOIN t_hdr h ON h.file_name = p.file_name WHERE p.line_no > 0),
+t_cells AS (
+  SELECT file_name, line_no, prov, country, lat_t, long_t,
+         unnest(generate_series(1, len(names))) AS position, unnest(names) AS header,
+         unnest(list_slice(f, 1, len(names))) AS token
+  FROM t_lines),
+t_days AS ({HEADER_DATES_SQL}),
+text_cells AS (
+  SELECT pk.feed, pk.snapshot_date, c.*, d.day
+  FROM t_cells c JOIN picked pk ON pk.file_name = c.file_name
+  JOIN t_days d ON d.file_name = c.file_name AND d.position = c.position
+  WHERE c.header NOT IN {_IDS})
+"""
+
+
+_CLEANED = f"""
+SELECT feed,
+       CASE WHEN prov IS NULL OR prov IN {_MISSING} THEN NULL ELSE prov END AS province_state,
+       {d_trim('country')} AS country_region,
+       coalesce({_d_number('lat_t')}, 0.0) AS lat, coalesce({_d_number('long_t')}, 0.0) AS long,
+       day AS date,
+       greatest(coalesce(CAST(trunc({_d_number('token')}) AS BIGINT), 0), 0) AS value
+FROM text_cells
+"""
+
+INGEST_FEEDS_SQL = f"""
+WITH {_d_text_cells(f"SELECT file_name, feed, snapshot_date FROM ({LATEST_SNAPSHOT_SQL})")}
+{_CLEANED}
+"""
+
+STREAM_SNAPSHOT_FILES_SQL = f"""
+WITH {_d_text_cells(f'''
+  SELECT arg_max(file_name, snapshot_date) AS file_name, feed, MAX(snapshot_date) AS snapshot_date
+  FROM ({_DATED})
+  WHERE snapshot_date IS NOT NULL AND feed IN ('confirmed', 'deaths', 'recovered')
+    AND file_name IN (SELECT file_name FROM feed_lines)
+    AND file_name NOT IN (SELECT file_name FROM ({VALIDATE_SNAPSHOT_FILES_SQL}))
+  GROUP BY feed''')}
+{_CLEANED}
+"""
+
+SNAPSHOT_LANDING_SQL = f"""
+WITH {_d_text_cells(f'''
+  SELECT DISTINCT l.file_name, regexp_extract(l.file_name, {_NAME}, 1) AS feed,
+         try_strptime(regexp_extract(l.file_name, {_NAME}, 2), '%Y%m%d')::DATE AS snapshot_date
+  FROM feed_lines l
+  WHERE regexp_matches(l.file_name, {_NAME})
+    AND try_strptime(regexp_extract(l.file_name, {_NAME}, 2), '%Y%m%d') IS NOT NULL
+    AND l.file_name NOT IN (SELECT file_name FROM ({VALIDATE_SNAPSHOT_FILES_SQL}))''')}
+SELECT feed, snapshot_date,
+       CASE WHEN prov IS NULL OR prov IN {_MISSING} THEN NULL ELSE prov END AS province_state,
+       country AS country_region, {_d_number('lat_t')} AS lat, {_d_number('long_t')} AS long,
+       day AS date, CAST(trunc({_d_number('token')}) AS BIGINT) AS value
+FROM text_cells
+"""
+
+_STORED_TRIMMED = f"""
+stored AS (
+  SELECT 'confirmed' AS feed, province_state, {d_trim('country_region')} AS country_region, lat,
+         long, date, confirmed AS value FROM raw_confirmed
+  UNION ALL SELECT 'deaths', province_state, {d_trim('country_region')}, lat, long, date, deaths
+  FROM raw_deaths
+  UNION ALL SELECT 'recovered', province_state, {d_trim('country_region')}, lat, long, date,
+  recovered FROM raw_recovered)
+"""
+
+MERGE_SNAPSHOT_INTO_RAW_SQL = f"""
+WITH new_rows AS ({INGEST_FEEDS_SQL}), {_STORED_TRIMMED}
+SELECT * FROM new_rows
+UNION ALL
+SELECT s.* FROM stored s WHERE NOT EXISTS (
+  SELECT 1 FROM new_rows n WHERE n.feed = s.feed
+    AND coalesce(n.province_state, '') = coalesce(s.province_state, '')
+    AND n.country_region IS NOT DISTINCT FROM s.country_region AND n.date = s.date)
+"""
+
+SNAPSHOT_REVISIONS_SQL = f"""
+WITH new_rows AS ({INGEST_FEEDS_SQL}), {_STORED_TRIMMED},
+a AS (SELECT feed, coalesce(province_state, '') AS province_state, country_region, date,
+             MAX(value) AS stored_value FROM stored WHERE value IS NOT NULL GROUP BY ALL),
+b AS (SELECT feed, coalesce(province_state, '') AS province_state, country_region, date,
+             MAX(value) AS new_value FROM new_rows WHERE value IS NOT NULL GROUP BY ALL)
+SELECT a.feed, a.province_state, a.country_region, a.date, stored_value, new_value,
+       new_value - stored_value AS change
+FROM a JOIN b ON a.feed = b.feed AND a.province_state = b.province_state
+  AND a.country_region IS NOT DISTINCT FROM b.country_region AND a.date = b.date
+WHERE stored_value <> new_value
+"""
+
+SNAPSHOT_LOCATION_CHANGES_SQL = f"""
+WITH new_rows AS ({INGEST_FEEDS_SQL}), {_STORED_TRIMMED},
+a AS (SELECT DISTINCT feed, coalesce(province_state, '') AS province_state, country_region
+      FROM new_rows),
+b AS (SELECT DISTINCT feed, coalesce(province_state, '') AS province_state, country_region
+      FROM stored)
+SELECT *, 'added' AS change FROM (SELECT * FROM a EXCEPT SELECT * FROM b)
+UNION ALL
+SELECT *, 'removed' FROM (SELECT * FROM b EXCEPT SELECT * FROM a)
+"""

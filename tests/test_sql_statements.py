@@ -8,6 +8,7 @@ import pytest
 
 from tallyframe.plans import corrections, feed_reports, landing, quality, series_reports
 from tallyframe.streaming import corrections as streaming
+from tallyframe.streaming import snapshots
 
 from .conftest import DATA_ROOT, assert_same_rows
 
@@ -39,6 +40,12 @@ CASES = [
     (landing.quarantine_bad_cells, landing.QUARANTINE_BAD_CELLS_SQL),
     (landing.validate_snapshot_files, landing.VALIDATE_SNAPSHOT_FILES_SQL),
     (landing.negative_profile, landing.NEGATIVE_PROFILE_SQL),
+    (landing.ingest_feeds, landing.INGEST_FEEDS_SQL),
+    (landing.snapshot_landing, landing.SNAPSHOT_LANDING_SQL),
+    (landing.merge_snapshot_into_raw, landing.MERGE_SNAPSHOT_INTO_RAW_SQL),
+    (landing.snapshot_revisions, landing.SNAPSHOT_REVISIONS_SQL),
+    (landing.snapshot_location_changes, landing.SNAPSHOT_LOCATION_CHANGES_SQL),
+    (snapshots.stream_snapshot_files, landing.STREAM_SNAPSHOT_FILES_SQL),
     (series_reports.location_daily_changes, series_reports.LOCATION_DAILY_CHANGES_SQL),
     (series_reports.location_growth_rates, series_reports.LOCATION_GROWTH_RATES_SQL),
     (series_reports.location_moving_average, series_reports.LOCATION_MOVING_AVERAGE_SQL),

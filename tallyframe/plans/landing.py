@@ -642,3 +642,14 @@ SELECT *, 'added' AS change FROM (SELECT * FROM a EXCEPT SELECT * FROM b)
 UNION ALL
 SELECT *, 'removed' FROM (SELECT * FROM b EXCEPT SELECT * FROM a)
 """
+
+INGESTION_RUN_SQL = f"""
+WITH listing AS ({_DATED}), chosen AS ({LATEST_SNAPSHOT_SQL})
+SELECT file_name,
+       CASE WHEN snapshot_date IS NULL THEN 'ignored'
+            WHEN file_name IN (SELECT file_name FROM chosen) THEN 'loaded'
+            WHEN (SELECT (MAX(landed_at)::DATE + 1)::TIMESTAMP FROM landed_files)
+                 - snapshot_date::TIMESTAMP > INTERVAL 7 DAY THEN 'expired'
+            ELSE 'kept' END AS action
+FROM listing
+"""

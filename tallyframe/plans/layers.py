@@ -309,3 +309,16 @@ CASES_VS_MORTALITY_SQL = f"""
 SELECT country_region, total_cases, mortality_rate FROM ({COUNTRY_MORTALITY_ANALYSIS_SQL})
 ORDER BY total_cases DESC, country_region
 """
+
+PUBLISH_LAYERS_SQL = " UNION ALL ".join(
+    f"SELECT '{layer}' AS layer, '{name}' AS name, '{kind}' AS kind, "
+    f"(SELECT COUNT(*) FROM ({sql}))::BIGINT AS row_count"
+    for layer, name, kind, sql in (
+        ("staging", "staged_metrics", "table", STAGED_METRICS_SQL),
+        ("analytics", "daily_metrics", "table", DAILY_METRICS_SQL),
+        ("analytics", "country_metrics", "table", COUNTRY_METRICS_SQL),
+        ("main", "daily_trends", "table", DAILY_TRENDS_SQL),
+        ("reporting", "country_mortality_analysis", "view", COUNTRY_MORTALITY_ANALYSIS_SQL),
+        ("reporting", "global_daily_trends", "view", GLOBAL_DAILY_TRENDS_SQL),
+        ("reporting", "top_countries_by_records", "view", TOP_COUNTRIES_BY_RECORDS_SQL),
+    ))

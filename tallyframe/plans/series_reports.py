@@ -624,3 +624,23 @@ dev AS (SELECT *, list_aggregate(list_transform(prev, lambda x: abs(x - m)), 'me
 SELECT province_state, country_region, date, new_value, m AS baseline_median, mad FROM dev
 WHERE mad > 0 AND abs(new_value - m) > 5 * mad
 """
+
+CASE_FORECAST_SQL = f"""
+WITH {_DAILY},
+ranked AS (
+  SELECT country_region, date, new_cases,
+         row_number() OVER (PARTITION BY country_region ORDER BY date DESC) AS rn,
+         COUNT(*) OVER (PARTITION BY country_region) AS total
+  FROM daily),
+pts AS (
+  SELECT country_region, least(total, 28) AS k, date,
+         (least(total, 28) - rn + 1)::DOUBLE AS t, new_cases::DOUBLE AS y
+  FROM ranked WHERE rn <= 28),
+fit AS (
+  SELECT country_region, MAX(k) AS k, MAX(date) AS last_date, regr_slope(y, t) AS b,
+         regr_intercept(y, t) AS a, regr_count(y, t) AS n
+  FROM pts GROUP BY country_region)
+SELECT country_region, (last_date + h::INTEGER) AS date, a + b * (k + h) AS forecast
+FROM fit, range(1, 8) AS steps(h)
+WHERE n >= 2 AND b IS NOT NULL
+"""

@@ -644,3 +644,21 @@ SELECT country_region, (last_date + h::INTEGER) AS date, a + b * (k + h) AS fore
 FROM fit, range(1, 8) AS steps(h)
 WHERE n >= 2 AND b IS NOT NULL
 """
+
+SMOOTHED_NEW_CASES_SQL = f"""
+WITH RECURSIVE {_DAILY},
+ordered AS (
+  SELECT country_region, date, new_cases,
+         row_number() OVER (PARTITION BY country_region ORDER BY date) AS i
+  FROM daily),
+smooth(country_region, i, date, new_cases, smoothed) AS (
+  SELECT country_region, i, date, new_cases, new_cases::DOUBLE FROM ordered WHERE i = 1
+  UNION ALL
+  SELECT o.country_region, o.i, o.date, o.new_cases,
+         CASE WHEN o.new_cases IS NULL THEN s.smoothed
+              WHEN s.smoothed IS NULL THEN o.new_cases::DOUBLE
+              ELSE 0.3::DOUBLE * o.new_cases + 0.7::DOUBLE * s.smoothed END
+  FROM smooth s JOIN ordered o
+    ON o.country_region IS NOT DISTINCT FROM s.country_region AND o.i = s.i + 1)
+SELECT country_region, date, new_cases, smoothed FROM smooth
+"""

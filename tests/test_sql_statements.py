@@ -33,6 +33,7 @@ CASES = [
     (feed_reports.country_name_variants, feed_reports.COUNTRY_NAME_VARIANTS_SQL),
     (series_reports.anomaly_days, series_reports.ANOMALY_DAYS_SQL),
     (series_reports.case_forecast, series_reports.CASE_FORECAST_SQL),
+    (series_reports.smoothed_new_cases, series_reports.SMOOTHED_NEW_CASES_SQL),
     (quality.negative_totals_check, quality.NEGATIVE_TOTALS_CHECK_SQL),
     (landing.latest_snapshot, landing.LATEST_SNAPSHOT_SQL),
     (landing.snapshot_retention, landing.SNAPSHOT_RETENTION_SQL),

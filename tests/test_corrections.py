@@ -66,8 +66,8 @@ def test_stream_counts(spark, scratch_dir):
     assert got == want
 
 
-def test_stream_corrected_totals(spark, scratch_dir):
-    winners = expected_winners(FOLDER)
+def expected_totals(folder=FOLDER):
+    winners = expected_winners(folder)
     raw = pd.read_parquet(os.path.join(FOLDER, "raw_confirmed.parquet"))
     raw = raw[raw["confirmed"].notna()]
     stored = {}
@@ -80,12 +80,37 @@ def test_stream_corrected_totals(spark, scratch_dir):
         used = w is not None and w[0][2] is not None
         total, n = want.get((ck, day), (0, 0))
         want[(ck, day)] = (total + (w[0][2] if used else int(v)), n + int(used))
+    return want
+
+
+def test_stream_corrected_totals(spark, scratch_dir):
+    want = expected_totals()
     got = {(r.country_key, r.date): (r.total_confirmed, r.corrected_cells) for r in
            streaming.stream_corrected_totals(spark, FOLDER,
                                              os.path.join(scratch_dir, "t")).collect()}
     assert got == want
 
 
+def test_stream_corrected_totals_over_several_deliveries(spark, scratch_dir):
+    data = os.path.join(scratch_dir, "data")
+    table = os.path.join(data, "corrections.parquet")
+    os.makedirs(table)
+    pd.read_parquet(os.path.join(FOLDER, "raw_confirmed.parquet")).to_parquet(
+        os.path.join(data, "raw_confirmed.parquet"))
+    c = pd.read_parquet(os.path.join(FOLDER, "corrections.parquet")).sample(frac=1.0,
+                                                                            random_state=5)
+    bounds = np.linspace(0, len(c), 5).astype(int)
+    parts = [c.iloc[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+    for i, part in enumerate(parts[:3]):
+        part.to_parquet(os.path.join(table, f"part-{i}.parquet"))
+    job = os.path.join(scratch_dir, "job")
+    streaming.stream_corrected_totals(spark, data, job).count()
+    parts[3].to_parquet(os.path.join(table, "part-3.parquet"))
+    got = {(r.country_key, r.date): (r.total_confirmed, r.corrected_cells) for r in
+           streaming.stream_corrected_totals(spark, data, job).collect()}
+    assert got == expected_totals()
+
+
 def test_apply_corrections(spark, scratch_dir):
     winners = expected_winners(FOLDER)
     got = corrections.apply_corrections_to_raw(spark, FOLDER, os.path.join(scratch_dir, "s"))

@@ -138,6 +138,8 @@ def test_snapshot_names(spark):
     for name, (feed, day) in cases.items():
         assert _eval(spark, X.snapshot_feed(F.lit(name))) == feed
         assert _eval(spark, X.snapshot_date(F.lit(name))) == day
+        if day is not None:
+            assert _eval(spark, X.snapshot_name(F.lit(feed), F.lit(day))) == name
 
 
 def test_field_splitting_and_trimming(spark):

@@ -95,14 +95,17 @@ def _cell_id_expr(row, col):
     return (row + _OFFSET) * (1 << 22) + (col + _OFFSET)
 
 
-def components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Connected components: ``node, label`` with the smallest node id of each component."""
+def components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Connected components: ``node, label`` with the smallest node id of each component.
+
+    Labels only ever decrease, so the rounds end; they stop when a round changes no label.
+    """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
     sym = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     sym = sym.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         # take the smallest label among the node and its neighbours
         offered = (sym.join(labels.withColumnRenamed("node", "src"), "src")
                    .select(F.col("dst").alias("node"), "label"))

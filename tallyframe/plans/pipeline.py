@@ -28,3 +28,17 @@ def run_pipeline(spark: SparkSession, landing_dir: str, store_dir: str | None =
     layers.publish_layers(spark, store, run_at)
     report = quality.quality_report(spark, store, run_at, publish=False)
     return enforce(report) if gate else report
+
+
+def _duckdb_pipeline_report() -> str:
+    """DuckDB statement of the report of a whole run: the quality report over the feeds the
+    run loads (the newest snapshots, cleaned), which stand in for the stored feeds."""
+    feeds = ",\n".join(
+        f"raw_{f} AS (SELECT province_state, country_region, lat, long, date, value AS {f} "
+        f"FROM loaded WHERE feed = '{f}')" for f in ("confirmed", "deaths", "recovered"))
+    return (f"WITH loaded AS ({landing.INGEST_FEEDS_SQL}),\n{feeds}\n"
+            f"SELECT * FROM ({quality.QUALITY_REPORT_SQL})")
+
+
+# DuckDB statement of what a whole run reports, over the landing tables.
+FULL_PIPELINE_SQL = _duckdb_pipeline_report()

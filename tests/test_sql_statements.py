@@ -6,7 +6,9 @@ import os
 
 import pytest
 
-from tallyframe.plans import corrections, feed_reports, landing, layers, quality, series_reports
+from tallyframe.plans import (
+    corrections, feed_reports, landing, layers, pipeline, quality, series_reports,
+)
 from tallyframe.streaming import corrections as streaming
 from tallyframe.streaming import snapshots
 
@@ -45,6 +47,7 @@ CASES = [
     (landing.ingest_feeds, landing.INGEST_FEEDS_SQL),
     (landing.ingestion_run, landing.INGESTION_RUN_SQL),
     (layers.publish_layers, layers.PUBLISH_LAYERS_SQL),
+    (pipeline.run_pipeline, pipeline.FULL_PIPELINE_SQL),
     (landing.snapshot_landing, landing.SNAPSHOT_LANDING_SQL),
     (landing.merge_snapshot_into_raw, landing.MERGE_SNAPSHOT_INTO_RAW_SQL),
     (landing.snapshot_revisions, landing.SNAPSHOT_REVISIONS_SQL),

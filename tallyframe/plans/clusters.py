@@ -147,3 +147,32 @@ def location_proximity_clusters(spark: SparkSession, data_dir: str,
             .select("province_state", "country_region", "lat", "long",
                     F.col("_first.country_region").alias("cluster_country"),
                     F.col("_first.province_state").alias("cluster_province"), "size"))
+
+
+# DuckDB statement of the clusters for small tables: every pair of locations is compared and
+# the links are closed transitively with a recursive query.
+LOCATION_PROXIMITY_CLUSTERS_SQL = """
+WITH RECURSIVE ranked AS (
+  SELECT coalesce(province_state, '') AS province_state, country_region, lat, long,
+         row_number() OVER (PARTITION BY coalesce(province_state, ''), country_region
+                            ORDER BY lat, long) AS rn
+  FROM raw_confirmed
+  WHERE lat IS NOT NULL AND long IS NOT NULL AND NOT isnan(lat) AND NOT isnan(long)
+    AND NOT (lat = 0 AND long = 0)),
+pts AS (SELECT province_state, country_region, lat, long, row_number() OVER () AS id
+        FROM ranked WHERE rn = 1),
+links AS (SELECT a.id AS a, b.id AS b FROM pts a JOIN pts b
+          ON abs(a.lat - b.lat) <= 0.5 AND abs(a.long - b.long) <= 0.5),
+reach(a, b) AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reach r JOIN links l ON l.a = r.b),
+member AS (SELECT p.*, (SELECT min(b) FROM reach WHERE reach.a = p.id) AS label FROM pts p),
+summary AS (
+  SELECT label, first(country_region ORDER BY country_region NULLS FIRST, province_state)
+           AS cluster_country,
+         first(province_state ORDER BY country_region NULLS FIRST, province_state)
+           AS cluster_province,
+         COUNT(*)::BIGINT AS size
+  FROM member GROUP BY label)
+SELECT m.province_state, m.country_region, m.lat, m.long, s.cluster_country, s.cluster_province,
+       s.size
+FROM member m JOIN summary s ON s.label = m.label
+"""

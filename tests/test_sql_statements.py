@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tallyframe.plans import (
-    corrections, feed_reports, landing, layers, pipeline, quality, series_reports,
+    clusters, corrections, feed_reports, landing, layers, pipeline, quality, series_reports,
 )
 from tallyframe.streaming import corrections as streaming
 from tallyframe.streaming import snapshots
@@ -36,6 +36,7 @@ CASES = [
     (series_reports.anomaly_days, series_reports.ANOMALY_DAYS_SQL),
     (series_reports.case_forecast, series_reports.CASE_FORECAST_SQL),
     (series_reports.smoothed_new_cases, series_reports.SMOOTHED_NEW_CASES_SQL),
+    (clusters.location_proximity_clusters, clusters.LOCATION_PROXIMITY_CLUSTERS_SQL),
     (quality.negative_totals_check, quality.NEGATIVE_TOTALS_CHECK_SQL),
     (landing.latest_snapshot, landing.LATEST_SNAPSHOT_SQL),
     (landing.snapshot_retention, landing.SNAPSHOT_RETENTION_SQL),

@@ -9,7 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.benchmark_leaks import leaked_passages
+from tallyframe.llm.language import fit_language
+from tallyframe.llm.licences import page_licences
 from tallyframe.llm.line_spread import remove_boilerplate
+from tallyframe.llm.nearest_vectors import nearest_by_product
+from tallyframe.llm.repeated_windows import remove_repeats
+from tallyframe.llm.secrets import KINDS, RandomnessModel, labelled_strings
 from tallyframe.llm.shingle_join import similar_groups
 from tallyframe.llm.source_mix import mix_sources
 from tallyframe.llm.toxicity import fit_toxicity
@@ -52,3 +57,45 @@ def weighted_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents without the lines that ten or more sources share."""
     return remove_boilerplate(read_table(spark, data_dir, "documents"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, by a model that never saw one quarter of them."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = _in_part(F.col("doc_id"), 2, 4)
+    found = fit_language(docs.where(~held_out)).predict(docs["text"])
+    return (docs.select("doc_id", held_out.alias("held_out"), found.alias("found"))
+            .select("doc_id", "held_out", F.col("found.language").alias("lang_pred"),
+                    F.col("found.probability").alias("score")))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: how many of each known kind, and where all of them stand."""
+    docs = read_table(spark, data_dir, "documents")
+    model = RandomnessModel.fit(*labelled_strings(docs))
+    listed = lambda spans: F.array_join(F.transform(
+        spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    known = F.filter("found", lambda s: s["kind"] != "random")
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+    return (docs.select("doc_id", model.spans(docs["text"]).alias("found"))
+            .select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in KINDS],
+                    F.sha2(listed(known), 256).alias("base_sha256"),
+                    listed(F.col("found")).alias("spans")))
+
+
+def page_licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence of every web page, its own or that of the nearest directory above it."""
+    return page_licences(read_table(spark, data_dir, "pages"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the runs of 13 words that an earlier one has."""
+    cleaned = remove_repeats(read_table(spark, data_dir, "documents"), 13)
+    return cleaned.select("doc_id", "n_words", "n_removed",
+                          F.sha2("text", 256).alias("kept_sha256"), "removed")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_by_product(vectors, vectors.where("vec_id % 20 = 0"), 20)

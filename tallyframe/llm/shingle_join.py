@@ -6,9 +6,9 @@ Lengths, the places of the shared shingle and the spread of the rest rule out mo
 (length, positional and suffix filter). Each pair left is verified once, on the texts.
 
 Copies come in groups of thousands, in which all pairs would be too many. So equal shingle sets are
-joined first. Then each document is compared with one random neighbour per shared shingle. This
-links nearly all of a large group. What remains are the pairs across the components found so far;
-those inside a component cannot change it.
+joined first. Then each document is compared with a few random neighbours per shared shingle, in
+three rounds. This links nearly all of a large group. What remains are the pairs across the
+components found so far; those inside a component cannot change it.
 """
 
 from __future__ import annotations
@@ -17,18 +17,24 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from tallyframe.llm.tables import stored
 from tallyframe.llm.words import Words, mixed, run_hashes, split_words, text_slices
 
+_POSTING = ("doc_id", "n", "at", "parts")
 #: Cells in which shingles are counted. The order needs no exact counts, only the same for all.
 _CELLS = 1 << 16
 #: Parts of a shingle set whose sizes the suffix filter compares, one byte each.
 _PARTS = 8
+#: Random neighbours per shared shingle in a round, and rounds.
+_NEIGHBOURS = 4
+_ROUNDS = 3
+#: Bits of the filter that spares most texts the way to a join. It only ever lets too many pass.
+_FILTER_BITS = 22
 
 
 def shingle_sets(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -119,22 +125,95 @@ def _signatures(docs: DataFrame, cells: np.ndarray, length: int, percent: int) -
         sign, "doc_id long, n long, content long, parts long, ahead array<long>")
 
 
-def _may_link(percent: int):
-    """Length, positional and suffix filter on two postings of one shingle, ``a_`` and ``b_``."""
+def _sizes_allow(percent: int):
+    """Length and suffix filter on the columns ``a_n``, ``a_parts``, ``b_n`` and ``b_parts``."""
     a, b = F.col("a_n"), F.col("b_n")
-    need = _least_overlap(a, b, percent)
-    rest = 1 + F.least(a - F.col("a_at"), b - F.col("b_at")) - 1
     byte = lambda name, k: F.shiftright(F.col(name), 8 * k).bitwiseAND(255)
     apart = []
     for k in range(_PARTS):  # sizes are known up to multiples of 256
         gap = F.abs(byte("a_parts", k) - byte("b_parts", k))
         apart.append(F.least(gap, 256 - gap))
     different = reduce(lambda x, y: x + y, apart)
-    return ((F.least(a, b) * 100 >= F.greatest(a, b) * percent) & (rest >= need)
-            & (different <= a + b - 2 * need))
+    return ((F.least(a, b) * 100 >= F.greatest(a, b) * percent)
+            & (different <= a + b - 2 * _least_overlap(a, b, percent)))
+
+
+def _places_allow(percent: int):
+    """Positional filter: what follows the first shared shingle on either side must suffice."""
+    a, b = F.col("a_n"), F.col("b_n")
+    return F.least(a - F.col("a_at"), b - F.col("b_at")) >= _least_overlap(a, b, percent)
+
+
+def _neighbours(postings: DataFrame, round_: int, percent: int) -> DataFrame:
+    """Pairs of postings from different groups that stand close in a random order of those that
+    share a shingle; as distinct pairs (a, b) of ids that the filters allow."""
+    by_chance = Window.partitionBy("shingle").orderBy(
+        F.xxhash64("doc_id", "shingle", F.lit(round_)), "doc_id")
+    near = F.array(*[F.lag(F.struct(*_POSTING, "group"), k).over(by_chance)
+                     for k in range(1, _NEIGHBOURS + 1)])
+    met = (postings.select(*_POSTING, "group", near.alias("near"))
+           .withColumn("other", F.explode("near")).where(F.col("other.group") != F.col("group"))
+           .select(*[F.col(c).alias(f"a_{c}") for c in _POSTING],
+                   *[F.col(f"other.{c}").alias(f"b_{c}") for c in _POSTING]))
+    return (met.where(_sizes_allow(percent) & _places_allow(percent))
+            .select(F.least("a_doc_id", "b_doc_id").alias("a"),
+                    F.greatest("a_doc_id", "b_doc_id").alias("b")).distinct())
+
+
+def _across(postings: DataFrame, percent: int) -> DataFrame:
+    """All pairs from different groups that may be similar, as distinct pairs (a, b) of ids.
+
+    Shingles outside the first ones of a document can add no more than their number, so the first
+    ones must share the rest.
+    """
+    side = lambda s: postings.select("shingle", *[F.col(c).alias(f"{s}_{c}")
+                                                  for c in (*_POSTING, "group")])
+    met = (side("a").join(side("b"), "shingle")
+           .where((F.col("a_doc_id") < F.col("b_doc_id")) & (F.col("a_group") != F.col("b_group")))
+           .where(_sizes_allow(percent)))
+    a, b = F.col("a_n"), F.col("b_n")
+    later = lambda n: F.ceil(n * percent / 100 - 1e-9) - 1
+    need = _least_overlap(a, b, percent)
+    return (met.groupBy("a_doc_id", "b_doc_id", "a_n", "b_n")
+            .agg(F.count("*").alias("shared"), F.max(_places_allow(percent)).alias("placed"))
+            .where(F.col("placed") & (F.col("shared") >= need - F.greatest(later(a), later(b))))
+            .select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b")))
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
+def _regrouped(postings: DataFrame, links: DataFrame) -> DataFrame:
+    """Postings with the component of their document as ``group``, without the shingles that only
+    one component has left."""
+    found = components(links)
+    grouped = stored(postings.drop("group").join(found, postings["doc_id"] == found["id"], "left")
+                     .select("shingle", *_POSTING,
+                             F.coalesce("component", "doc_id").alias("group")))
+    open_ = (grouped.groupBy("shingle")
+             .agg(F.min("group").alias("low"), F.max("group").alias("high"))
+             .where("low < high").select("shingle"))
+    return stored(grouped.join(open_, "shingle", "left_semi"))
+
+
+def _texts_of(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The texts of ``docs`` without most of those that no pair names."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    cell = F.shiftrightunsigned(F.xxhash64("id"), 64 - _FILTER_BITS)
+    bits = np.zeros(1 << (_FILTER_BITS - 6), dtype=np.int64)
+    bit = F.expr("shiftleft(1L, cast(cell & 63 as int))")
+    for word, value in (ids.select(cell.alias("cell")).groupBy(F.shiftright("cell", 6))
+                        .agg(F.bit_or(bit)).collect()):
+        bits[word] = value
+    shared_bits = docs.sparkSession.sparkContext.broadcast(bits.view(np.uint64))
+
+    @F.pandas_udf("boolean")
+    def named(cells: pd.Series) -> pd.Series:
+        c = cells.to_numpy().astype(np.uint64)
+        return pd.Series((shared_bits.value[c >> np.uint64(6)] >> (c & np.uint64(63))) & 1 == 1)
+
+    of_doc = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - _FILTER_BITS)
+    return docs.where(F.col("doc_id").isNotNull()).where(named(of_doc)).select("doc_id", "text")
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, percent: int, length: int) -> DataFrame:
     """Those of the distinct ``pairs`` (a, b) whose texts are similar enough."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,7 +241,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> Dat
                 [batch.column(0).filter(pa.array(keep)), batch.column(1).filter(pa.array(keep))],
                 ["a", "b"])
 
-    texts = docs.select("doc_id", "text")
+    texts = _texts_of(pairs, docs)
     with_texts = (pairs.join(texts.toDF("a", "a_text"), "a").join(texts.toDF("b", "b_text"), "b")
                   .select("a", "b", "a_text", "b_text"))
     return with_texts.mapInArrow(verify, "a long, b long")
@@ -215,39 +294,23 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
                    .select(F.col("stand").alias("a"), F.col("doc_id").alias("b")).distinct())
     first = usable.join(equal.where("a = b").select(F.col("a").alias("doc_id")), "doc_id",
                         "left_semi")
-    listed = (first.select("doc_id", "n", "parts", F.posexplode("ahead").alias("at", "shingle")))
-
-    by_chance = Window.partitionBy("shingle").orderBy(F.xxhash64("doc_id", "shingle"), "doc_id")
-    fields = ("doc_id", "n", "at", "parts")
-    neighbour = F.lag(F.struct(*fields)).over(by_chance)
-    shared = stored(listed.withColumn("other", neighbour)
-                    .withColumn("many", F.col("other").isNotNull()
-                                | F.lead("doc_id").over(by_chance).isNotNull())
-                    .where("many").drop("many"))
-    near = (shared.where(F.col("other").isNotNull())
-            .select(*[F.col(c).alias(f"a_{c}") for c in fields],
-                    *[F.col(f"other.{c}").alias(f"b_{c}") for c in fields]))
-    ordered = lambda pairs: pairs.where(_may_link(percent)).select(
-        F.least("a_doc_id", "b_doc_id").alias("a"),
-        F.greatest("a_doc_id", "b_doc_id").alias("b")).where("a < b").distinct()
-    tried = stored(ordered(near))
-    links = stored(_linked(tried, known, length, percent))
-    found = components(links)
-
-    # pairs across components, which the random neighbours may have missed
-    group = F.coalesce("component", "doc_id")
-    grouped = stored(shared.drop("other").join(
-        found, shared["doc_id"] == found["id"], "left").withColumn("group", group)
-        .drop("id", "component"))
-    mixed_up = (grouped.groupBy("shingle").agg(F.min("group").alias("low"),
-                                               F.max("group").alias("high"))
-                .where("low < high").select("shingle"))
-    open_ = stored(grouped.join(mixed_up, "shingle", "left_semi"))
-    side = lambda s: open_.select("shingle", *[F.col(c).alias(f"{s}_{c}")
-                                               for c in (*fields, "group")])
-    across = side("a").join(side("b"), "shingle").where("a_group < b_group")
-    left = ordered(across).join(tried, ["a", "b"], "left_anti")
-    more = _linked(stored(left), known, length, percent)
+    listed = first.select("doc_id", F.posexplode("ahead").alias("at", "shingle"))
+    together = Window.partitionBy("shingle")
+    shared = listed.withColumn("many", F.count("*").over(together)).where("many > 1").drop("many")
+    postings = stored(shared.join(signed.select("doc_id", "n", "parts")
+                                  .dropDuplicates(["doc_id"]), "doc_id")
+                      .select("shingle", *_POSTING, F.col("doc_id").alias("group")))
+
+    tried = links = None
+    for round_ in range(_ROUNDS):
+        pairs = _neighbours(postings, round_, percent)
+        pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
+        new = stored(_linked(pairs, known, percent, length))
+        tried = pairs if tried is None else tried.unionByName(pairs)
+        links = new if links is None else links.unionByName(new)
+        postings = _regrouped(postings, links)
+    left = stored(_across(postings, percent).join(tried, ["a", "b"], "left_anti"))
+    more = stored(_linked(left, known, percent, length))
 
     label = components(equal.where("a < b").unionByName(links).unionByName(more))
     return (signed.select("doc_id", F.col("n").alias("n_shingles"))

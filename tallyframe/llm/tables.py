@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -30,3 +31,13 @@ def stored(frame: DataFrame) -> DataFrame:
     path = f"{scratch_root(spark)}/tallyframe-llm/{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def sampled(docs: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` rows of ``docs``, chosen by a hash of ``doc_id``, to fit a model to.
+
+    Only the ids are sorted, not the texts. Rows without an id are left out.
+    """
+    chosen = (docs.where("doc_id is not null").select("doc_id")
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).distinct())
+    return docs.join(F.broadcast(chosen), "doc_id")

@@ -52,8 +52,8 @@ def _weighted(counted: DataFrame, weights: DataFrame, key: str) -> DataFrame:
 
 
 def notices(pieces: DataFrame, weights: DataFrame, least_cosine: float) -> DataFrame:
-    """The licence that each distinct ``piece`` of text states: ``piece``, ``licence`` and
-    ``cosine``, the closest template's if that reaches ``least_cosine``."""
+    """The rows of ``pieces`` whose ``piece`` of text states a licence, with ``licence`` and
+    ``cosine``: those of the closest template that reaches ``least_cosine``."""
     spark = pieces.sparkSession
     templates = spark.createDataFrame([(k, name, text) for k, (name, text) in enumerate(TEMPLATES)],
                                       "template int, licence string, text string")
@@ -66,16 +66,16 @@ def notices(pieces: DataFrame, weights: DataFrame, least_cosine: float) -> DataF
     telling = (known.withColumn("upto", F.sum(F.col("value") * F.col("value")).over(common))
                .where(F.col("upto") >= least_cosine**2).select("term").distinct())
     listed = F.array(*[F.lit(row["term"]) for row in telling.collect()]).cast("array<string>")
-    likely = (pieces.select("piece").where(F.arrays_overlap(_terms(F.col("piece")), listed))
-              .distinct().withColumn("key", F.xxhash64("piece")))
-    likely = stored(likely)
-    vectors = _weighted(count(likely, "key", F.col("piece")), weights, "key")
+    likely = stored(pieces.where(F.arrays_overlap(_terms(F.col("piece")), listed))
+                    .withColumn("key", F.xxhash64("piece")))
+    distinct = likely.select("key", "piece").dropDuplicates(["key"])
+    vectors = _weighted(count(distinct, "key", F.col("piece")), weights, "key")
     cosine = (vectors.withColumnRenamed("value", "own").join(known, "term")
               .groupBy("key", "template").agg(F.sum(F.col("own") * F.col("value")).alias("cosine"))
               .where(F.col("cosine") >= least_cosine)
               .join(templates.select("template", "licence"), "template")
               .groupBy("key").agg(F.max(F.struct("cosine", "licence")).alias("best")))
-    return likely.join(cosine, "key").select("piece", "best.licence", "best.cosine")
+    return likely.join(cosine, "key").select(*pieces.columns, "best.licence", "best.cosine")
 
 
 def page_licences(pages: DataFrame, least_cosine: float = 0.8) -> DataFrame:
@@ -96,8 +96,8 @@ def page_licences(pages: DataFrame, least_cosine: float = 0.8) -> DataFrame:
     located = pages.select("page_id", F.xxhash64("page_id", "url", "html").alias("row"),
                            path.alias("path"), title.alias("title"),
                            F.array_distinct(_pieces(F.col("html"))).alias("pieces"))
-    located = stored(located)
-    said = located.select("row", "path", "title", F.explode("pieces").alias("piece"))
+    said = (located.withColumn("piece", F.explode("pieces"))
+            .select("row", "path", (F.col("piece") == F.col("title")).alias("titled"), "piece"))
 
     # how rare a term is among the pages; a term that no page has is the rarest
     total = max(located.count(), 1)
@@ -109,10 +109,10 @@ def page_licences(pages: DataFrame, least_cosine: float = 0.8) -> DataFrame:
                      .select("term", (F.log((total + 1.0) / (F.col("pages") + 1)) + 1)
                              .alias("weight")))
 
-    stated = stored(said.join(notices(said, weights, least_cosine), "piece"))
+    stated = stored(notices(said, weights, least_cosine))
     best = F.max(F.struct("cosine", "licence")).alias("best")
     by_page = stated.groupBy("row").agg(best).select("row", F.col("best").alias("own"))
-    by_path = (stated.where("title = piece and path is not null").groupBy("path").agg(best)
+    by_path = (stated.where("titled and path is not null").groupBy("path").agg(best)
                .select(F.col("path").alias("above"), F.col("best").alias("inherited")))
 
     # every distinct directory looks up its ancestors, the longest with a licence wins

@@ -102,8 +102,8 @@ def nearest_by_product(vectors: DataFrame, queries: DataFrame, count: int = 20,
     Both have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
     ``score``, ties by smaller ``vec_id``. A query does not find rows with its own ``vec_id``. Rows
     whose id or vector is null, or whose vector is zero, of another length than most, or holds a
-    null or a non-finite number, take no part. A neighbour is missed with a probability of at most one
-    minus ``probability``.
+    null or a non-finite number, take no part. A neighbour is missed with a probability of at most
+    one minus ``probability``.
     """
     def usable(rows: DataFrame) -> DataFrame:
         vector = F.col("embedding").cast("array<double>")

@@ -11,8 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.expressions import (
@@ -24,7 +23,7 @@ from ..operators.cleaning import clean_count, fill_coordinate
 from ..sources import csv_files, feed_text
 from ..sources.store import write_feed_tables
 from ..sources.tables import FEEDS, long_feeds, read_table, table_path
-from ..sources.workspace import job_folder
+from ..sources.workspace import job_folder, kept, path_exists
 
 RETENTION_DAYS = 7
 
@@ -71,16 +70,12 @@ def latest_snapshot(spark: SparkSession, data_dir: str, feeds=FEEDS) -> DataFram
     return newest_snapshots(landed, feeds)
 
 
-def default_as_of(landed: DataFrame) -> Column:
-    """The midnight that ends the day of the latest landing: the default time at which the
-    retention policy is evaluated, so a rerun over the same listing gives the same labels."""
-    last = F.max(F.col("landed_at").cast("timestamp_ntz")).over(Window.partitionBy())
-    return F.date_add(F.to_date(last), 1).cast("timestamp_ntz")
-
-
 def _as_of_column(landed: DataFrame, as_of: _dt.datetime | None) -> Column:
+    """The time at which the retention policy is evaluated: as given, or the midnight that ends
+    the day of the latest landing."""
     if as_of is None:
-        return default_as_of(landed)
+        last = landed.agg(F.max(F.col("landed_at").cast("timestamp_ntz"))).first()[0]
+        as_of = last and _dt.datetime.combine(last.date() + _dt.timedelta(1), _dt.time())
     return F.lit(as_of).cast("timestamp_ntz")
 
 
@@ -143,7 +138,8 @@ def file_problems(feed_lines: DataFrame, layouts: DataFrame | None = None,
     """Every problem that would stop a file's load: ``file_name, problem, detail``.
 
     ``missing_column`` (a required header is absent), ``non_numeric`` (a day column holds a
-    cell that is neither missing nor a number), ``bad_date_header`` (a day header names no real
+    cell that is neither missing nor a number), ``out_of_range`` (a count no long can hold),
+    ``bad_date_header`` (a day header names no real
     ``M/D/YY`` day) and ``no_snapshot_date`` (the name has no valid ``_YYYYMMDD.csv``).
     """
     files = feed_lines.select("file_name").distinct()
@@ -161,9 +157,12 @@ def file_problems(feed_lines: DataFrame, layouts: DataFrame | None = None,
                    .filter(~F.col("header").isin(*feed_text.ID_COLUMNS) & F.col("day").isNull())
                    .select("file_name", F.lit("bad_date_header").alias("problem"),
                            F.col("header").alias("detail")))
-    non_numeric = (bad_cells(cells)
-                   .select("file_name", F.lit("non_numeric").alias("problem"),
-                           F.col("header").alias("detail")))
+    token = F.col("token")
+    unusable = cells.filter(token.isNotNull() & ~is_missing_token(token)
+                            & feed_text.count_or_null(token).isNull())
+    kind = F.when(is_number_token(token), "out_of_range").otherwise("non_numeric")
+    non_numeric = unusable.select("file_name", kind.alias("problem"),
+                                  F.col("header").alias("detail"))
     undated = (files.filter(snapshot_date("file_name").isNull())
                .select("file_name", F.lit("no_snapshot_date").alias("problem"),
                        F.lit("").alias("detail")))
@@ -230,20 +229,15 @@ def snapshot_rows(spark: SparkSession, data_dir: str, feeds=FEEDS, validate: boo
     """Cleaned long rows of the newest snapshot of each feed, after validating every chosen
     file; also returns the chosen files.
 
-    The chosen files are parsed once: the parsed cells are kept (memory, then disk) for the
-    validation and for the rows, and recomputed from the text if an executor is lost.
+    The chosen files are parsed once: the parsed cells are written to a new folder, which the
+    validation and the rows read.
     """
     chosen = choose_snapshots(read_table(spark, data_dir, "landed_files"), feeds)
     lines = _lines_of(spark, data_dir, chosen)
-    layouts = feed_text.file_layouts(lines)
-    cells = cleaned_cells(lines, layouts)
+    layouts = F.broadcast(feed_text.file_layouts(lines))  # one row for each feed
+    cells = kept(cleaned_cells(lines, layouts), "parsed_snapshots")
     if validate:
-        cells = cells.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            _check(file_problems(lines, layouts, cells))
-        except SnapshotError:
-            cells.unpersist()
-            raise
+        _check(file_problems(lines, layouts, cells))
     return cleaned_rows(_with_feed(cells, chosen)), chosen
 
 
@@ -327,16 +321,16 @@ def snapshot_landing(spark: SparkSession, data_dir: str, target_dir: str | None
     partitioned by ``feed`` and ``snapshot_date``.
 
     A rerun replaces only the partitions it writes (dynamic partition overwrite). Files that
-    fail validation land nothing; their problems are kept in ``<target>_not_landed``.
+    fail validation land nothing; their problems are kept in ``<target>_not_landed``. Returns the
+    rows of the files that are valid now.
     """
     lines = read_table(spark, data_dir, "feed_lines")
     layouts = feed_text.file_layouts(lines)
-    cells = feed_text.wide_cells(lines, layouts).persist(StorageLevel.MEMORY_AND_DISK)
+    cells = kept(feed_text.wide_cells(lines, layouts), "parsed_landing")
     problems = file_problems(lines, layouts, cells)
     dated = snapshot_date("file_name").isNotNull()
     target = target_dir or f"{job_folder(spark, 'snapshot_landing', data_dir)}/snapshots"
-    not_landed = problems.filter(dated)
-    not_landed.write.mode("overwrite").parquet(f"{target.rstrip('/')}_not_landed")
+    problems.write.mode("overwrite").parquet(f"{target.rstrip('/')}_not_landed")
     bad = spark.read.parquet(f"{target.rstrip('/')}_not_landed").select("file_name").distinct()
     rows = (cells.filter(dated).join(bad, "file_name", "left_anti").select(
         snapshot_feed("file_name").alias("feed"), snapshot_date("file_name").alias("snapshot_date"),
@@ -344,10 +338,15 @@ def snapshot_landing(spark: SparkSession, data_dir: str, target_dir: str | None
         feed_text.number_or_null("lat_text").alias("lat"),
         feed_text.number_or_null("long_text").alias("long"),
         "date", feed_text.count_or_null("token").alias("value")))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("feed", "snapshot_date").parquet(target))
-    cells.unpersist()
-    back = spark.read.parquet(target)
+    partition = ["feed", "snapshot_date"]
+    (rows.hint("rebalance", *[F.col(c) for c in partition]).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition).parquet(target))
+    valid = (lines.select("file_name").distinct().filter(dated)
+             .join(bad, "file_name", "left_anti")
+             .select(snapshot_feed("file_name").alias("feed"),
+                     snapshot_date("file_name").alias("snapshot_date")).distinct())
+    back = (spark.read.parquet(target).withColumn("snapshot_date", F.col("snapshot_date").cast("date"))
+            .join(valid, partition, "left_semi"))
     return back.select("feed", F.col("snapshot_date").cast("date"), "province_state",
                        "country_region", "lat", "long", "date", "value")
 
@@ -365,23 +364,25 @@ def ingestion_run(spark: SparkSession, data_dir: str, store_dir: str | None = No
     """Load the newest snapshot of every feed, then apply the retention policy, and report the
     action taken on each landed file: ``loaded``, ``expired``, ``kept`` or ``ignored``.
 
-    The loaded files are recorded next to the tables; a restart that finds the same files
-    recorded does not load them again. Expiry follows only a successful load; names without a
+    The loaded files are recorded next to the tables by name and content; a restart that finds
+    the same files recorded does not load them again. Expiry follows only a successful load; names without a
     valid date are never loaded or expired.
     """
     landed = read_table(spark, data_dir, "landed_files")
     chosen = choose_snapshots(landed, feeds)
     store = store_dir or f"{job_folder(spark, 'ingestion_run', data_dir)}/store"
     manifest = table_path(store, "_loaded_snapshots")
-    wanted = sorted((r.feed, r.file_name) for r in chosen)
-    try:
-        done = sorted((r.feed, r.file_name) for r in spark.read.parquet(manifest).collect())
-    except Exception:
-        done = []
+    content = (_lines_of(spark, data_dir, chosen).groupBy("file_name")
+               .agg(F.count(F.lit(1)).alias("lines"),
+                    F.bit_xor(F.xxhash64("line_no", "line")).alias("content")).collect())
+    wanted = sorted(tuple(r) for r in content)
+    done = []
+    if path_exists(spark, manifest):
+        done = sorted(tuple(r) for r in spark.read.parquet(manifest).collect())
     if done != wanted:
         rows, _ = snapshot_rows(spark, data_dir, feeds)
         write_feed_tables(spark, rows, store, "ingestion_run", data_dir, feeds=feeds)
-        spark.createDataFrame(wanted, "feed string, file_name string").write.mode(
+        spark.createDataFrame(wanted, "file_name string, lines long, content long").write.mode(
             "overwrite").parquet(manifest)
     loaded = [r.file_name for r in chosen]
     listing = snapshot_listing(landed).withColumn("_as_of", _as_of_column(landed, as_of))

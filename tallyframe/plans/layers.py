@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from ..functions.duckdb_text import d_hundredths, d_mean_rate, d_pct, d_round_ratio
 from ..sources.tables import raw_feeds
+from ..sources.workspace import new_version
 from . import models, reporting
 
 STAGED = ("staging", "staged_metrics")
@@ -38,10 +39,17 @@ def ensure_layer(spark: SparkSession, layer: str) -> None:
 
 
 def publish_table(frame: DataFrame, layer_name: tuple[str, str]) -> DataFrame:
-    """Replace a layer table with ``frame`` and return the saved table."""
+    """Replace a layer table with ``frame`` and return the saved table.
+
+    Each version has a folder of its own. So a session with an empty catalog can publish over
+    tables of earlier sessions, two can publish at once, and frames of the version before stay
+    readable.
+    """
     spark = frame.sparkSession
     ensure_layer(spark, layer_name[0])
-    frame.write.mode("overwrite").format("parquet").saveAsTable(_name(layer_name))
+    path = new_version(spark, "layers", _name(layer_name))
+    (frame.write.mode("overwrite").format("parquet").option("path", path)
+     .saveAsTable(_name(layer_name)))
     return spark.table(_name(layer_name))
 
 

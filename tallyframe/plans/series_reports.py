@@ -374,7 +374,8 @@ def cases_mortality_correlation(spark: SparkSession, data_dir: str) -> DataFrame
     pairs = m.filter(F.col("total_cases").isNotNull() & F.col("mortality_rate").isNotNull())
     x, y = F.col("total_cases").cast("double"), F.col("mortality_rate")
     return pairs.agg(F.count(F.lit(1)).cast("long").alias("countries"),
-                     F.corr(x, y).alias("pearson"))
+                     F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
+                     .alias("pearson"))
 
 
 def approx_growth_quantiles(spark: SparkSession, data_dir: str,

@@ -18,7 +18,8 @@ ID_COLUMNS = ("Province/State", "Country/Region", "Lat", "Long")
 
 # One field after a comma: a double-quoted run (a doubled quote stands for one quote) or
 # anything up to the next comma. The line gets a leading comma so every field has one.
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# The quantifiers give nothing back, so a field of any length needs no recursion.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 
 def split_fields(line: Column | str) -> Column:
@@ -40,9 +41,12 @@ def spread_lines(feed_lines: DataFrame) -> DataFrame:
     A landed file is a few rows per location, each several kilobytes wide, and one line
     becomes hundreds of cells: the parsing is CPU-bound and the text is small next to what it
     yields. Hash-partitioning the raw lines by (file, line) costs one shuffle of the compact
-    text and lets every core parse, however the text table happens to be split into files.
+    text and lets every core parse, however the text table happens to be split into files. The
+    number of parts follows ``spark.sql.shuffle.partitions``, which is set to the data's size.
     """
-    n = feed_lines.sparkSession.sparkContext.defaultParallelism
+    spark = feed_lines.sparkSession
+    n = max(spark.sparkContext.defaultParallelism,
+            int(spark.conf.get("spark.sql.shuffle.partitions")))
     return feed_lines.repartition(n, "file_name", "line_no")
 
 
@@ -147,5 +151,8 @@ def number_or_null(token: Column | str) -> Column:
 
 
 def count_or_null(token: Column | str) -> Column:
-    """A day cell as a whole count: NULL when missing or not a number."""
-    return number_or_null(token).cast("long")
+    """A day cell as a whole count: NULL when missing, not a number or out of a long's range.
+    Whole numbers keep every digit."""
+    t = F.col(token) if isinstance(token, str) else token
+    return F.when(t.rlike(r"^\s*[+-]?\d+\s*$"), t.try_cast("long")).otherwise(
+        number_or_null(t).try_cast("long"))

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,12 +28,10 @@ def write_feed_tables(spark: SparkSession, rows: DataFrame, store_dir: str | Non
     if source and store.rstrip("/") == source.rstrip("/"):
         raise ValueError("write the feed tables to a folder other than the one they are read from")
     stored = ["province_state", "country_region", "lat", "long", "date"]
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     for feed in feeds:
         part = rows.filter(F.col("feed") == feed).select(
             *stored, F.col("value").alias(feed), *extra)
         part.write.mode("overwrite").parquet(table_path(store, f"raw_{feed}"))
-    rows.unpersist()
     out = None
     for feed in feeds:
         back = spark.read.parquet(table_path(store, f"raw_{feed}")).select(

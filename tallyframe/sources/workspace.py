@@ -9,8 +9,9 @@ different inputs never share state.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Layout version of job state (stream checkpoints and upserted tables). A change to what a
 # job keeps between runs takes a new version, so it never resumes from state it cannot read.
@@ -36,6 +37,25 @@ def job_folder(spark: SparkSession, job: str, source: str = "") -> str:
     return f"{shared_root(spark)}/tallyframe/{STATE_VERSION}/{job}/{tag}"
 
 
+def new_version(spark: SparkSession, job: str, source: str = "") -> str:
+    """A folder that no earlier run or session has written to, for one version of a result."""
+    return f"{job_folder(spark, job, source)}/{uuid.uuid4().hex}"
+
+
+def kept(frame: DataFrame, job: str) -> DataFrame:
+    """``frame`` written once to a new folder, for several readers of the same rows. Unlike a
+    cached frame, it is never mistaken for a later one with the same plan over changed files."""
+    path = new_version(frame.sparkSession, job)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any file system Spark can read."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext.checkpoint`` at the shared folder if it is not set yet."""
     sc = spark.sparkContext

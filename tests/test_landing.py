@@ -250,9 +250,7 @@ def test_snapshot_landing(spark, scratch_dir):
     landed, refused = set(), set()
     for name, rows in files.items():
         feed, day = dated(name)
-        if day is None:
-            continue
-        if problems_of(rows):
+        if day is None or problems_of(rows):
             refused.add(name)
             continue
         landed.add((feed, day))

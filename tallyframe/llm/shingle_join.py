@@ -170,13 +170,15 @@ def _across(postings: DataFrame, percent: int) -> DataFrame:
                                                   for c in (*_POSTING, "group")])
     met = (side("a").join(side("b"), "shingle")
            .where((F.col("a_doc_id") < F.col("b_doc_id")) & (F.col("a_group") != F.col("b_group")))
-           .where(_sizes_allow(percent)))
-    a, b = F.col("a_n"), F.col("b_n")
-    later = lambda n: F.ceil(n * percent / 100 - 1e-9) - 1
-    need = _least_overlap(a, b, percent)
-    return (met.groupBy("a_doc_id", "b_doc_id", "a_n", "b_n")
-            .agg(F.count("*").alias("shared"), F.max(_places_allow(percent)).alias("placed"))
-            .where(F.col("placed") & (F.col("shared") >= need - F.greatest(later(a), later(b))))
+           .where(_sizes_allow(percent) & _places_allow(percent))
+           .select("a_doc_id", "b_doc_id", "a_n", "b_n").distinct())
+    # a shingle with one group left is in neither list, and no pair across groups shares it
+    listed = postings.groupBy("doc_id").agg(F.collect_list("shingle").alias("first"))
+    both = (met.join(listed.toDF("a_doc_id", "a_first"), "a_doc_id")
+            .join(listed.toDF("b_doc_id", "b_first"), "b_doc_id"))
+    later = F.greatest(*[F.ceil(F.col(n) * percent / 100 - 1e-9) - 1 for n in ("a_n", "b_n")])
+    need = _least_overlap(F.col("a_n"), F.col("b_n"), percent) - later
+    return (both.where(F.size(F.array_intersect("a_first", "b_first")) >= need)
             .select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b")))
 
 

@@ -24,6 +24,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def is_single_file(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a table is stored as one file, not as a folder of files."""
+    files = read_table(spark, data_dir, name).inputFiles()
+    return len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+
+
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1):
     """A stored table read as a stream of its files.
 
@@ -31,11 +37,9 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     file is watched through its parent folder, filtered to that file name.
     """
     path = table_path(data_dir, name)
-    static = spark.read.parquet(path)
-    files = static.inputFiles()
-    reader = (spark.readStream.schema(static.schema)
+    reader = (spark.readStream.schema(spark.read.parquet(path).schema)
               .option("maxFilesPerTrigger", files_per_batch))
-    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+    if is_single_file(spark, data_dir, name):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
     return reader.parquet(path)
 

@@ -1,6 +1,6 @@
 """Where jobs keep what they write when the caller names no folder.
 
-Stream checkpoints, upserted tables and loaded feeds go under the shared folder the cluster
+Stream checkpoints, stream tables and loaded feeds go under the shared folder the cluster
 names in ``spark.checkpoint.dir``, so every executor can reach them and a restarted driver
 finds them again. The folder of each job is keyed by a short hash of its input, so runs over
 different inputs never share state.
@@ -12,10 +12,11 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-# Layout version of job state (stream checkpoints and upserted tables). A change to what a
+# Layout version of job state (stream checkpoints and stream tables). A change to what a
 # job keeps between runs takes a new version, so it never resumes from state it cannot read.
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -56,6 +57,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
 
 
+def files_version(spark: SparkSession, path: str) -> int:
+    """A number that changes when a file under ``path`` is added, removed or written again. Reads
+    the listing only."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.agg(F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()[0]
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext.checkpoint`` at the shared folder if it is not set yet."""
     sc = spark.sparkContext

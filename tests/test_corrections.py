@@ -1,18 +1,21 @@
 """Corrections jobs: the streaming results equal a plain-Python reading of the whole table,
-restarts change nothing, and the batch upsert matches the same reading."""
+restarts change nothing, and the batch job matches the same reading."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import re
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from tallyframe.plans import corrections, landing
 from tallyframe.streaming import corrections as streaming
 from tallyframe.streaming import snapshots
+from tallyframe.streaming.batches import write_batch
 
 from .conftest import DATA_ROOT
 
@@ -170,13 +173,84 @@ def test_stream_snapshot_files_quarantine_and_restart(spark, scratch_dir):
     job = os.path.join(scratch_dir, "w")
     first = snapshots.stream_snapshot_files(spark, FOLDER, job)
     n = first.count()
-    quarantined = set(pd.read_parquet(os.path.join(job, "quarantine"))["file_name"])
+    [state] = os.listdir(job)
+    state = os.path.join(job, state)
+    quarantined = set(pd.read_parquet(os.path.join(state, "quarantine"))["file_name"])
     lines = pd.read_parquet(os.path.join(FOLDER, "feed_lines.parquet"))
     # the dated deaths file without a Long column and with a text cell is refused
     assert "deaths_20221218.csv" in quarantined
     assert quarantined <= set(lines["file_name"])
-    pointer = pd.read_parquet(os.path.join(job, "loaded")).sort_values("feed")
+    pointer = pd.read_parquet(os.path.join(state, "loaded")).sort_values("feed")
     assert list(pointer["file_name"]) == ["confirmed_20230101.csv", "deaths_20230101.csv",
                                           "recovered_20230101.csv"]
     again = snapshots.stream_snapshot_files(spark, FOLDER, job)
     assert again.count() == n
+
+
+# Small made-up messages and counts for the tests below.
+MESSAGES = ("update_id long, feed string, province_state string, country_region string, date date, "
+            "value long, reported_at timestamp_ntz")
+DAY, ISSUED = dt.date(2022, 5, 1), dt.datetime(2022, 5, 3)
+
+
+def message(update_id, value, country="Aland"):
+    return (update_id, "confirmed", None, country, DAY, value, ISSUED)
+
+
+def put_file(spark, folder, name, rows, schema):
+    """A table stored as a single file, as another program would replace it."""
+    os.makedirs(folder, exist_ok=True)
+    pq.write_table(spark.createDataFrame(rows, schema).toArrow(), f"{folder}/{name}.parquet")
+    spark.catalog.refreshByPath(folder)
+
+
+def put_stored(spark, folder, counts):
+    rows = [(None, country, 1.0, 2.0, DAY, n) for country, n in counts.items()]
+    put_file(spark, folder, "raw_confirmed", rows, "province_state string, country_region string, "
+             "lat double, long double, date date, confirmed long")
+
+
+def totals(spark, folder, job):
+    return {r.country_key: (r.total_confirmed, r.corrected_cells)
+            for r in streaming.stream_corrected_totals(spark, folder, job).collect()}
+
+
+def test_replaced_inputs_start_the_streams_again(spark, scratch_dir):
+    data, job = f"{scratch_dir}/data", f"{scratch_dir}/job"
+    put_stored(spark, data, {"Aland": 5, "Borduria": 7})
+    put_file(spark, data, "corrections", [message(1, 6)], MESSAGES)
+    latest = lambda: {r.country_key: r.value for r in streaming.stream_corrections_latest(
+        spark, data, f"{job}/latest").collect()}
+    assert latest() == {"aland": 6}
+    assert totals(spark, data, job) == {"aland": (6, 1), "borduria": (7, 0)}
+    put_file(spark, data, "corrections", [message(1, 6), message(2, 9, " BORDURIA")], MESSAGES)
+    assert latest() == {"aland": 6, "borduria": 9}
+    assert totals(spark, data, job) == {"aland": (6, 1), "borduria": (9, 1)}
+    put_stored(spark, data, {"Aland": 5, "Borduria": 7, "Caledon": 8})
+    assert totals(spark, data, job) == {"aland": (6, 1), "borduria": (9, 1), "caledon": (8, 0)}
+
+
+def test_streams_over_an_empty_table(spark, scratch_dir):
+    data, job = f"{scratch_dir}/data", f"{scratch_dir}/job"
+    put_stored(spark, data, {"Aland": 5})
+    put_file(spark, data, "corrections", [], MESSAGES)
+    assert streaming.stream_corrections_latest(spark, data, f"{job}/a").count() == 0
+    assert streaming.stream_correction_counts(spark, data, f"{job}/b").count() == 0
+    assert totals(spark, data, f"{job}/c") == {"aland": (5, 0)}
+
+
+def test_a_batch_that_stopped_between_its_writes_is_made_up_for(spark, scratch_dir, monkeypatch):
+    data, job = f"{scratch_dir}/data", f"{scratch_dir}/job"
+    put_stored(spark, data, {"Aland": 5, "Borduria": 7})
+    put_file(spark, data, "corrections", [message(1, 6)], MESSAGES)
+
+    def stopping(rows, table, batch_id):
+        if table.endswith("totals") and batch_id >= 0:
+            raise RuntimeError("stopped for the test")
+        write_batch(rows, table, batch_id)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(streaming, "write_batch", stopping)
+        with pytest.raises(Exception, match="stopped for the test"):
+            totals(spark, data, job)
+    assert totals(spark, data, job) == {"aland": (6, 1), "borduria": (7, 0)}

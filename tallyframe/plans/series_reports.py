@@ -317,15 +317,9 @@ SMOOTHING = 0.3
 
 
 def _smooth_country(pdf):
-    alpha = SMOOTHING
     pdf = pdf.sort_values("date")
-    out, s = [], None
-    for v in pdf["new_cases"].tolist():
-        if v is not None and v == v:
-            s = float(v) if s is None else alpha * float(v) + (1 - alpha) * s
-        out.append(s)
-    pdf = pdf.assign(smoothed=out)
-    pdf["new_cases"] = pdf["new_cases"].astype("Int64")
+    weighted = pdf["new_cases"].astype("float64").ewm(alpha=SMOOTHING, adjust=False, ignore_na=True)
+    pdf = pdf.assign(smoothed=weighted.mean(), new_cases=pdf["new_cases"].astype("Int64"))
     return pdf[["country_region", "date", "new_cases", "smoothed"]]
 
 

@@ -16,6 +16,9 @@ from ..functions.expressions import header_day, is_missing_token, is_number_toke
 
 ID_COLUMNS = ("Province/State", "Country/Region", "Lat", "Long")
 
+#: Parts of a file that meet its header apart, so that no task of the join gets a whole file.
+_FILE_PARTS = 16
+
 # One field after a comma: a double-quoted run (a doubled quote stands for one quote) or
 # anything up to the next comma. The line gets a leading comma so every field has one.
 # The quantifiers give nothing back, so a field of any length needs no recursion.
@@ -121,7 +124,10 @@ def wide_cells(feed_lines: DataFrame, layouts: DataFrame | None = None,
     """
     layouts = file_layouts(feed_lines) if layouts is None else layouts
     lines = parsed_lines(spread_lines(feed_lines.filter(F.col("line_no") > 0)))
-    joined = lines.join(layouts, "file_name")
+    part = F.pmod("line_no", F.lit(_FILE_PARTS)).cast("int")
+    joined = lines.withColumn("part", part).join(
+        layouts.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_FILE_PARTS - 1)))),
+        ["file_name", "part"])
     fields = F.col("fields")
     ids = {
         "province_state": _cell_or_null(_field_at(fields, F.col("province_pos"))),

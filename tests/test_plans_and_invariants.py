@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.cleaning import clean_long_rows
 from tallyframe.plans import models, reporting, series_reports
-from tallyframe.sources.tables import long_feeds, raw_feeds
+from tallyframe.sources import feed_text
+from tallyframe.sources.tables import long_feeds, raw_feeds, read_table
 
 from .conftest import DATA_ROOT, canonical
 
@@ -31,6 +32,17 @@ def staged(spark):
     return models.staged_metrics(*raw_feeds(spark, FOLDER))
 
 
+def test_no_task_gets_the_lines_of_a_whole_file(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(feed_text.wide_cells(read_table(spark, FOLDER, "feed_lines")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "hashpartitioning(file_name" in plan
+    assert not re.search(r"hashpartitioning\(file_name#\d+, \d+\)", plan)
+
+
 def test_core_models_stay_in_the_jvm(spark, staged):
     for frame in (staged, models.daily_metrics(staged), models.country_metrics(staged),
                   models.daily_trends(staged),

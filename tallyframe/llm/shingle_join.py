@@ -6,8 +6,9 @@ Lengths, the places of the shared shingle and the spread of the rest rule out mo
 (length, positional and suffix filter). Each pair left is verified once, on the texts.
 
 Copies come in groups of thousands, in which all pairs would be too many. So equal shingle sets are
-joined first. Then each document is compared with a few random neighbours per shared shingle, in
-three rounds. This links nearly all of a large group. What remains are the pairs across the
+joined first. Then, for every shared shingle, each document is compared with a few random neighbours
+and with the most typical document, the one that shares most of its own shingles. This links nearly
+all of a large group, heavily edited copies included. What remains are the pairs across the
 components found so far; those inside a component cannot change it.
 """
 
@@ -30,9 +31,8 @@ _POSTING = ("doc_id", "n", "at", "parts")
 _CELLS = 1 << 16
 #: Parts of a shingle set whose sizes the suffix filter compares, one byte each.
 _PARTS = 8
-#: Random neighbours per shared shingle in a round, and rounds.
+#: Random neighbours per shared shingle that a document is compared with first.
 _NEIGHBOURS = 4
-_ROUNDS = 3
 #: Bits of the filter that spares most texts the way to a join. It only ever lets too many pass.
 _FILTER_BITS = 22
 
@@ -144,15 +144,17 @@ def _places_allow(percent: int):
     return F.least(a - F.col("a_at"), b - F.col("b_at")) >= _least_overlap(a, b, percent)
 
 
-def _neighbours(postings: DataFrame, round_: int, percent: int) -> DataFrame:
-    """Pairs of postings from different groups that stand close in a random order of those that
-    share a shingle; as distinct pairs (a, b) of ids that the filters allow."""
-    by_chance = Window.partitionBy("shingle").orderBy(
-        F.xxhash64("doc_id", "shingle", F.lit(round_)), "doc_id")
-    near = F.array(*[F.lag(F.struct(*_POSTING, "group"), k).over(by_chance)
-                     for k in range(1, _NEIGHBOURS + 1)])
-    met = (postings.select(*_POSTING, "group", near.alias("near"))
-           .withColumn("other", F.explode("near")).where(F.col("other.group") != F.col("group"))
+def _neighbours(postings: DataFrame, percent: int) -> DataFrame:
+    """Pairs of postings that share a shingle and stand close in a random order, or of which one is
+    the most typical with that shingle; as distinct pairs (a, b) of ids that the filters allow."""
+    together = Window.partitionBy("shingle")
+    by_chance = together.orderBy(F.xxhash64("doc_id", "shingle"), "doc_id")
+    posting = F.struct(*_POSTING)
+    typical = F.max_by(posting, F.struct(F.col("listed") / F.col("n"), "doc_id")).over(together)
+    near = F.array(typical, *[F.lag(posting, k).over(by_chance)
+                              for k in range(1, _NEIGHBOURS + 1)])
+    met = (postings.select(*_POSTING, near.alias("near"))
+           .withColumn("other", F.explode("near")).where("other.doc_id <> doc_id")
            .select(*[F.col(c).alias(f"a_{c}") for c in _POSTING],
                    *[F.col(f"other.{c}").alias(f"b_{c}") for c in _POSTING]))
     return (met.where(_sizes_allow(percent) & _places_allow(percent))
@@ -182,11 +184,10 @@ def _across(postings: DataFrame, percent: int) -> DataFrame:
             .select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b")))
 
 
-def _regrouped(postings: DataFrame, links: DataFrame) -> DataFrame:
+def _grouped(postings: DataFrame, found: DataFrame) -> DataFrame:
     """Postings with the component of their document as ``group``, without the shingles that only
-    one component has left."""
-    found = components(links)
-    grouped = stored(postings.drop("group").join(found, postings["doc_id"] == found["id"], "left")
+    one component has."""
+    grouped = stored(postings.join(found, postings["doc_id"] == found["id"], "left")
                      .select("shingle", *_POSTING,
                              F.coalesce("component", "doc_id").alias("group")))
     open_ = (grouped.groupBy("shingle")
@@ -255,8 +256,8 @@ def components(links: DataFrame) -> DataFrame:
     Each round points every id to the smallest id known near it and then to where that one points,
     until nothing changes; the number of rounds grows with the logarithm of a chain's length.
     """
-    both = stored(links.select("a", "b").unionByName(
-        links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = stored(links.select(F.inline(ends)).distinct())
     label = stored(both.groupBy("a").agg(F.min("b").alias("m"))
                    .select(F.col("a").alias("id"), F.least("a", "m").alias("component")))
     while True:
@@ -301,20 +302,19 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     shared = listed.withColumn("many", F.count("*").over(together)).where("many > 1").drop("many")
     postings = stored(shared.join(signed.select("doc_id", "n", "parts")
                                   .dropDuplicates(["doc_id"]), "doc_id")
-                      .select("shingle", *_POSTING, F.col("doc_id").alias("group")))
-
-    tried = links = None
-    for round_ in range(_ROUNDS):
-        pairs = _neighbours(postings, round_, percent)
-        pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
-        new = stored(_linked(pairs, known, percent, length))
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        links = new if links is None else links.unionByName(new)
-        postings = _regrouped(postings, links)
-    left = stored(_across(postings, percent).join(tried, ["a", "b"], "left_anti"))
-    more = stored(_linked(left, known, percent, length))
-
-    label = components(equal.where("a < b").unionByName(links).unionByName(more))
+                      .select("shingle", *_POSTING, F.count("*").over(
+                          Window.partitionBy("doc_id")).alias("listed")))
+
+    tried = stored(_neighbours(postings, percent))
+    found = components(_linked(tried, known, percent, length))
+    left = stored(_across(_grouped(postings, found), percent)
+                  .join(tried, ["a", "b"], "left_anti"))
+    more = _linked(left, known, percent, length)
+
+    # a link from each document to the first of its component says as much as the links found
+    stars = found.where("component < id").select(F.col("component").alias("a"),
+                                                 F.col("id").alias("b"))
+    label = components(equal.where("a < b").unionByName(stars).unionByName(more))
     return (signed.select("doc_id", F.col("n").alias("n_shingles"))
             .join(label, signed["doc_id"] == label["id"], "left")
             .select("doc_id", "n_shingles",

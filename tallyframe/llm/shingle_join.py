@@ -32,7 +32,7 @@ _CELLS = 1 << 16
 #: Parts of a shingle set whose sizes the suffix filter compares, one byte each.
 _PARTS = 8
 #: Random neighbours per shared shingle that a document is compared with first.
-_NEIGHBOURS = 4
+_NEIGHBOURS = 2
 #: Bits of the filter that spares most texts the way to a join. It only ever lets too many pass.
 _FILTER_BITS = 22
 
@@ -148,7 +148,8 @@ def _neighbours(postings: DataFrame, percent: int) -> DataFrame:
     """Pairs of postings that share a shingle and stand close in a random order, or of which one is
     the most typical with that shingle; as distinct pairs (a, b) of ids that the filters allow."""
     together = Window.partitionBy("shingle")
-    by_chance = together.orderBy(F.xxhash64("doc_id", "shingle"), "doc_id")
+    # one order for all shingles: copies that share many of them meet the same few neighbours
+    by_chance = together.orderBy(F.xxhash64("doc_id"), "doc_id")
     posting = F.struct(*_POSTING)
     typical = F.max_by(posting, F.struct(F.col("listed") / F.col("n"), "doc_id")).over(together)
     near = F.array(typical, *[F.lag(posting, k).over(by_chance)

@@ -1,7 +1,8 @@
 """Licences of web pages: stated on the page, or inherited from the nearest directory above it.
 
-The pieces of text of a page are compared with templates of licence notices by the cosine of their
-TF-IDF vectors. A notice in a page's title makes the page a licence file, which speaks for its
+Notices may stand anywhere in the text of a page, so templates of notices are laid over it wherever
+one of their telling terms stands, and compared with the words there by the cosine of their TF-IDF
+vectors. A notice that fills a page's title makes the page a licence file, which speaks for its
 directory and all below. Other notices speak for their page alone.
 """
 
@@ -12,21 +13,44 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.tables import stored
 
-#: Notices as authors put them, by SPDX identifier. A licence may have several.
+_GNU = [("GPL-2.0", "", "2", "June 1991"), ("GPL-3.0", "", "3", "29 June 2007"),
+        ("LGPL-2.1", "Lesser ", "2.1", "February 1999"), ("LGPL-3.0", "Lesser ", "3", "29 June 2007"),
+        ("AGPL-3.0", "Affero ", "3", "19 November 2007")]
+_CREATIVE_COMMONS = [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"),
+                     ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+                     ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]
+
+#: Notices as authors put them, standard headers, and headings or grants by which the full texts are
+#: known, by SPDX identifier.
 TEMPLATES = [
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
             "software"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with "
+            "or without fee is hereby granted"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without "
                      "modification, are permitted"),
     ("MPL-2.0", "This work is subject to the terms of the Mozilla Public License, version 2.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, "
+                "v. 2.0"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0"),
+    ("CC0-1.0", "Creative Commons CC0 1.0 Universal"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
+    *[(name, text) for name, kind, version, date in _GNU for text in (
+        f"This work is licensed under the GNU {kind}General Public License, version {version}",
+        f"GNU {kind}General Public License Version {version}, {date}",
+        "This program is free software: you can redistribute it and/or modify it under the terms of "
+        f"the GNU {kind}General Public License as published by the Free Software Foundation, either "
+        f"version {version} of the License, or (at your option) any later version")],
+    *[(f"CC-{short}-4.0", text) for short, full in _CREATIVE_COMMONS for text in (
+        f"Licensed under CC {short} 4.0",
+        f"This work is licensed under a Creative Commons {full} 4.0 International License",
+        f"Creative Commons {full} 4.0 International")],
 ]
 
 
@@ -35,11 +59,10 @@ def _terms(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda t: t != "")
 
 
-def _pieces(html: Column) -> Column:
-    """What stands between the tags of a page, without scripts and styles."""
-    visible = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->", "\n")
-    return F.filter(F.transform(F.split(F.regexp_replace(visible, r"<[^>]*>", "\n"), r"\s*\n\s*"),
-                                lambda p: F.trim(p)), lambda p: p != "")
+def _visible(html: Column) -> Column:
+    """The text of a page, without tags, scripts, styles and character references."""
+    shown = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->", " ")
+    return F.regexp_replace(shown, r"<[^>]*>|&#?\w+;", " ")
 
 
 def _weighted(counted: DataFrame, weights: DataFrame, key: str) -> DataFrame:
@@ -51,31 +74,67 @@ def _weighted(counted: DataFrame, weights: DataFrame, key: str) -> DataFrame:
                                            .alias("value"))
 
 
-def notices(pieces: DataFrame, weights: DataFrame, least_cosine: float) -> DataFrame:
-    """The rows of ``pieces`` whose ``piece`` of text states a licence, with ``licence`` and
-    ``cosine``: those of the closest template that reaches ``least_cosine``."""
-    spark = pieces.sparkSession
+def notices(pages: DataFrame, weights: DataFrame, least_cosine: float) -> DataFrame:
+    """Where the ``terms`` of ``pages`` state a licence: their other columns with ``notice`` (the
+    words there), ``licence`` and ``cosine``, those of the closest template that reaches
+    ``least_cosine``."""
+    spark = pages.sparkSession
     templates = spark.createDataFrame([(k, name, text) for k, (name, text) in enumerate(TEMPLATES)],
                                       "template int, licence string, text string")
     count = lambda rows, key, text: (rows.select(key, F.explode(_terms(text)).alias("term"))
                                      .groupBy(key, "term").agg(F.count("*").alias("n")))
-    known = _weighted(count(templates, "template", F.col("text")), weights, "template")
+    known = stored(_weighted(count(templates, "template", F.col("text")), weights, "template"))
     # A cosine of c takes terms whose squared template values sum to c * c. What remains without the
-    # terms in ``telling`` sums to less, so a piece must hold one of them.
+    # terms in ``telling`` sums to less, so a notice must hold one of them.
+    squared = F.col("value") * F.col("value")
     common = Window.partitionBy("template").orderBy("value", "term")
-    telling = (known.withColumn("upto", F.sum(F.col("value") * F.col("value")).over(common))
-               .where(F.col("upto") >= least_cosine**2).select("term").distinct())
-    listed = F.array(*[F.lit(row["term"]) for row in telling.collect()]).cast("array<string>")
-    likely = stored(pieces.where(F.arrays_overlap(_terms(F.col("piece")), listed))
-                    .withColumn("key", F.xxhash64("piece")))
-    distinct = likely.select("key", "piece").dropDuplicates(["key"])
-    vectors = _weighted(count(distinct, "key", F.col("piece")), weights, "key")
+    telling = (known.withColumn("upto", F.sum(squared).over(common))
+               .where(F.col("upto") >= least_cosine**2).select("template", "term"))
+    squares = known.groupBy("template").agg(
+        F.collect_list(F.struct("term", squared.alias("square"))).alias("squares"))
+    anchors = stored(templates.select("template", F.size(_terms(F.col("text"))).alias("length"),
+                                      F.posexplode(_terms(F.col("text"))).alias("offset", "term"))
+                     .join(telling, ["template", "term"]).join(squares, "template"))
+    listed = [r["term"] for r in anchors.select("term").distinct().collect()]
+    reach = anchors.agg(F.max("length")).first()[0]
+
+    terms = F.col("terms")
+    places = F.filter(F.transform(terms, lambda t, i: F.when(t.isin(listed), i)),
+                      lambda i: i.isNotNull())
+    near = F.transform(places, lambda i: F.struct(
+        F.get(terms, i).alias("term"), F.least(i, F.lit(reach - 1)).alias("at"),
+        F.slice(terms, F.greatest(i - (reach - 1), F.lit(0)) + 1, 2 * reach - 1).alias("around")))
+    others = [c for c in pages.columns if c != "terms"]
+    first = F.col("at") - F.col("offset")
+    laid = (pages.select(*others, F.explode(near).alias("near")).select(*others, "near.*")
+            .join(F.broadcast(anchors), "term")
+            .select(*others, "squares", F.slice("around", F.greatest(first, F.lit(0)) + 1,
+                                                F.col("length") + F.least(first, F.lit(0)))
+                    .alias("under")))
+    held = F.filter("squares", lambda s: F.array_contains("under", s["term"]))
+    enough = F.aggregate(held, F.lit(0.0), lambda total, s: total + s["square"])
+    # words before the first and after the last that the template has are not part of the notice
+    ours = F.filter(F.transform("under", lambda t, i: F.when(
+        F.array_contains(F.transform("squares", lambda s: s["term"]), t), i)),
+        lambda i: i.isNotNull())
+    notice = F.slice("under", F.array_min("ours") + 1, F.array_max("ours") - F.array_min("ours") + 1)
+    likely = stored(laid.where(enough >= least_cosine**2 - 1e-9).withColumn("ours", ours)
+                    .select(*others, F.array_join(notice, " ").alias("notice")).distinct()
+                    .withColumn("key", F.xxhash64("notice")))
+    distinct = likely.select("key", "notice").dropDuplicates(["key"])
+    vectors = _weighted(count(distinct, "key", F.col("notice")), weights, "key")
     cosine = (vectors.withColumnRenamed("value", "own").join(known, "term")
               .groupBy("key", "template").agg(F.sum(F.col("own") * F.col("value")).alias("cosine"))
               .where(F.col("cosine") >= least_cosine)
               .join(templates.select("template", "licence"), "template")
               .groupBy("key").agg(F.max(F.struct("cosine", "licence")).alias("best")))
-    return likely.join(cosine, "key").select(*pieces.columns, "best.licence", "best.cosine")
+    return likely.join(cosine, "key").select(*others, "notice", "best.licence", "best.cosine")
+
+
+def _fills(notice: Column, title: Column, share: float) -> Column:
+    """Whether a notice makes up ``share`` of a title."""
+    return F.coalesce(title.contains(notice) & (F.length(notice) >= share * F.length(title)),
+                      F.lit(False))
 
 
 def page_licences(pages: DataFrame, least_cosine: float = 0.8) -> DataFrame:
@@ -94,22 +153,21 @@ def page_licences(pages: DataFrame, least_cosine: float = 0.8) -> DataFrame:
     path = F.when(url != "", F.array_join(F.concat(F.array(url), folders), "/"))
     title = F.trim(F.regexp_extract("html", r"(?is)<title[^>]*>(.*?)</title>", 1))
     located = pages.select("page_id", F.xxhash64("page_id", "url", "html").alias("row"),
-                           path.alias("path"), title.alias("title"),
-                           F.array_distinct(_pieces(F.col("html"))).alias("pieces"))
-    said = (located.withColumn("piece", F.explode("pieces"))
-            .select("row", "path", (F.col("piece") == F.col("title")).alias("titled"), "piece"))
+                           path.alias("path"), F.array_join(_terms(title), " ").alias("title"),
+                           _terms(_visible(F.col("html"))).alias("terms"))
 
     # how rare a term is among the pages; a term that no page has is the rarest
     total = max(located.count(), 1)
-    used = (located.select(F.explode(F.array_distinct(F.flatten(F.transform("pieces", _terms))))
-                           .alias("term")).groupBy("term").agg(F.count("*").alias("pages")))
+    used = (located.select(F.explode(F.array_distinct("terms")).alias("term"))
+           .groupBy("term").agg(F.count("*").alias("pages")))
     own = pages.sparkSession.createDataFrame([(t,) for _, t in TEMPLATES], "text string")
     own = own.select(F.explode(_terms(F.col("text"))).alias("term"), F.lit(0).alias("pages"))
     weights = stored(used.unionByName(own).groupBy("term").agg(F.max("pages").alias("pages"))
                      .select("term", (F.log((total + 1.0) / (F.col("pages") + 1)) + 1)
                              .alias("weight")))
 
-    stated = stored(notices(said, weights, least_cosine))
+    stated = stored(notices(located.select("row", "path", "title", "terms"), weights, least_cosine)
+                    .withColumn("titled", _fills(F.col("notice"), F.col("title"), least_cosine)))
     best = F.max(F.struct("cosine", "licence")).alias("best")
     by_page = stated.groupBy("row").agg(best).select("row", F.col("best").alias("own"))
     by_path = (stated.where("titled and path is not null").groupBy("path").agg(best)

@@ -2,8 +2,9 @@
 
 Notices may stand anywhere in the text of a page, so templates of notices are laid over it wherever
 one of their telling terms stands, and compared with the words there by the cosine of their TF-IDF
-vectors. A notice that fills a page's title makes the page a licence file, which speaks for its
-directory and all below. Other notices speak for their page alone.
+vectors. A page is a licence file if a notice fills its title, or if its URL or title has the name of
+one (LICENSE, COPYING) and it states a licence. A licence file speaks for its directory and all below.
+Other notices speak for their page alone.
 """
 
 from __future__ import annotations
@@ -54,6 +55,10 @@ TEMPLATES = [
 ]
 
 
+#: Names of licence files, such as LICENSE, LICENCE-MIT.txt and COPYING.LESSER.
+_LICENCE_FILE = r"(?i)^(un)?licen[cs]es?([._-].*)?$|^(copying|copyright)([._-].*)?$"
+
+
 def _terms(text: Column) -> Column:
     """Words and numbers of a text, in lower case."""
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda t: t != "")
@@ -151,9 +156,17 @@ def page_licences(pages: DataFrame, least_cosine: float = 0.8) -> DataFrame:
     steps = F.split(F.regexp_extract(plain, r"^[A-Za-z]+://[^/]+/?(.*)$", 1), "/")
     folders = F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0)))
     path = F.when(url != "", F.array_join(F.concat(F.array(url), folders), "/"))
+    # /docs/license/ is a page of /docs that is called license
+    file, last = F.element_at(steps, -1), F.get(folders, F.size(folders) - 1)
+    as_folder = (file == "") & F.coalesce(last.rlike(_LICENCE_FILE), F.lit(False))
     title = F.trim(F.regexp_extract("html", r"(?is)<title[^>]*>(.*?)</title>", 1))
     located = pages.select("page_id", F.xxhash64("page_id", "url", "html").alias("row"),
                            path.alias("path"), F.array_join(_terms(title), " ").alias("title"),
+                           F.when(as_folder, F.regexp_replace(path, "/[^/]*$", ""))
+                           .otherwise(path).alias("speaks_for"),
+                           F.coalesce(as_folder | file.rlike(_LICENCE_FILE), F.lit(False))
+                           .alias("named"),
+                           F.coalesce(title.rlike(_LICENCE_FILE), F.lit(False)).alias("headed"),
                            _terms(_visible(F.col("html"))).alias("terms"))
 
     # how rare a term is among the pages; a term that no page has is the rarest
@@ -166,12 +179,14 @@ def page_licences(pages: DataFrame, least_cosine: float = 0.8) -> DataFrame:
                      .select("term", (F.log((total + 1.0) / (F.col("pages") + 1)) + 1)
                              .alias("weight")))
 
-    stated = stored(notices(located.select("row", "path", "title", "terms"), weights, least_cosine)
-                    .withColumn("titled", _fills(F.col("notice"), F.col("title"), least_cosine)))
+    stated = stored(notices(located.select("row", "speaks_for", "title", "named", "headed", "terms"),
+                            weights, least_cosine)
+                    .withColumn("for_all", F.col("named") | F.col("headed")
+                                | _fills(F.col("notice"), F.col("title"), least_cosine)))
     best = F.max(F.struct("cosine", "licence")).alias("best")
     by_page = stated.groupBy("row").agg(best).select("row", F.col("best").alias("own"))
-    by_path = (stated.where("titled and path is not null").groupBy("path").agg(best)
-               .select(F.col("path").alias("above"), F.col("best").alias("inherited")))
+    by_path = (stated.where("for_all and speaks_for is not null").groupBy("speaks_for").agg(best)
+               .select(F.col("speaks_for").alias("above"), F.col("best").alias("inherited")))
 
     # every distinct directory looks up its ancestors, the longest with a licence wins
     parts = F.split("path", "/")

@@ -4,8 +4,8 @@ The spread of a line is the number of distinct sites whose documents hold it. On
 sketch per line hash, merged by aggregation, estimates it for all lines at once. Where the
 estimate is too near the limit to decide, the sites are counted exactly.
 
-Copies of a whole document also put its lines on many sites. So a document that consists mostly of
-widespread lines is left as it is: finding copies is the task of a near-duplicate operator.
+Copies of a whole document also put its lines on many sites. So texts that consist mostly of such
+lines are compared, and a group of near copies counts as one site for each of its lines.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.llm.shingle_join import similar_groups
 from tallyframe.llm.tables import stored
 
 
@@ -46,24 +47,45 @@ def widespread_lines(lines: DataFrame, min_sites: int, log2_registers: int = 12)
     return spread.where(sure).select("line").unionByName(exact.select("line"))
 
 
+def _sites_of_groups(docs: DataFrame, held: DataFrame, max_share: float) -> DataFrame:
+    """``line`` and ``site`` of the lines in ``held``, with one site for each group of near copies.
+
+    Only texts with more than ``max_share`` of their characters in these lines can be copies that
+    many sites hold, so only they are compared.
+    """
+    mostly = (held.groupBy("body", "length").agg(F.sum("size").alias("size"))
+              .where(F.col("size") > max_share * F.col("length")).select("body"))
+    texts = stored(docs.select(F.xxhash64("text").alias("doc_id"), "text")
+                   .join(mostly.withColumnRenamed("body", "doc_id"), "doc_id", "left_semi")
+                   .dropDuplicates(["doc_id"]))
+    groups = similar_groups(texts).select(F.col("doc_id").alias("body"), "component_id")
+    return (held.join(groups, "body", "left")
+            .groupBy("line", F.coalesce("component_id", "body").alias("group"))
+            .agg(F.min("site").alias("site")).select("line", "site"))
+
+
 def remove_boilerplate(docs: DataFrame, min_sites: int = 10, max_share: float = 0.5) -> DataFrame:
     """``docs`` without the lines that ``min_sites`` distinct ``source`` values or more share.
 
     Returns all columns of ``docs`` with the new ``text``, and ``n_lines`` and ``n_removed``; the
     latter two replace columns of these names. Lines are compared without spaces at their ends.
-    Blank lines stay. A text in which more than ``max_share`` of the characters would go stays
-    whole, as does an empty one; a null text stays null with 0 lines. Rows with the same or no
-    ``doc_id`` are treated each by its own text.
+    Blank lines stay. Near copies of one text count as one site; texts are compared for this if more
+    than ``max_share`` of their characters are in lines that ``min_sites`` sites hold. A text of
+    nothing but widespread lines stays whole; a null text stays null with 0 lines. Rows with the same
+    or no ``doc_id`` are treated each by its own text.
     """
     text_lines = (docs.where(F.col("text").isNotNull())
                   .select(_document_key(docs).alias("doc"), F.xxhash64("source").alias("hashed"),
+                          F.xxhash64("text").alias("body"), F.length("text").alias("length"),
                           "source", F.explode(_lines(docs["text"])).alias("content"))
                   .where(F.trim("content") != "")
-                  .select("doc", _line_key(F.col("content")).alias("line"),
+                  .select("doc", "body", "length", F.length("content").alias("size"),
+                          _line_key(F.col("content")).alias("line"),
                           F.when(F.col("source").isNotNull(), F.col("hashed")).alias("site")))
     text_lines = stored(text_lines)
-    widespread = widespread_lines(text_lines, min_sites)
-    found = (text_lines.join(widespread, "line", "left_semi")
+    held = stored(text_lines.join(widespread_lines(text_lines, min_sites), "line", "left_semi"))
+    widespread = widespread_lines(_sites_of_groups(docs, held, max_share), min_sites)
+    found = (held.join(widespread, "line", "left_semi")
              .groupBy("doc").agg(F.collect_set("line").alias("__found"))
              .withColumnRenamed("doc", "__doc"))
 
@@ -73,8 +95,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, max_share: float =
                     lambda x: (F.trim(x) == "") | ~F.array_contains("__found", _line_key(x)))
     cleaned = joined.withColumn("__kept", F.when(F.col("__found").isNotNull(), kept))
     shorter = F.array_join("__kept", "\n")
-    applies = (F.col("__kept").isNotNull()
-               & (F.length(shorter) >= (1 - max_share) * F.length("text")))
+    applies = F.col("__kept").isNotNull() & F.exists("__kept", lambda x: F.trim(x) != "")
     n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(_lines(F.col("text"))))
     counted = (cleaned.withColumn("n_lines", n_lines)
                .withColumn("n_removed", F.when(applies, F.col("n_lines") - F.size("__kept"))

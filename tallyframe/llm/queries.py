@@ -9,15 +9,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.benchmark_leaks import leaked_passages
+from tallyframe.llm.hard_negatives import hard_negatives
 from tallyframe.llm.language import fit_language
 from tallyframe.llm.licences import page_licences
 from tallyframe.llm.line_spread import remove_boilerplate
 from tallyframe.llm.nearest_vectors import nearest_by_product
+from tallyframe.llm.personal_data import KINDS as PERSONAL_KINDS
+from tallyframe.llm.personal_data import personal_data
 from tallyframe.llm.repeated_windows import remove_repeats
 from tallyframe.llm.secrets import KINDS, RandomnessModel, labelled_strings
 from tallyframe.llm.shingle_join import similar_groups
 from tallyframe.llm.source_mix import mix_sources
 from tallyframe.llm.toxicity import fit_toxicity
+from tallyframe.llm.vector_codes import vector_codes
 from tallyframe.sources.tables import read_table
 
 
@@ -26,6 +30,18 @@ def _in_part(doc_id: Column, part: int, parts: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % parts == part, F.lit(False))
 
 
+def _summary(spans: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """Counts of each kind in ``found`` and all spans as text. The last of ``kinds`` is the one that no
+    pattern defines; the digest leaves it out."""
+    listed = lambda spans: F.array_join(F.transform(
+        spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+    return spans.select(
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in kinds],
+        F.sha2(listed(F.filter("found", lambda s: s["kind"] != kinds[-1])), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, by a model that never saw the labels of one third of them."""
     docs = read_table(spark, data_dir, "documents")
@@ -73,14 +89,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: how many of each known kind, and where all of them stand."""
     docs = read_table(spark, data_dir, "documents")
     model = RandomnessModel.fit(*labelled_strings(docs))
-    listed = lambda spans: F.array_join(F.transform(
-        spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    known = F.filter("found", lambda s: s["kind"] != "random")
-    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
-    return (docs.select("doc_id", model.spans(docs["text"]).alias("found"))
-            .select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in KINDS],
-                    F.sha2(listed(known), 256).alias("base_sha256"),
-                    listed(F.col("found")).alias("spans")))
+    return _summary(docs.select("doc_id", model.spans(docs["text"]).alias("found")), KINDS)
 
 
 def page_licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +108,21 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     vectors = read_table(spark, data_dir, "embeddings")
     return nearest_by_product(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def mined_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten hard negatives for each of five positives of every hundredth vector. The label of every
+    seventh vector is moved on by one, as a wrong label would be."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("label", moved)
+    return hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as eight bytes, with what is lost."""
+    return vector_codes(read_table(spark, data_dir, "embeddings"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: how much of each known kind, and where all of it stands."""
+    return _summary(personal_data(read_table(spark, data_dir, "documents")), PERSONAL_KINDS)

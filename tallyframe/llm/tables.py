@@ -21,6 +21,11 @@ def scratch_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def new_folder(spark: SparkSession) -> str:
+    """Name of a folder in the shared scratch space that nothing has written to."""
+    return f"{scratch_root(spark)}/tallyframe-llm/{uuid.uuid4().hex}"
+
+
 def stored(frame: DataFrame) -> DataFrame:
     """``frame``, computed once and written to a new folder of the shared scratch space.
 
@@ -28,7 +33,7 @@ def stored(frame: DataFrame) -> DataFrame:
     files belong to the scratch space and go when the cluster clears that.
     """
     spark = frame.sparkSession
-    path = f"{scratch_root(spark)}/tallyframe-llm/{uuid.uuid4().hex}"
+    path = new_folder(spark)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 

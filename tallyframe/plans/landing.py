@@ -21,11 +21,14 @@ from ..functions.expressions import (
 from ..functions.duckdb_text import d_trim
 from ..operators.cleaning import clean_count, fill_coordinate
 from ..sources import csv_files, feed_text
-from ..sources.store import write_feed_tables
-from ..sources.tables import FEEDS, long_feeds, read_table, table_path
-from ..sources.workspace import job_folder, kept, path_exists
+from ..sources.store import (
+    feed_parts, has_feeds, make_current, write_feed_tables, write_parts,
+)
+from ..sources.tables import FEEDS, LONG_COLUMNS, current_parts, long_feeds, read_parts, read_table
+from ..sources.workspace import job_folder, kept, passing_tables
 
 RETENTION_DAYS = 7
+LANDED = "landed_snapshots"
 
 
 class SnapshotError(ValueError):
@@ -95,6 +98,53 @@ def snapshot_retention(spark: SparkSession, data_dir: str, as_of: _dt.datetime |
     return listing.select("file_name", "snapshot_date", status.alias("status"))
 
 
+def landing_store(spark: SparkSession, data_dir: str) -> str:
+    """Where landed snapshots, and what is left of the landing tables, go if no folder is named."""
+    return f"{job_folder(spark, 'landing', data_dir)}/store"
+
+
+def _part_of(file_name: Column | str) -> Column:
+    """Name of the part of the landed table that holds a file."""
+    return F.sha1(F.encode(file_name, "UTF-8"))
+
+
+def purge_expired_snapshots(spark: SparkSession, data_dir: str, store_dir: str | None = None,
+                            as_of: _dt.datetime | None = None,
+                            retention_days: int = RETENTION_DAYS) -> DataFrame:
+    """Remove the landed files past their retention and return them: ``file_name``,
+    ``snapshot_date`` and ``removed_lines``, the number of their text lines.
+
+    ``store_dir`` then holds the listing and the text without these files, and its landed snapshots
+    lose their rows. With ``store_dir`` set to ``data_dir`` the landing tables themselves are
+    replaced. All tables change at the same moment, along with the list of what was removed
+    (``removed_snapshots``), so after a stop the next run starts over. Names without a valid date
+    stay, and so does text that is not listed.
+    """
+    store = store_dir or landing_store(spark, data_dir)
+    landed, lines = (read_table(spark, data_dir, t) for t in ("landed_files", "feed_lines"))
+    expired = (snapshot_retention(spark, data_dir, as_of, retention_days)
+               .filter(F.col("status") == "expire").select("file_name", "snapshot_date"))
+    counts = (lines.join(expired, "file_name", "left_semi").groupBy("file_name")
+              .agg(F.count(F.lit(1)).alias("removed_lines")))
+    removed = expired.join(counts, "file_name", "left").select(
+        "file_name", "snapshot_date", F.coalesce("removed_lines", F.lit(0)).alias("removed_lines"))
+    listed = write_parts(removed, store, "removed_snapshots")
+    removed = read_parts(spark, store, listed)
+    changed = [*listed, *write_parts(landed.join(removed, "file_name", "left_anti")
+                                     .select(*landed.columns), store, "landed_files")]
+    in_place = store.rstrip("/") == data_dir.rstrip("/")
+    if not in_place or removed.filter("removed_lines > 0").limit(1).count():
+        changed += write_parts(lines.join(F.broadcast(removed), "file_name", "left_anti")
+                               .select(*lines.columns), store, "feed_lines")
+    snapshots = [p for p in current_parts(spark, store) if p["table"] == LANDED]
+    gone = {r[0] for r in removed.select(_part_of("file_name")).collect()} if snapshots else set()
+    left = [p for p in snapshots if p["part"] not in gone]
+    if snapshots and not left:  # a table keeps its columns when its last rows go
+        left = write_parts(read_parts(spark, store, snapshots).limit(0), store, LANDED)
+    make_current(spark, store, [*changed, *left])
+    return removed
+
+
 def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the listing with the stored text: lines, header width and longest line of
     each file, and which files are listed."""
@@ -170,8 +220,10 @@ def file_problems(feed_lines: DataFrame, layouts: DataFrame | None = None,
 
 
 def validate_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every problem that would stop the load of a landed file; valid files give no rows."""
-    return file_problems(read_table(spark, data_dir, "feed_lines"))
+    """Every problem of form in a landed file; files of the right form give no rows. Numbers too
+    large to store have the right form, so they only show when the file is loaded."""
+    return (file_problems(read_table(spark, data_dir, "feed_lines"))
+            .filter(F.col("problem") != "out_of_range"))
 
 
 def negative_profile(spark: SparkSession, data_dir: str, feeds=FEEDS) -> DataFrame:
@@ -225,17 +277,18 @@ def _check(problems: DataFrame) -> None:
         raise SnapshotError(f"snapshot files would not load: {detail}")
 
 
-def snapshot_rows(spark: SparkSession, data_dir: str, feeds=FEEDS, validate: bool = True):
+def snapshot_rows(spark: SparkSession, data_dir: str, feeds=FEEDS, validate: bool = True,
+                  keep=None):
     """Cleaned long rows of the newest snapshot of each feed, after validating every chosen
     file; also returns the chosen files.
 
-    The chosen files are parsed once: the parsed cells are written to a new folder, which the
-    validation and the rows read.
+    The chosen files are parsed once: ``keep`` writes the parsed cells, which the validation and the
+    rows read. By default they stay as long as the shared folder does.
     """
     chosen = choose_snapshots(read_table(spark, data_dir, "landed_files"), feeds)
     lines = _lines_of(spark, data_dir, chosen)
     layouts = F.broadcast(feed_text.file_layouts(lines))  # one row for each feed
-    cells = kept(cleaned_cells(lines, layouts), "parsed_snapshots")
+    cells = (keep or (lambda rows: kept(rows, "parsed_snapshots")))(cleaned_cells(lines, layouts))
     if validate:
         _check(file_problems(lines, layouts, cells))
     return cleaned_rows(_with_feed(cells, chosen)), chosen
@@ -248,8 +301,9 @@ def ingest_feeds(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     All chosen files are validated before any table is written; a rerun writes the same
     tables. Returns the loaded rows in the long layout.
     """
-    rows, _ = snapshot_rows(spark, data_dir, feeds)
-    return write_feed_tables(spark, rows, store_dir, "ingest_feeds", data_dir, feeds=feeds)
+    with passing_tables(spark, "parsed_snapshots") as keep:
+        rows, _ = snapshot_rows(spark, data_dir, feeds, keep=keep)
+        return write_feed_tables(spark, rows, store_dir, "ingest_feeds", data_dir, feeds=feeds)
 
 
 def ingest_csv_folder(spark: SparkSession, folder: str, store_dir: str | None = None,
@@ -265,18 +319,36 @@ def _stored_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.withColumn("country_region", strip_edges("country_region"))
 
 
+def merged_rows(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Every new row, and every stored row whose (feed, province, country, date) has no new one."""
+    keys = ["feed", "_pk", "country_region", "date"]
+    new_keys = new.select("feed", province_key().alias("_pk"), "country_region", "date").distinct()
+    stored = (stored.select(*LONG_COLUMNS).withColumn("country_region", strip_edges("country_region"))
+              .withColumn("_pk", province_key()))
+    left = stored.join(new_keys, [stored[k].eqNullSafe(new_keys[k]) for k in keys], "left_anti")
+    return new.unionByName(left.drop("_pk"))
+
+
+def feeds_to_update(spark: SparkSession, data_dir: str, store_dir: str | None) -> DataFrame:
+    """The stored feeds that an update starts from: those of ``store_dir`` once a job has written
+    any there, else those of ``data_dir``."""
+    started = store_dir is not None and has_feeds(spark, store_dir)
+    return long_feeds(spark, store_dir if started else data_dir)
+
+
 def merge_snapshot_into_raw(spark: SparkSession, data_dir: str,
                             store_dir: str | None = None) -> DataFrame:
     """Upsert the newest snapshots into the stored feeds: every new row, plus every stored row
-    whose (feed, province, country, date) the snapshot lacks. Written to ``store_dir``."""
-    new, _ = snapshot_rows(spark, data_dir)
-    keys = ["feed", "_pk", "country_region", "date"]
-    new_keys = new.select("feed", province_key().alias("_pk"), "country_region", "date").distinct()
-    stored = _stored_trimmed(spark, data_dir).withColumn("_pk", province_key())
-    kept = (stored.join(new_keys, [stored[k].eqNullSafe(new_keys[k]) for k in keys], "left_anti")
-            .drop("_pk"))
-    merged = new.unionByName(kept)
-    return write_feed_tables(spark, merged, store_dir, "merge_snapshot_into_raw", data_dir)
+    whose (feed, province, country, date) the snapshot lacks.
+
+    The result replaces the feeds of ``store_dir``, which may be ``data_dir`` itself. The next
+    update of that folder starts from it.
+    """
+    stored = feeds_to_update(spark, data_dir, store_dir)
+    with passing_tables(spark, "parsed_snapshots") as keep:
+        new, _ = snapshot_rows(spark, data_dir, keep=keep)
+        return write_feed_tables(spark, merged_rows(stored, new), store_dir,
+                                 "merge_snapshot_into_raw", data_dir)
 
 
 def _cell_values(rows: DataFrame) -> DataFrame:
@@ -317,38 +389,37 @@ def snapshot_location_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_landing(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Land every valid dated snapshot file as uncleaned long rows in a Parquet table
-    partitioned by ``feed`` and ``snapshot_date``.
+    """Land every valid dated snapshot file as uncleaned long rows in the table
+    ``landed_snapshots`` of ``target_dir``, a part for each feed and snapshot date.
 
-    A rerun replaces only the partitions it writes (dynamic partition overwrite). Files that
-    fail validation land nothing; their problems are kept in ``<target>_not_landed``. Returns the
-    rows of the files that are valid now.
+    A rerun replaces only the parts of the files whose text it reads; a file that has become invalid
+    loses its part. The problems of files that do not land are kept in ``<target>_not_landed``.
+    Returns the rows of the valid files.
     """
     lines = read_table(spark, data_dir, "feed_lines")
     layouts = feed_text.file_layouts(lines)
-    cells = kept(feed_text.wide_cells(lines, layouts), "parsed_landing")
-    problems = file_problems(lines, layouts, cells)
-    dated = snapshot_date("file_name").isNotNull()
-    target = target_dir or f"{job_folder(spark, 'snapshot_landing', data_dir)}/snapshots"
-    problems.write.mode("overwrite").parquet(f"{target.rstrip('/')}_not_landed")
-    bad = spark.read.parquet(f"{target.rstrip('/')}_not_landed").select("file_name").distinct()
-    rows = (cells.filter(dated).join(bad, "file_name", "left_anti").select(
-        snapshot_feed("file_name").alias("feed"), snapshot_date("file_name").alias("snapshot_date"),
-        "province_state", "country_region",
-        feed_text.number_or_null("lat_text").alias("lat"),
-        feed_text.number_or_null("long_text").alias("long"),
-        "date", feed_text.count_or_null("token").alias("value")))
-    partition = ["feed", "snapshot_date"]
-    (rows.hint("rebalance", *[F.col(c) for c in partition]).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition).parquet(target))
-    valid = (lines.select("file_name").distinct().filter(dated)
-             .join(bad, "file_name", "left_anti")
-             .select(snapshot_feed("file_name").alias("feed"),
-                     snapshot_date("file_name").alias("snapshot_date")).distinct())
-    back = (spark.read.parquet(target).withColumn("snapshot_date", F.col("snapshot_date").cast("date"))
-            .join(valid, partition, "left_semi"))
-    return back.select("feed", F.col("snapshot_date").cast("date"), "province_state",
-                       "country_region", "lat", "long", "date", "value")
+    target = (target_dir or landing_store(spark, data_dir)).rstrip("/")
+    with passing_tables(spark, "parsed_landing") as keep:
+        cells = keep(feed_text.wide_cells(lines, layouts))
+        file_problems(lines, layouts, cells).write.mode("overwrite").parquet(f"{target}_not_landed")
+        bad = spark.read.parquet(f"{target}_not_landed").select("file_name").distinct()
+        dated = snapshot_date("file_name").isNotNull()
+        rows = (cells.filter(dated).join(bad, "file_name", "left_anti").select(
+            snapshot_feed("file_name").alias("feed"),
+            snapshot_date("file_name").alias("snapshot_date"), "province_state", "country_region",
+            feed_text.number_or_null("lat_text").alias("lat"),
+            feed_text.number_or_null("long_text").alias("long"),
+            "date", feed_text.count_or_null("token").alias("value"), _part_of("file_name").alias("file")))
+        files = (lines.select("file_name").distinct().join(bad.withColumn("bad", F.lit(True)),
+                                                           "file_name", "left")
+                 .select(_part_of("file_name").alias("part"), (dated & F.col("bad").isNull())
+                         .alias("valid")).collect())
+        valid = [f.part for f in files if f.valid]
+        parts = write_parts(rows.hint("rebalance", F.col("file")), target, LANDED, "file", valid or [""])
+    read = {f.part for f in files}
+    others = [p for p in current_parts(spark, target) if p["table"] == LANDED and p["part"] not in read]
+    make_current(spark, target, [*parts, *others])
+    return read_parts(spark, target, parts)
 
 
 def unlanded_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -364,32 +435,32 @@ def ingestion_run(spark: SparkSession, data_dir: str, store_dir: str | None = No
     """Load the newest snapshot of every feed, then apply the retention policy, and report the
     action taken on each landed file: ``loaded``, ``expired``, ``kept`` or ``ignored``.
 
-    The loaded files are recorded next to the tables by name and content; a restart that finds
-    the same files recorded does not load them again. Expiry follows only a successful load; names without a
-    valid date are never loaded or expired.
+    The loaded files are recorded with the tables by name and content; a restart that finds the same
+    files recorded does not load them again. Only after a successful load are the expired files
+    removed from the landing tables that ``store_dir`` keeps. Names without a valid date are never
+    loaded or expired.
     """
     landed = read_table(spark, data_dir, "landed_files")
     chosen = choose_snapshots(landed, feeds)
     store = store_dir or f"{job_folder(spark, 'ingestion_run', data_dir)}/store"
-    manifest = table_path(store, "_loaded_snapshots")
     content = (_lines_of(spark, data_dir, chosen).groupBy("file_name")
                .agg(F.count(F.lit(1)).alias("lines"),
                     F.bit_xor(F.xxhash64("line_no", "line")).alias("content")).collect())
     wanted = sorted(tuple(r) for r in content)
-    done = []
-    if path_exists(spark, manifest):
-        done = sorted(tuple(r) for r in spark.read.parquet(manifest).collect())
-    if done != wanted:
-        rows, _ = snapshot_rows(spark, data_dir, feeds)
-        write_feed_tables(spark, rows, store, "ingestion_run", data_dir, feeds=feeds)
-        spark.createDataFrame(wanted, "file_name string, lines long, content long").write.mode(
-            "overwrite").parquet(manifest)
+    record = [p for p in current_parts(spark, store) if p["table"] == "loaded_snapshots"]
+    if not record or sorted(map(tuple, read_parts(spark, store, record).collect())) != wanted:
+        with passing_tables(spark, "parsed_snapshots") as keep:
+            rows, _ = snapshot_rows(spark, data_dir, feeds, keep=keep)
+            names = spark.createDataFrame(wanted, "file_name string, lines long, content long")
+            make_current(spark, store, [*feed_parts(rows, store, feeds),
+                                        *write_parts(names, store, "loaded_snapshots")])
     loaded = [r.file_name for r in chosen]
     listing = snapshot_listing(landed).withColumn("_as_of", _as_of_column(landed, as_of))
     action = (F.when(F.col("snapshot_date").isNull(), "ignored")
               .when(F.col("file_name").isin(*loaded), "loaded")
               .when(older_than(F.col("_as_of"), "snapshot_date", retention_days), "expired")
               .otherwise("kept"))
+    purge_expired_snapshots(spark, data_dir, store, as_of, retention_days)
     return listing.select("file_name", action.alias("action"))
 
 
@@ -413,6 +484,14 @@ WHERE snapshot_date IS NOT NULL AND feed IN ('confirmed', 'deaths', 'recovered')
 GROUP BY feed
 """
 
+PURGE_EXPIRED_SNAPSHOTS_SQL = f"""
+SELECT file_name, snapshot_date,
+       (SELECT COUNT(*) FROM feed_lines f WHERE f.file_name = l.file_name) AS removed_lines
+FROM ({_DATED}) l
+WHERE (SELECT (MAX(landed_at)::DATE + 1)::TIMESTAMP FROM landed_files)
+      - snapshot_date::TIMESTAMP > INTERVAL 7 DAY
+"""
+
 SNAPSHOT_RETENTION_SQL = f"""
 SELECT file_name, snapshot_date,
        CASE WHEN snapshot_date IS NULL THEN 'unparseable'

@@ -160,5 +160,5 @@ def count_or_null(token: Column | str) -> Column:
     """A day cell as a whole count: NULL when missing, not a number or out of a long's range.
     Whole numbers keep every digit."""
     t = F.col(token) if isinstance(token, str) else token
-    return F.when(t.rlike(r"^\s*[+-]?\d+\s*$"), t.try_cast("long")).otherwise(
+    return F.when(t.rlike(r"^[+-]?\d+$"), t.try_cast("long")).otherwise(
         number_or_null(t).try_cast("long"))

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +53,25 @@ def kept(frame: DataFrame, job: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def passing_tables(spark: SparkSession, job: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that works as :func:`kept`, for rows that only this block reads: the files it
+    wrote go at the end of the block."""
+    made = []
+
+    def keep(frame: DataFrame) -> DataFrame:
+        made.append(new_version(spark, job))
+        frame.write.parquet(made[-1])
+        return spark.read.schema(frame.schema).parquet(made[-1])
+
+    try:
+        yield keep
+    finally:
+        for path in made:
+            where = spark._jvm.org.apache.hadoop.fs.Path(path)
+            where.getFileSystem(spark._jsc.hadoopConfiguration()).delete(where, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there, on any file system Spark can read."""
     where = spark._jvm.org.apache.hadoop.fs.Path(path)

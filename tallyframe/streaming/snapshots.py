@@ -62,7 +62,7 @@ def stream_snapshot_files(spark: SparkSession, data_dir: str, folder: str | None
     """Process the landing listing as a stream and return the rows of the loaded snapshot of
     each feed, cleaned as at load time."""
     folder = state_folder(spark, folder or job_folder(spark, "stream_snapshot_files", data_dir),
-                          data_dir, "landed_files")
+                          data_dir, "landed_files", stored=["feed_lines"])
     listing = read_stream(spark, data_dir, "landed_files")
     q = (listing.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
          .foreachBatch(lambda batch, id_: _handle_batch(spark, data_dir, folder, feeds, batch, id_))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.plans import landing, layers, series_reports
 from tallyframe.sources import feed_text
+from tallyframe.sources.tables import raw_feed
 
 HEADER = "Province/State,Country/Region,Lat,Long,12/31/22,1/1/23"
 FEEDS = ("confirmed", "deaths", "recovered")
@@ -33,8 +34,7 @@ def land(spark, folder, values, day="20230101"):
 
 def test_changed_text_under_the_same_name_is_loaded(spark, scratch_dir):
     folder, store = f"{scratch_dir}/in", f"{scratch_dir}/store"
-    stored = lambda: sorted(r[0] for r in spark.read.parquet(
-        f"{store}/raw_confirmed.parquet").select("confirmed").collect())
+    stored = lambda: sorted(r.confirmed for r in raw_feed(spark, store, "confirmed").collect())
     land(spark, folder, "1,2")
     assert {r.value for r in landing.ingest_feeds(spark, folder, store).collect()} == {1, 2}
     land(spark, folder, "3,4")

@@ -17,7 +17,7 @@ lineage stays short however many rounds it takes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.expressions import province_key
@@ -58,7 +58,7 @@ def _diagonal_links(points: DataFrame, sign: int, radius: float, buckets: int =
     -1 for up-left): is there a pair p (lower cell), q (upper cell) with
     q.lat - p.lat <= radius and sign * (q.long - p.long) <= radius?
 
-    With key = p.lat for p and q.lat - radius for q, and x = sign * long, the question is
+    With key = p.lat for p and the lowest latitude within ``radius`` of it for q, and x = sign * long, the question is
     whether some p has key >= q's key and x >= q.x - radius. Keys are cut into ``buckets``
     slices of the cell height: the best x of p in every higher slice comes from a per-slice
     maximum table (at most ``buckets`` rows per cell pair), and only points sharing a slice
@@ -72,7 +72,7 @@ def _diagonal_links(points: DataFrame, sign: int, radius: float, buckets: int =
     upper = points.select(
         _cell_id_expr(F.col("row") - 1, F.col("col") - sign).alias("src"),
         F.col("cell").alias("dst"),
-        (F.col("lat") - radius).alias("key"), x.alias("x"), F.lit(1).alias("kind"))
+        _lowest_within(F.col("lat"), radius).alias("key"), x.alias("x"), F.lit(1).alias("kind"))
     both = lower.unionByName(upper).withColumn(
         "slice", F.floor(F.col("key") * buckets / radius).cast("long"))
     pair = ["src", "dst"]
@@ -91,6 +91,17 @@ def _diagonal_links(points: DataFrame, sign: int, radius: float, buckets: int =
     return q.filter(F.col("x") - best <= radius).select(*pair).distinct()
 
 
+def _lowest_within(latitude: Column, radius: float) -> Column:
+    """The lowest number whose difference from ``latitude`` comes out as ``radius`` or less.
+
+    ``latitude - radius`` is rounded, so its close neighbours are tried too.
+    """
+    about = latitude - radius
+    step = (F.abs(about) + radius) * 2.0**-54
+    near = F.transform(F.sequence(F.lit(-8), F.lit(8)), lambda k: about + k * step)
+    return F.array_min(F.filter(near, lambda x: latitude - x <= radius))
+
+
 def _cell_id_expr(row, col):
     return (row + _OFFSET) * (1 << 22) + (col + _OFFSET)
 
@@ -139,11 +150,13 @@ def location_proximity_clusters(spark: SparkSession, data_dir: str,
              .unionByName(_diagonal_links(cells, 1, radius))
              .unionByName(_diagonal_links(cells, -1, radius)))
     labels = components(edges, extremes.select(F.col("cell").alias("node")))
-    member = cells.join(labels.withColumnRenamed("node", "cell"), "cell")
-    summary = member.groupBy("label").agg(
-        F.min(F.struct("country_region", "province_state")).alias("_first"),
-        F.count(F.lit(1)).cast("long").alias("size"))
-    return (member.join(summary, "label")
+    # a large cluster is summed up by cell first, and its locations meet the sum by cell
+    held = (cells.groupBy("cell").agg(F.min(F.struct("country_region", "province_state")).alias("_first"),
+                                      F.count(F.lit(1)).alias("size"))
+            .join(labels.withColumnRenamed("node", "cell"), "cell"))
+    summary = held.groupBy("label").agg(F.min("_first").alias("_first"), F.sum("size").alias("size"))
+    of_cells = held.select("cell", "label").join(summary, "label").drop("label")
+    return (cells.join(of_cells, "cell")
             .select("province_state", "country_region", "lat", "long",
                     F.col("_first.country_region").alias("cluster_country"),
                     F.col("_first.province_state").alias("cluster_province"), "size"))

@@ -3,6 +3,7 @@ error bounds."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import unicodedata
@@ -293,3 +294,23 @@ def test_proximity_clusters_dense_random(spark, scratch_dir):
     got = {r.province_state: (r.cluster_province, r.size) for r in
            clusters.location_proximity_clusters(spark, scratch_dir).collect()}
     assert got == want
+
+
+def test_pairs_exactly_at_the_radius(spark, scratch_dir):
+    """Isolated pairs, diagonal and half a degree apart to one decimal, follow plain subtraction."""
+    pairs = []
+    for k in range(1600):
+        lat, long = round(-79.7 + k % 40 * 4.1, 1), round(-170.3 + k // 40 * 8.3, 1)
+        other = round(lat + 0.5, 1), round(long + (0.5 if k % 2 else -0.5), 1)
+        pairs.append(((lat, long), other))
+    day = dt.date(2022, 1, 1)
+    rows = [(f"{k}-{side}", "Aland", *point, day, 1) for k, pair in enumerate(pairs)
+            for side, point in enumerate(pair)]
+    spark.createDataFrame(rows, "province_state string, country_region string, lat double, "
+                          "long double, date date, confirmed long").write.parquet(
+                              f"{scratch_dir}/raw_confirmed.parquet")
+    want = {k: 2 if abs(a[0] - b[0]) <= 0.5 and abs(a[1] - b[1]) <= 0.5 else 1
+            for k, (a, b) in enumerate(pairs)}
+    assert set(want.values()) == {1, 2}
+    got = clusters.location_proximity_clusters(spark, scratch_dir).collect()
+    assert {int(r.province_state.split("-")[0]): r.size for r in got} == want

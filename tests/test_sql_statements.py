@@ -7,7 +7,8 @@ import os
 import pytest
 
 from tallyframe.plans import (
-    clusters, corrections, feed_reports, landing, layers, pipeline, quality, series_reports,
+    clusters, corrections, evaluation, feed_reports, landing, layers, pipeline, publishing, quality,
+    reconciliation, series_reports,
 )
 from tallyframe.streaming import corrections as streaming
 from tallyframe.streaming import snapshots
@@ -74,6 +75,15 @@ CASES = [
     (series_reports.province_share_of_country, series_reports.PROVINCE_SHARE_OF_COUNTRY_SQL),
     (series_reports.latest_location_values, series_reports.LATEST_LOCATION_VALUES_SQL),
     (feed_reports.approx_heavy_countries, feed_reports.APPROX_HEAVY_COUNTRIES_SQL),
+    (corrections.refresh_stored_feeds, corrections.REFRESH_STORED_FEEDS_SQL),
+    (corrections.correction_history, corrections.CORRECTION_HISTORY_SQL),
+    (streaming.stream_late_correction_alerts, corrections.LATE_CORRECTION_ALERTS_SQL),
+    (landing.purge_expired_snapshots, landing.PURGE_EXPIRED_SNAPSHOTS_SQL),
+    (reconciliation.reconciled_metrics, reconciliation.RECONCILED_METRICS_SQL),
+    (evaluation.forecast_backtest, evaluation.FORECAST_BACKTEST_SQL),
+    (evaluation.death_delay_correlation, evaluation.DEATH_DELAY_CORRELATION_SQL),
+    (publishing.export_wide_feeds, publishing.EXPORT_WIDE_FEEDS_SQL),
+    (publishing.preview_load, publishing.PREVIEW_LOAD_SQL),
     (series_reports.cases_mortality_correlation,
      series_reports.CASES_MORTALITY_CORRELATION_SQL),
 ]

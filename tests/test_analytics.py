@@ -300,7 +300,7 @@ def test_pairs_exactly_at_the_radius(spark, scratch_dir):
     """Isolated pairs, diagonal and half a degree apart to one decimal, follow plain subtraction."""
     pairs = []
     for k in range(1600):
-        lat, long = round(-79.7 + k % 40 * 4.1, 1), round(-170.3 + k // 40 * 8.3, 1)
+        lat, long = round(-80.3 + k % 40 * 4, 1), round(-168.3 + k // 40 * 8, 1)
         other = round(lat + 0.5, 1), round(long + (0.5 if k % 2 else -0.5), 1)
         pairs.append(((lat, long), other))
     day = dt.date(2022, 1, 1)

@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.llm.tables import stored
+from tallyframe.llm.tables import joined_with_common_keys, stored
 
-_GNU = [("GPL-2.0", "", "2", "June 1991"), ("GPL-3.0", "", "3", "29 June 2007"),
+_GNU = [("GPL-1.0", "", "1", "February 1989"), ("GPL-2.0", "", "2", "June 1991"), ("GPL-3.0", "", "3", "29 June 2007"),
         ("LGPL-2.1", "Lesser ", "2.1", "February 1999"), ("LGPL-3.0", "Lesser ", "3", "29 June 2007"),
         ("AGPL-3.0", "Affero ", "3", "19 November 2007")]
 _CREATIVE_COMMONS = [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"),
@@ -32,8 +32,13 @@ TEMPLATES = [
             "or without fee is hereby granted"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "Apache License Version 2.0, January 2004"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without "
+    ("Apache-1.1", "Licensed under the Apache Software License, Version 1.1"),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without "
                      "modification, are permitted"),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may "
+                     "be used to endorse or promote products derived from this software"),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License"),
     ("MPL-2.0", "This work is subject to the terms of the Mozilla Public License, version 2.0"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, "
                 "v. 2.0"),
@@ -48,12 +53,15 @@ TEMPLATES = [
         "This program is free software: you can redistribute it and/or modify it under the terms of "
         f"the GNU {kind}General Public License as published by the Free Software Foundation, either "
         f"version {version} of the License, or (at your option) any later version")],
-    *[(f"CC-{short}-4.0", text) for short, full in _CREATIVE_COMMONS for text in (
-        f"Licensed under CC {short} 4.0",
-        f"This work is licensed under a Creative Commons {full} 4.0 International License",
-        f"Creative Commons {full} 4.0 International")],
+    *[(f"CC-{short}-{version}", text) for version in ("2.0", "2.5", "3.0", "4.0")
+      for short, full in _CREATIVE_COMMONS for text in (
+          f"Licensed under CC {short} {version}",
+          f"This work is licensed under a Creative Commons {full} {version} International License",
+          f"Creative Commons {full} {version} International")],
 ]
 
+#: Words that turn a notice into its opposite, within it or up to two words before it.
+_DENIALS = ("not", "never", "isn", "aren", "wasn", "weren")
 
 #: Names of licence files, such as LICENSE, LICENCE-MIT.txt and COPYING.LESSER.
 _LICENCE_FILE = r"(?i)^(un)?licen[cs]es?([._-].*)?$|^(copying|copyright)([._-].*)?$"
@@ -82,7 +90,7 @@ def _weighted(counted: DataFrame, weights: DataFrame, key: str) -> DataFrame:
 def notices(pages: DataFrame, weights: DataFrame, least_cosine: float) -> DataFrame:
     """Where the ``terms`` of ``pages`` state a licence: their other columns with ``notice`` (the
     words there), ``licence`` and ``cosine``, those of the closest template that reaches
-    ``least_cosine``."""
+    ``least_cosine``. A notice must have the version numbers of the template, and must not be denied."""
     spark = pages.sparkSession
     templates = spark.createDataFrame([(k, name, text) for k, (name, text) in enumerate(TEMPLATES)],
                                       "template int, licence string, text string")
@@ -113,7 +121,8 @@ def notices(pages: DataFrame, weights: DataFrame, least_cosine: float) -> DataFr
     first = F.col("at") - F.col("offset")
     laid = (pages.select(*others, F.explode(near).alias("near")).select(*others, "near.*")
             .join(F.broadcast(anchors), "term")
-            .select(*others, "squares", F.slice("around", F.greatest(first, F.lit(0)) + 1,
+            .select(*others, "squares", "around", F.greatest(first, F.lit(0)).alias("begin"),
+                    F.slice("around", F.greatest(first, F.lit(0)) + 1,
                                                 F.col("length") + F.least(first, F.lit(0)))
                     .alias("under")))
     held = F.filter("squares", lambda s: F.array_contains("under", s["term"]))
@@ -123,15 +132,23 @@ def notices(pages: DataFrame, weights: DataFrame, least_cosine: float) -> DataFr
         F.array_contains(F.transform("squares", lambda s: s["term"]), t), i)),
         lambda i: i.isNotNull())
     notice = F.slice("under", F.array_min("ours") + 1, F.array_max("ours") - F.array_min("ours") + 1)
-    likely = stored(laid.where(enough >= least_cosine**2 - 1e-9).withColumn("ours", ours)
+    begin = F.col("begin") + F.array_min("ours")
+    ahead = F.slice("around", F.greatest(begin - 2, F.lit(0)) + 1, F.least(begin, F.lit(2)))
+    denied = F.arrays_overlap(F.concat(ahead, notice), F.array(*map(F.lit, _DENIALS)))
+    likely = stored(laid.where(enough >= least_cosine**2 - 1e-9).withColumn("ours", ours).where(~denied)
                     .select(*others, F.array_join(notice, " ").alias("notice")).distinct()
                     .withColumn("key", F.xxhash64("notice")))
     distinct = likely.select("key", "notice").dropDuplicates(["key"])
+    spaced = lambda text: F.concat(F.lit(" "), text, F.lit(" "))
+    numbers = F.regexp_extract_all(F.array_join(_terms(F.col("text")), " "),
+                                   F.lit(r"\b\d+(?: \d+)*\b"), F.lit(0))
+    same_numbers = F.forall("numbers", lambda n: spaced(F.col("notice")).contains(spaced(n)))
     vectors = _weighted(count(distinct, "key", F.col("notice")), weights, "key")
     cosine = (vectors.withColumnRenamed("value", "own").join(known, "term")
               .groupBy("key", "template").agg(F.sum(F.col("own") * F.col("value")).alias("cosine"))
               .where(F.col("cosine") >= least_cosine)
-              .join(templates.select("template", "licence"), "template")
+              .join(templates.select("template", "licence", numbers.alias("numbers")), "template")
+              .join(distinct, "key").where(same_numbers)
               .groupBy("key").agg(F.max(F.struct("cosine", "licence")).alias("best")))
     return likely.join(cosine, "key").select(*others, "notice", "best.licence", "best.cosine")
 
@@ -142,6 +159,14 @@ def _fills(notice: Column, title: Column, share: float) -> Column:
                       F.lit(False))
 
 
+def _closest() -> Column:
+    """Aggregate: the notice closest to its template. The BSD licence of two clauses is part of that of
+    three, so it does not count beside it."""
+    one = F.struct("cosine", "licence")
+    other = F.max(F.when(F.col("licence") != "BSD-2-Clause", one))
+    return F.when(F.bool_or(F.col("licence") == "BSD-3-Clause"), other).otherwise(F.max(one))
+
+
 def page_licences(pages: DataFrame, least_cosine: float = 0.8) -> DataFrame:
     """The licence of every page of ``pages`` (``page_id``, ``url``, ``html``).
 
@@ -149,7 +174,7 @@ def page_licences(pages: DataFrame, least_cosine: float = 0.8) -> DataFrame:
     (``page`` if stated on the page, ``directory`` if inherited, else null with a null licence),
     ``from_path`` (the directory it was inherited from) and ``cosine``. Where a page or a directory
     states several, the closest to its template holds, then the last by name. A page without a valid
-    URL inherits nothing, one with a null ``html`` states nothing.
+    URL inherits nothing, one with a null ``html`` states nothing. Repeated rows each give a row.
     """
     plain = F.split("url", "[?#]")[0]
     url = F.regexp_extract(F.lower(plain), r"^[a-z]+://([^/]+)", 1)
@@ -183,7 +208,7 @@ def page_licences(pages: DataFrame, least_cosine: float = 0.8) -> DataFrame:
                             weights, least_cosine)
                     .withColumn("for_all", F.col("named") | F.col("headed")
                                 | _fills(F.col("notice"), F.col("title"), least_cosine)))
-    best = F.max(F.struct("cosine", "licence")).alias("best")
+    best = _closest().alias("best")
     by_page = stated.groupBy("row").agg(best).select("row", F.col("best").alias("own"))
     by_path = (stated.where("for_all and speaks_for is not null").groupBy("speaks_for").agg(best)
                .select(F.col("speaks_for").alias("above"), F.col("best").alias("inherited")))
@@ -192,12 +217,12 @@ def page_licences(pages: DataFrame, least_cosine: float = 0.8) -> DataFrame:
     parts = F.split("path", "/")
     ancestors = F.transform(F.sequence(F.lit(1), F.size(parts)),
                             lambda n: F.array_join(F.slice(parts, 1, n), "/"))
-    nearest = (located.select("path").where("path is not null").distinct()
+    nearest = (located.where("path is not null").groupBy("path").agg(F.count("*").alias("n"))
                .withColumn("above", F.explode(ancestors)).join(by_path, "above")
-               .groupBy("path").agg(F.max(F.struct(F.length("above").alias("depth"), "above",
+               .groupBy("path", "n").agg(F.max(F.struct(F.length("above").alias("depth"), "above",
                                                    "inherited")).alias("nearest")))
-    joined = (located.select("page_id", "row", "path").join(by_page, "row", "left")
-              .join(nearest, "path", "left"))
+    joined = joined_with_common_keys(
+        located.select("page_id", "row", "path").join(by_page, "row", "left"), nearest, "path", "left")
     holds = F.coalesce("own", "nearest.inherited")
     return joined.select(
         "page_id", "path", holds["licence"].alias("licence"),

@@ -48,9 +48,9 @@ def sampled(docs: DataFrame, most: int) -> DataFrame:
     return docs.join(F.broadcast(chosen), "doc_id")
 
 
-def joined_with_common_keys(rows: DataFrame, counted: DataFrame, key: str,
+def joined_with_common_keys(rows: DataFrame, counted: DataFrame, key: str, how: str = "inner",
                             most: int = 50_000) -> DataFrame:
-    """``rows`` joined with ``counted``, which has each ``key`` once and in ``n`` how many rows have it.
+    """``rows`` joined with ``counted``, which has a ``key`` once and in ``n`` how many rows have it.
 
     Keys that hold more than one in ``most`` of the rows would overload the task that gets them. There
     are fewer than ``most`` of them, so they are sent to all tasks, and only the others are shuffled.
@@ -60,4 +60,4 @@ def joined_with_common_keys(rows: DataFrame, counted: DataFrame, key: str,
     often = F.col("n") > max(total / most, 1000)
     common = F.broadcast(counted.where(often))
     return (rows.join(common, key)
-            .unionByName(rows.join(common, key, "left_anti").join(counted.where(~often), key)))
+            .unionByName(rows.join(common, key, "left_anti").join(counted.where(~often), key, how)))

@@ -36,7 +36,7 @@ _OUTSIDE = 256
 #: Regions that are aligned side by side.
 _SIDE_BY_SIDE = 2048
 
-FOUND = "doc_id long, item_id long, start int, end int, edits int"
+FOUND = "doc_id long, item_id long, start int, end int, edits int, is_word boolean"
 
 
 def normalised(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,10 +63,10 @@ def _grams(text: np.ndarray, q: int) -> np.ndarray:
 
 def _cuts(size: int, length: int, shortest: int, step: int) -> list[tuple[int, int]]:
     """Passages of an item of ``size`` letters: one of ``shortest`` letters every ``step``, and
-    disjoint ones of ``length`` at least, in which more changes may stand close together. A short
-    item is one passage."""
-    cuts = {(int(p[0]), int(p[-1]) + 1)
-            for p in np.array_split(np.arange(size), max(1, size // length))}
+    one of ``length`` every ``length``, in which more changes may stand close together. A short
+    item is one passage. Items that begin alike are cut alike."""
+    last = max(size - length, 0)
+    cuts = {(a, min(a + length, size)) for a in [*range(0, last, length), last]}
     if size > shortest:
         cuts |= {(a, a + shortest) for a in [*range(0, size - shortest, step), size - shortest]}
     return sorted(cuts)
@@ -76,8 +76,8 @@ def _cuts(size: int, length: int, shortest: int, step: int) -> list[tuple[int, i
 class PassageIndex:
     """Passages of benchmark items and where each of their q-grams stands.
 
-    Passage ``p`` is ``letters[begin[p]:stop[p]]``. Items with fewer than ``q`` letters are in
-    ``words``, by their letters.
+    Passage ``p`` is ``letters[begin[p]:stop[p]]``. What several items share is a passage of the first
+    of them only. Items with fewer than ``q`` letters are in ``words``, by their letters.
     """
 
     ids: np.ndarray
@@ -91,23 +91,25 @@ class PassageIndex:
     passage: np.ndarray
     place: np.ndarray
     filter: np.ndarray
-    words: dict[bytes, list[int]]
+    words: dict[bytes, int]
 
     @classmethod
     def of(cls, items: list[tuple[int, str]], length: int, shortest: int, step: int,
            edit_rate: float, q: int) -> PassageIndex:
-        ids, texts, cuts, words = [], [], [], {}
+        ids, texts, cuts, words, known = [], [], [], {}, set()
         before = 0
-        for item, text in items:
+        for item, text in sorted(items):
             plain, _ = normalised(np.frombuffer((text or "").encode() + b" ", dtype=np.uint8))
             if len(plain) >= q:
-                cuts += [(len(ids), before + a, before + b)
-                         for a, b in _cuts(len(plain), length, shortest, step)]
+                own = {plain[a:b].tobytes(): (len(ids), before + a, before + b)
+                       for a, b in _cuts(len(plain), length, shortest, step)}
+                cuts += [cut for passage, cut in own.items() if passage not in known]
+                known.update(own)
                 ids.append(item)
                 texts.append(plain)
                 before += len(plain)
             elif len(plain):
-                words.setdefault(plain.tobytes(), []).append(item)
+                words.setdefault(plain.tobytes(), item)
         letters = np.concatenate(texts or [np.zeros(0, np.uint8)])
         owner, begin, stop = np.array(cuts, dtype=np.int64).reshape(-1, 3).T
         counts = stop - begin + 1 - q
@@ -225,10 +227,22 @@ class PassageIndex:
             owner = np.searchsorted(first, place, side="right") - 1
             for t, start in zip(owner.tolist(), place.tolist()):
                 if start + m <= first[t + 1]:
-                    for item in self.words.get(text[start:start + m].tobytes(), []):
+                    item = self.words.get(text[start:start + m].tobytes())
+                    if item is not None:
                         yield t, item, start, start + m, 0
 
 
+def _covering(quotes: list[tuple[int, ...]]) -> Iterator[tuple[int, ...]]:
+    """The quotes (text, item, start, end, edits) that no longer one covers, but for its edits."""
+    left = np.array(sorted(quotes, key=lambda q: (q[2] - q[3], q[4], q[1]))).reshape(-1, 5)
+    while len(left):
+        t, _, start, end, _ = left[0]
+        yield tuple(left[0].tolist())
+        covered = (left[:, 0] == t) & (left[:, 2] >= start - left[:, 4]) & (left[:, 3] <= end + left[:, 4])
+        covered[0] = True
+        left = left[~covered]
+
+
 def _letters(text: np.ndarray, from_: np.ndarray, size: int, low: np.ndarray,
              high: np.ndarray) -> np.ndarray:
     """``size`` letters of ``text`` from each place on, ``_OUTSIDE`` where not in low to high."""
@@ -297,9 +311,12 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, length: int = 80,
     byte of a passage; changes that stand close together may take a passage of ``length`` bytes. An
     item of up to ``shortest`` bytes is found as a whole, one of fewer than ``q`` only unchanged and
     as whole words.
-    Returns ``doc_id``, ``item_id``, ``start`` and ``end`` (code points of the text, end exclusive)
-    and ``edits``, one row per quote. Null texts match nothing. Every pass over the documents
-    takes a block of items, so a benchmark of any size fits.
+    Returns ``doc_id``, ``item_id``, ``start`` and ``end`` (code points of the text, end
+    exclusive), ``edits`` and ``is_word``, one row per quote. ``is_word`` marks the items of fewer than ``q``
+    letters: an answer such as "yes" says little about a document that has the word. A stretch of text
+    that quotes several items is reported once, for the longest quote, then the first item by id. Null texts match nothing, repeated
+    rows each for themselves. Every pass over the documents takes a block of items, so a benchmark of any
+    size fits; what is shared between blocks is reported for each.
     """
     spark = docs.sparkSession
     parts = []
@@ -313,12 +330,12 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, length: int = 80,
                 for a, b in text_slices(texts):
                     found = _search(index.value, texts.slice(a, b - a))
                     if found:
-                        row, item, start, end, edits = zip(*found)
+                        row, item, start, end, edits, is_word = zip(*found)
                         ids = batch.column(0).take(pa.array([a + r for r in row]))
                         yield pa.RecordBatch.from_arrays(
                             [ids, pa.array(item, pa.int64()), pa.array(start, pa.int32()),
-                             pa.array(end, pa.int32()), pa.array(edits, pa.int32())],
-                            ["doc_id", "item_id", "start", "end", "edits"])
+                             pa.array(end, pa.int32()), pa.array(edits, pa.int32()), pa.array(is_word)],
+                            ["doc_id", "item_id", "start", "end", "edits", "is_word"])
 
         parts.append(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
                      .mapInArrow(search, FOUND))
@@ -333,9 +350,9 @@ def _search(index: PassageIndex, texts: pa.Array) -> list[tuple[int, ...]]:
     plain, at = normalised(data)
     first = np.searchsorted(at, offsets)
     found = []
-    for t, item, start, end, edits in [*index.regions(plain, first),
-                                       *index.short_items(plain, at, first)]:
+    quotes = list(_covering(list(index.regions(plain, first))))
+    for k, (t, item, start, end, edits) in enumerate([*quotes, *index.short_items(plain, at, first)]):
         points = np.cumsum((data[offsets[t]:offsets[t + 1]] & 0xC0) != 0x80)
         begins, ends = at[start] - offsets[t], at[end - 1] - offsets[t]
-        found.append((t, item, int(points[begins]) - 1, int(points[ends]), edits))
+        found.append((t, item, int(points[begins]) - 1, int(points[ends]), edits, k >= len(quotes)))
     return found

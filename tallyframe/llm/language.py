@@ -193,10 +193,19 @@ def windowed(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             np.minimum(sizes[owner] - place * _WINDOW, _WINDOW))
 
 
-def fit_language(docs: DataFrame, max_texts: int = 3_000, max_bytes: int = 4_000) -> LanguageModel:
+def spread_pieces(text: Column, most: int, pieces: int = 8) -> Column:
+    """Up to ``most`` characters of a text, in equal pieces from its start to its end."""
+    size = most // pieces
+    step = (F.length(text) - size) / (pieces - 1)
+    cut = [F.substring(text, (step * k).cast("int") + 1, F.lit(size)) for k in range(pieces)]
+    return F.when(F.length(text) > most, F.concat_ws(" ", *cut)).otherwise(text)
+
+
+def fit_language(docs: DataFrame, max_texts: int = 3_000, max_characters: int = 4_000) -> LanguageModel:
     """Learn from ``doc_id``, ``text`` and ``lang`` of ``max_texts`` documents at most, from
-    ``max_bytes`` characters of each. Rows without a text or language teach nothing."""
+    ``max_characters`` of each, taken from all parts of its text. Rows without a text or language teach
+    nothing. Repeated rows count as often as they stand there."""
     known = docs.where("text is not null and lang is not null")
-    rows = (sampled(known.select("doc_id", "lang", F.substring("text", 1, max_bytes).alias("text")),
-                    max_texts).orderBy("doc_id", "lang", "text").collect())
+    rows = (sampled(known.select("doc_id", "lang", spread_pieces(known["text"], max_characters)
+                                 .alias("text")), max_texts).orderBy("doc_id", "lang", "text").collect())
     return LanguageModel.fit([r["text"] for r in rows], [r["lang"] for r in rows])

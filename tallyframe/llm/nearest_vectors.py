@@ -9,12 +9,15 @@ full, until a closer one is unlikely to lie so far off in the projection.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.llm.tables import new_folder, stored
+
 _DIRECTIONS = 8
 _LEAF = 48
 #: Vectors of one tree and queries that search it together.
@@ -95,6 +98,22 @@ def _search(data: pd.DataFrame, queries: pd.DataFrame, longest: float, count: in
     return pd.concat(out)[columns]
 
 
+def _in_trees(queries: pd.DataFrame, longest: float, count: int, probability: float):
+    """A function of batches of vectors that searches a tree of every ``_TREE_ROWS`` of them."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, rows = [], 0
+        for batch in batches:
+            held.append(batch)
+            rows += len(batch)
+            if rows >= _TREE_ROWS:
+                yield _search(pd.concat(held), queries, longest, count, probability)
+                held, rows = [], 0
+        if rows:
+            yield _search(pd.concat(held), queries, longest, count, probability)
+
+    return run
+
+
 def nearest_by_product(vectors: DataFrame, queries: DataFrame, count: int = 20,
                        probability: float = 0.97) -> DataFrame:
     """The ``count`` rows of ``vectors`` with the largest inner product with each of ``queries``.
@@ -102,7 +121,7 @@ def nearest_by_product(vectors: DataFrame, queries: DataFrame, count: int = 20,
     Both have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
     ``score``, ties by smaller ``vec_id``. A query does not find rows with its own ``vec_id``. Rows
     whose id or vector is null, or whose vector is zero, of another length than most, or holds a
-    null or a non-finite number, take no part. A neighbour is missed with a probability of at most
+    null or a non-finite number, take no part. A query that is given twice is answered once. A neighbour is missed with a probability of at most
     one minus ``probability``.
     """
     def usable(rows: DataFrame) -> DataFrame:
@@ -117,25 +136,28 @@ def nearest_by_product(vectors: DataFrame, queries: DataFrame, count: int = 20,
     data, asked = usable(vectors), usable(queries)
     facts = (data.groupBy("size").agg(F.count("*").alias("n"), F.max("norm").alias("norm"))
              .orderBy(F.desc("n"), "size").first())
+    none = vectors.sparkSession.createDataFrame(
+        [], "query_id long, rank int, vec_id long, score double")
     if facts is None:
-        return vectors.sparkSession.createDataFrame(
-            [], "query_id long, rank int, vec_id long, score double")
+        return none
     data, asked = (rows.where(F.col("size") == facts["size"]) for rows in (data, asked))
     longest = math.sqrt(facts["norm"]) * (1 + 1e-12)
 
     # of equal vectors, only those with the smallest ids can be among the nearest
-    equal = Window.partitionBy(F.xxhash64("vector")).orderBy("vec_id")
-    data = data.withColumn("place", F.row_number().over(equal)).where(F.col("place") <= count + 1)
-    trees = math.ceil(facts["n"] / _TREE_ROWS)
-    groups = math.ceil(max(asked.count(), 1) / _QUERY_ROWS)
-    spread = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    part = lambda n: F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n)).cast("int")
-    left = data.select("vec_id", "vector", part(trees).alias("tree"), spread(groups).alias("group"))
-    right = asked.select("vec_id", "vector", F.xxhash64("vector").alias("row"),
-                         part(groups).alias("group"), spread(trees).alias("tree"))
-    found = (left.groupBy("tree", "group").cogroup(right.groupBy("tree", "group")).applyInPandas(
-        lambda a, b: _search(a, b, longest, count, probability),
-        "query_id long, query_row long, vec_id long, score double"))
+    equal = Window.partitionBy(F.xxhash64("vector"), "vec_id").orderBy("vec_id")
+    few = Window.partitionBy(F.xxhash64("vector")).orderBy("vec_id")
+    data = stored(data.withColumn("place", F.row_number().over(few)).where(F.col("place") <= count + 1)
+                  .select("vec_id", "vector"))
+    asked = stored(asked.withColumn("place", F.row_number().over(equal)).where("place = 1")
+                   .select("vec_id", "vector", F.xxhash64("vector").alias("row")))
+    packs = math.ceil(asked.count() / _QUERY_ROWS)
+    folder, schema = new_folder(vectors.sparkSession), "query_id long, query_row long, vec_id long, score double"
     nearest = Window.partitionBy("query_id", "query_row").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= count)
-            .select("query_id", "rank", "vec_id", "score"))
+    for pack in range(packs):
+        wanted = asked.where(F.pmod(F.xxhash64("vec_id", "row"), F.lit(packs)) == pack).toPandas()
+        found = data.mapInPandas(_in_trees(wanted, longest, count, probability), schema)
+        (found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= count)
+         .select("query_id", "rank", "vec_id", "score").write.parquet(f"{folder}/pack={pack}"))
+    if not packs:
+        return none
+    return vectors.sparkSession.read.schema(none.schema).parquet(folder).select(*none.columns)

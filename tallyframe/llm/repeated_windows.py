@@ -8,7 +8,7 @@ gets back those that an earlier block has. Runs that repeat within the block it
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,26 +18,48 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.words import run_hashes, split_words
 
-#: Documents of a block, on average.
+#: Documents of a block, and bytes of their texts, at most.
 _BLOCK_ROWS = 2500
+_BLOCK_BYTES = 16 << 20
 _RESULT = ("doc_id long, n_words long, n_removed long, removed array<struct<start:int,end:int>>, "
            "text string")
 
 
+def _first_ids(most_rows: int, most_bytes: int):
+    """A function of Arrow batches of sorted ids and text sizes that gives the first id of each block.
+    Rows of one id stay together."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = size = 0
+        last, first = None, []
+        for batch in batches:
+            for id_, length in zip(batch["doc_id"].to_pylist(), batch["size"].to_pylist()):
+                if id_ != last and (last is None or rows >= most_rows or size + length > most_bytes):
+                    first.append(id_)
+                    rows = size = 0
+                rows, size, last = rows + 1, size + length, id_
+        yield pa.RecordBatch.from_arrays([pa.array(first, pa.int64())], names=["first"])
+
+    return cut
+
+
 def _blocks(docs: DataFrame) -> tuple[DataFrame, int]:
-    """``doc_id`` and ``text`` with the ``block`` of every row, which rises with ``doc_id``.
+    """``doc_id`` and ``text`` with the ``block`` of every row, which rises with ``doc_id``, and how many
+    blocks there are.
 
-    Blocks are cut evenly between quantiles of the ids. Rows without an id get blocks below 0.
+    Blocks hold a bounded number of rows and bytes, wherever the ids lie; one text may be longer. Only
+    the first id of each block comes to the driver. Rows without an id get blocks below 0.
     """
     known = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    count = max(1, math.ceil(known.select("doc_id").count() / _BLOCK_ROWS))
-    cuts = known.approxQuantile("doc_id", list(np.linspace(0, 1, min(count, 1000) + 1)), 0.0002)
-    places = np.linspace(0, count, len(cuts))
+    sizes = (known.where("doc_id is not null")
+             .select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"))
+             .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
+    first = np.array(sorted(r[0] for r in sizes.mapInArrow(
+        _first_ids(_BLOCK_ROWS, _BLOCK_BYTES), "first long").collect()), dtype=np.int64)
+    count = max(1, len(first))
 
     @F.pandas_udf("long")
     def place(ids: pd.Series) -> pd.Series:
-        at = np.interp(ids.to_numpy(dtype=float), cuts, places) if cuts else np.zeros(len(ids))
-        return pd.Series(np.minimum(np.nan_to_num(at), count - 1).astype(np.int64))
+        return pd.Series(np.searchsorted(first, ids.fillna(0).to_numpy(np.int64), side="right") - 1)
 
     without = -1 - F.pmod(F.xxhash64("text"), F.lit(count))
     block = F.when(F.col("doc_id").isNull(), without).otherwise(place("doc_id"))

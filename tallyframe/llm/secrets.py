@@ -7,8 +7,10 @@ identifiers and words. A string whose log-likelihood ratio is high enough counts
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -87,11 +89,15 @@ class RandomnessModel:
         if not text:
             return []
         found = pattern_spans(text)
-        known = list(found)
+        # known spans in order, each with the farthest end so far: the last that starts before a string
+        # ends tells whether any touches it
+        starts = sorted(s for s, _, _ in found)
+        ends = list(accumulate((e for _, e, _ in sorted(found)), max))
         for m in _CANDIDATE.finditer(text):
             a, b = m.span()
-            if (_MIXED.search(m.group()) and self.ratio(m.group()) >= threshold
-                    and not any(s < b and a < e for s, e, _ in known)):
+            before = bisect_left(starts, b)
+            if ((not before or ends[before - 1] <= a) and _MIXED.search(m.group())
+                    and self.ratio(m.group()) >= threshold):
                 found.append((a, b, "random"))
         found.sort(key=lambda x: (x[0], KINDS.index(x[2])))
         return [{"kind": k, "start": s, "end": e} for s, e, k in found]

@@ -3,8 +3,10 @@
 Every source gets a target number of words. What the target holds in whole copies of the source is
 certain. The rest is a sample without replacement: each document gets a random number ``u``, and
 documents enter in the order of the odds of ``u`` divided by the odds of their inclusion
-probability, until the sample is full. The numbers come from a hash of the document, so a second
-run takes the same documents.
+probability, until the sample is full. These odds grow with the square root of a document's size, so
+that longer documents are likelier to be taken once more. A common factor does not change the order, so
+it need not be known. The random numbers come from a hash of the document, and a second run takes the
+same documents.
 """
 
 from __future__ import annotations
@@ -28,22 +30,21 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def pareto_order(probability: Column, *identity: Column) -> Column:
+def pareto_order(odds: Column, seed: int, *identity: Column) -> Column:
     """Place of a row in a Pareto sample, from 0 (enters first) to 1.
 
-    This is ``r / (1 + r)`` for ``r`` the odds of a random number over the odds of the inclusion
-    ``probability``, which keeps the order of ``r``. The random number depends on ``identity``.
+    This is ``r / (1 + r)`` for ``r`` the odds of a random number over the ``odds`` of inclusion,
+    which keeps the order of ``r``. The random number depends on ``seed`` and ``identity``.
     """
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit("pareto"), *identity), 11)
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11)
     u = (bits.cast("double") + 0.5) / float(1 << 53)
-    enters, stays = u * (1 - probability), (1 - u) * probability
-    return F.when(enters + stays > 0, enters / (enters + stays)).otherwise(1.0)
+    return u / (u + (1 - u) * odds)
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], max_copies: float) -> DataFrame:
     """Target of every source: its share by weight of the size of all sources together.
 
-    ``sizes`` has one row per ``source`` with its ``source_size``. Sources in the order of their
+    ``sizes`` has one row per ``source`` with its ``source_size`` and ``usual`` root of a size. Sources in the order of their
     code points, null last, get ``weights``, repeating. No target exceeds ``max_copies`` times its
     source; what is over goes to the others by weight. Adds ``target``.
 
@@ -68,22 +69,23 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_copies: float
                                                    F.col("level"))).over(everything))
             .withColumn("target", F.when(F.col("level") >= F.col("ratio"), F.col("most"))
                         .otherwise(F.least("most", F.col("weight") * F.col("free_level"))))
-            .select("source", "source_size", "target"))
+            .select("source", "source_size", "usual", "target"))
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1),
-                max_copies: int = 3) -> DataFrame:
+                max_copies: int = 3, seed: int = 0) -> DataFrame:
     """How many words of every document the mix takes.
 
     Returns ``doc_id``, ``source``, ``size`` (words of the text), ``source_size``, ``target`` (of
     the source), ``copies`` and ``taken`` (``copies * size``), one row per row of ``docs``. A
     document is taken whole, ``max_copies`` times at most. Texts that are null or have no words
     have size 0 and take part like the others. A null source is a source of its own. Rows that
-    repeat in full are taken alike.
+    repeat in full are taken alike. Another ``seed`` gives another sample.
     """
     sized = stored(docs.select("doc_id", "source", word_count(docs["text"]).alias("size"),
                                F.xxhash64("doc_id", "text").alias("tie")))
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sizes = stored(sized.groupBy("source").agg(F.sum("size").alias("source_size"),
+                                               F.avg(F.sqrt("size")).alias("usual")))
     targets = stored(
         source_targets(sizes, weights, max_copies)
         .withColumn("factor", F.when(F.col("source_size") > 0, F.col("target")
@@ -91,10 +93,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1),
         .withColumn("certain", F.floor(F.col("factor") + 1e-9))
         .withColumn("share", F.greatest(F.col("factor") - F.col("certain"), F.lit(0.0)))
         .withColumn("wanted", F.col("share") * F.col("source_size")))
+    odds = F.when(F.col("usual") > 0, F.sqrt("size") / F.col("usual")).otherwise(1.0)
     same_source = lambda a, b: a["source"].eqNullSafe(b["source"])
     ranked = (sized.join(targets.withColumnRenamed("source", "s"),
                          sized["source"].eqNullSafe(F.col("s")))
-              .drop("s").withColumn("place", pareto_order(F.col("share"), F.col("tie")))
+              .drop("s").withColumn("place", pareto_order(odds, seed, F.col("tie")))
               .withColumn("part", F.least(F.floor(F.col("place") * _PARTS), F.lit(_PARTS - 1))))
     ranked = stored(ranked)
 
@@ -104,7 +107,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1),
     parts = (ranked.groupBy("source", "part").agg(F.sum("size").alias("words"),
                                                   F.first("wanted").alias("wanted"))
              .withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0))))
-    last = (parts.where((F.col("before") <= F.col("wanted"))
+    # a source that needs no sample has none to sort
+    last = (parts.where((F.col("wanted") > 0) & (F.col("before") <= F.col("wanted"))
                         & (F.col("before") + F.col("words") > F.col("wanted")))
             .select(F.col("source").alias("s"), F.col("part").alias("last"), "before"))
     placed = ranked.join(last, ranked["source"].eqNullSafe(last["s"]), "left").drop("s")

@@ -36,17 +36,21 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
-    leaks = leaked_passages(docs, read_table(spark, sf_dir, "benchmark"))
+    """Documents that hold no passage of a benchmark item. Items of one short word do not count. A
+    document without an id stays."""
+    leaks = leaked_passages(docs, read_table(spark, sf_dir, "benchmark")).where("not is_word")
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents of the mix, a row for every time that one is taken, numbered by ``copy``."""
+    """The documents of the mix, a row for every time that one is taken, numbered by ``copy`` (which
+    replaces a column of that name). Documents without an id stay, once each."""
     taken = (mix_sources(docs).where("copies > 0 and doc_id is not null")
-             .groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies")))
-    return (docs.join(taken.hint("shuffle_hash"), "doc_id")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies"))
+             .groupBy(F.col("doc_id").alias("__id")).agg(F.max("copies").cast("int").alias("__copies")))
+    chosen = (docs.join(taken.hint("shuffle_hash"), F.col("doc_id") == F.col("__id"), "left")
+              .where("doc_id is null or __copies is not null"))
+    times = F.sequence(F.lit(1), F.coalesce("__copies", F.lit(1)))
+    return chosen.withColumn("copy", F.explode(times)).drop("__id", "__copies")
 
 
 STAGES = [

@@ -39,21 +39,22 @@ def _document_key(docs: DataFrame) -> Column:
 
 
 def widespread_lines(lines: DataFrame, min_sites: int, log2_registers: int = 12) -> DataFrame:
-    """Keys of the lines found on ``min_sites`` distinct sites or more.
+    """Keys of the lines found on ``min_sites`` distinct sites or more, and how many rows have each.
 
     ``lines`` has a ``line`` key and a ``site``; a null site counts as none.
     """
     margin = 4 * 1.04 / 2 ** (log2_registers / 2)
     spread = (lines.groupBy("line")
-              .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", log2_registers)).alias("sites"))
+              .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", log2_registers)).alias("sites"),
+                   F.count("*").alias("n"))
               .where(F.col("sites") >= min_sites * (1 - margin) - 1))
     spread = stored(spread)
     sure = F.col("sites") > min_sites * (1 + margin) + 1
-    unsure = spread.where(~sure).select("line")
-    exact = (lines.join(unsure, "line", "left_semi").select("line", "site").distinct()
-             .groupBy("line").agg(F.count("site").alias("sites"))
+    unsure = spread.where(~sure).select("line", "n")
+    exact = (lines.join(unsure, "line").select("line", "n", "site").distinct()
+             .groupBy("line", "n").agg(F.count("site").alias("sites"))
              .where(F.col("sites") >= min_sites))
-    return spread.where(sure).select("line").unionByName(exact.select("line"))
+    return spread.where(sure).select("line", "n").unionByName(exact.select("line", "n"))
 
 
 def _signature(lines: Column) -> Column:
@@ -97,13 +98,14 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     letters = F.aggregate("lines", F.lit(0), lambda n, x: n + x["size"])
     text_lines = (texts.select("doc", "site", letters.alias("letters"), F.explode("lines").alias("x"))
                   .select("doc", "site", "letters", F.col("x.key").alias("line"), "x.size"))
-    held = stored(text_lines.join(widespread_lines(text_lines, min_sites), "line", "left_semi")
+    held = stored(joined_with_common_keys(text_lines, widespread_lines(text_lines, min_sites), "line")
                   .select("doc", "letters", "line", "size"))
     copies = _copies(texts, held)
     part = 1 / F.coalesce("copies", F.lit(1))
-    widespread = (held.join(copies, "doc", "left").groupBy("line").agg(F.sum(part).alias("texts"))
+    widespread = (held.join(copies, "doc", "left").groupBy("line")
+                  .agg(F.sum(part).alias("texts"), F.count("*").alias("n"))
                   .where(F.col("texts") >= min_sites - 1e-6))
-    found = (held.join(widespread, "line", "left_semi")
+    found = (joined_with_common_keys(held, widespread, "line")
              .groupBy("doc").agg(F.collect_set("line").alias("__found"))
              .withColumnRenamed("doc", "__doc"))
 

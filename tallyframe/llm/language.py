@@ -19,7 +19,7 @@ from tallyframe.llm.tables import sampled
 
 #: Bytes of a window, and windows that run through the network side by side.
 _WINDOW = 64
-_SIDE_BY_SIDE = 8192
+_SIDE_BY_SIDE = 2048
 UNKNOWN = "und"
 
 
@@ -40,6 +40,31 @@ class GatedCell:
         return cls(rng.normal(0, 0.3, (256, 3 * width)).astype(np.float32),
                    rng.normal(0, width**-0.5, (width, 3 * width)).astype(np.float32))
 
+    def read(self, steps: np.ndarray) -> np.ndarray:
+        """The states that ``run`` gives, without what only training needs: in place, and with the
+        weights of gates and candidate apart."""
+        width = len(self.of_state)
+        cut = lambda w: (np.ascontiguousarray(w[:, :2 * width] / 2), np.ascontiguousarray(w[:, 2 * width:]))
+        (gate_byte, new_byte), (gate_state, new_state) = cut(self.of_byte), cut(self.of_state)
+        states = np.empty((*steps.shape, width), dtype=np.float32)
+        state = np.zeros_like(states[0])
+        for t, letters in enumerate(steps):
+            gates = state @ gate_state
+            gates += gate_byte.take(letters, axis=0)
+            np.tanh(gates, out=gates)
+            gates *= 0.5
+            gates += 0.5
+            new = state @ new_state
+            new *= gates[:, width:]
+            new += new_byte.take(letters, axis=0)
+            np.tanh(new, out=new)
+            following = states[t]
+            np.subtract(state, new, out=following)
+            following *= gates[:, :width]
+            following += new
+            state = following
+        return states
+
     def run(self, steps: np.ndarray, kept: list | None = None) -> np.ndarray:
         """States after each of ``steps`` (time, row); ``kept`` gets what ``gradient`` needs."""
         width = len(self.of_state)
@@ -141,11 +166,17 @@ class LanguageModel:
         """Mean over the bytes of each text of the probabilities of every language."""
         total = np.zeros((len(texts), len(self.languages)))
         windows, owner, length = windowed(texts)
+        width = len(self.forward.of_state)
         for a in range(0, len(windows), _SIDE_BY_SIDE):
             b = a + _SIDE_BY_SIDE
-            labels = self._labels(self._both(windows[a:b].T))
-            labels *= (np.arange(_WINDOW)[:, None] < length[a:b])[:, :, None]
-            np.add.at(total, owner[a:b], labels.sum(axis=0))
+            x = np.ascontiguousarray(windows[a:b].T)
+            # languages first, so that each step below runs over long rows
+            logits = (self.out[:width].T @ self.forward.read(x).reshape(-1, width).T
+                      + self.out[width:].T @ self.backward.read(x[::-1])[::-1].reshape(-1, width).T
+                      + self.bias[:, None])
+            odds = np.exp(logits - logits.max(axis=0))
+            odds *= (np.arange(_WINDOW)[:, None] < length[a:b]).ravel() / odds.sum(axis=0)
+            np.add.at(total, owner[a:b], odds.reshape(len(odds), *x.shape).sum(axis=1).T)
         return total / np.maximum(total.sum(axis=1, keepdims=True), 1e-12)
 
     def predict(self, text: Column) -> Column:

@@ -23,6 +23,8 @@ _LEAF = 48
 #: Vectors of one tree and queries that search it together.
 _TREE_ROWS = 20_000
 _QUERY_ROWS = 2_000
+#: Vectors that give every query a first bound.
+_SAMPLE = 5_000
 
 
 def chi_square_bound(probability: float, freedom: int = _DIRECTIONS) -> float:
@@ -50,7 +52,8 @@ class ProjectedTree:
             half = len(rows) // 2
             order = np.argpartition(points[rows, spread.argmax()], half)
             stack += [rows[order[:half]], rows[order[half:]]]
-        self.leaves = leaves
+        self.order = np.concatenate(leaves)
+        self.ends = np.cumsum([0, *map(len, leaves)])
         self.low = np.array([points[rows].min(axis=0) for rows in leaves])
         self.high = np.array([points[rows].max(axis=0) for rows in leaves])
 
@@ -74,30 +77,47 @@ def _search(data: pd.DataFrame, queries: pd.DataFrame, longest: float, count: in
     tree = ProjectedTree(vectors @ directions[:-1] + np.outer(last, directions[-1]))
     # a query's length does not change which products are largest
     scaled = wanted * (longest / np.sqrt((wanted**2).sum(axis=1)))[:, None]
+    # vectors of a leaf lie side by side
+    vectors, ids = vectors[tree.order], ids[tree.order]
     bound, out = chi_square_bound(probability), []
-    for own, row, query, long, at in zip(queries["vec_id"], queries["row"], wanted, scaled,
-                                         scaled @ directions[:-1]):
+    for own, row, floor, query, long, at in zip(queries["vec_id"], queries["row"], queries["floor"],
+                                                wanted, scaled, scaled @ directions[:-1]):
         leaves, off = tree.outward(at)
-        rows, scores = np.zeros(0, dtype=np.int64), np.zeros(0)
+        found, scores = np.zeros(0, dtype=np.int64), np.zeros(0)
+        length = np.sqrt(query @ query)
+        slack = 1e-9 * length * longest
         done, step = 0, 4
         while done < len(leaves):
-            if len(rows) >= count:
-                product = scores[-1] * (longest / np.sqrt(query @ query))
-                reach = max(2 * longest**2 - 2 * product, 0)
-                if off[done] > bound * reach:
-                    break
-            more = np.concatenate([tree.leaves[k] for k in leaves[done:done + step]])
-            more = more[ids[more] != own]
-            rows = np.concatenate([rows, more])
-            scores = np.concatenate([scores, (vectors[more] * query).sum(axis=1)])
-            best = np.lexsort((ids[rows], -scores))[:count]
-            rows, scores = rows[best], scores[best]
+            least = scores[-1] if len(found) >= count else floor
+            if least > -np.inf and off[done] > bound * max(2 * longest**2 - 2 * least * longest / length, 0):
+                break
+            parts = [slice(tree.ends[k], tree.ends[k + 1]) for k in leaves[done:done + step]]
+            near = np.concatenate([vectors[p] for p in parts])
+            rough = near @ query
+            if len(rough) > count + 1:  # the query itself may be among them
+                least = max(least, np.partition(rough, -count - 1)[-count - 1])
+            good = np.flatnonzero(rough >= least - slack)
+            more = np.concatenate([ids[p] for p in parts])[good]
+            good, more = good[more != own], more[more != own]
+            found = np.concatenate([found, more])
+            scores = np.concatenate([scores, (near[good] * query).sum(axis=1)])
+            best = np.lexsort((found, -scores))[:count]
+            found, scores = found[best], scores[best]
             done, step = done + step, min(step * 2, 64)
-        out.append(pd.DataFrame({"query_id": own, "query_row": row, "vec_id": ids[rows],
-                                 "score": scores}))
+        out.append(pd.DataFrame({"query_id": own, "query_row": row, "vec_id": found, "score": scores}))
     return pd.concat(out)[columns]
 
 
+def _floors(sample: pd.DataFrame, queries: pd.DataFrame, count: int) -> np.ndarray:
+    """A score that each query's nearest reach at least: what they reach within a sample of the rows."""
+    if len(sample) <= count:
+        return np.full(len(queries), -np.inf)
+    scores = np.stack(queries["vector"]) @ np.stack(sample["vector"]).T
+    scores[queries["vec_id"].to_numpy()[:, None] == sample["vec_id"].to_numpy()] = -np.inf
+    floor = np.partition(scores, -count, axis=1)[:, -count]
+    return floor - 1e-9 * np.abs(floor)
+
+
 def _in_trees(queries: pd.DataFrame, longest: float, count: int, probability: float):
     """A function of batches of vectors that searches a tree of every ``_TREE_ROWS`` of them."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -151,10 +171,14 @@ def nearest_by_product(vectors: DataFrame, queries: DataFrame, count: int = 20,
     asked = stored(asked.withColumn("place", F.row_number().over(equal)).where("place = 1")
                    .select("vec_id", "vector", F.xxhash64("vector").alias("row")))
     packs = math.ceil(asked.count() / _QUERY_ROWS)
+    sample = data.orderBy(F.xxhash64("vec_id"), "vec_id").limit(_SAMPLE).toPandas()
     folder, schema = new_folder(vectors.sparkSession), "query_id long, query_row long, vec_id long, score double"
     nearest = Window.partitionBy("query_id", "query_row").orderBy(F.desc("score"), "vec_id")
     for pack in range(packs):
         wanted = asked.where(F.pmod(F.xxhash64("vec_id", "row"), F.lit(packs)) == pack).toPandas()
+        if wanted.empty:
+            continue
+        wanted["floor"] = _floors(sample, wanted, count)
         found = data.mapInPandas(_in_trees(wanted, longest, count, probability), schema)
         (found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= count)
          .select("query_id", "rank", "vec_id", "score").write.parquet(f"{folder}/pack={pack}"))

@@ -20,9 +20,14 @@ def _composed(names: pd.Series) -> pd.Series:
     return names.map(lambda s: unicodedata.normalize("NFC", s))
 
 
+def clean_name(name: Column | str) -> Column:
+    """A name without surrounding white space, in composed Unicode form; '' if NULL."""
+    return _composed(F.coalesce(strip_edges(name), F.lit("")))
+
+
 def reconciled_key(name: Column | str) -> Column:
-    """A name without surrounding white space, in composed Unicode form and lower case; '' if NULL."""
-    return F.lower(_composed(F.coalesce(strip_edges(name), F.lit(""))))
+    """The clean name in lower case, the same for all spellings of a place."""
+    return F.lower(clean_name(name))
 
 
 def reconciled_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

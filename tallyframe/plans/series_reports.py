@@ -280,6 +280,19 @@ def doubling_time(spark: SparkSession, data_dir: str) -> DataFrame:
                     .alias("doubling_days")))
 
 
+def feed_value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of days per country and size of their new cases.
+
+    A bucket is the number of decimal digits, negative for negative new cases: 0 holds zeros, 1 holds 1
+    to 9, -3 holds -999 to -100. Days without a figure are in bucket NULL.
+    """
+    new = F.col("new_cases")
+    digits = F.length(F.regexp_replace(new.cast("string"), "-", ""))
+    bucket = F.when(new == 0, 0).when(new > 0, digits).when(new < 0, -digits)
+    return (_daily(spark, data_dir).groupBy("country_region", bucket.alias("bucket"))
+            .agg(F.count(F.lit(1)).alias("days")))
+
+
 def case_forecast(spark: SparkSession, data_dir: str, history: int = 28,
                   horizon: int = 7) -> DataFrame:
     """Seven-day forecast of daily new cases from an ordinary least-squares line through each
@@ -657,3 +670,10 @@ smooth(country_region, i, date, new_cases, smoothed) AS (
     ON o.country_region IS NOT DISTINCT FROM s.country_region AND o.i = s.i + 1)
 SELECT country_region, date, new_cases, smoothed FROM smooth
 """
+
+FEED_VALUE_HISTOGRAM_SQL = f"""
+WITH {_DAILY}
+SELECT country_region, (sign(new_cases) * CASE WHEN new_cases = 0 THEN 0
+         ELSE floor(log10(abs(new_cases))) + 1 END)::INTEGER AS bucket, COUNT(*)::BIGINT AS days
+FROM daily GROUP BY ALL
+"""

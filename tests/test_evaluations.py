@@ -9,7 +9,10 @@ import glob
 import numpy as np
 import pytest
 
-from tallyframe.plans import corrections, evaluation, publishing, reconciliation
+from tallyframe.plans import (
+    clean_series, corrections, evaluation, layers, locations, publishing, reconciliation,
+    series_reports,
+)
 from tallyframe.sources.tables import long_feeds
 from tallyframe.streaming import corrections as streaming
 
@@ -41,6 +44,59 @@ def test_spellings_of_one_place_meet(spark, scratch_dir):
                    ("north", "borea", DAY, 0, None, 0, 0, None, None)}
 
 
+def test_clean_series_close_gaps_falls_and_false_zeros(spark, scratch_dir):
+    """Day 2 is missing, day 4 falsely zero, day 3 is lowered by day 5; the last day is zero again."""
+    found = {0: 0, 1: 5, 3: 9, 4: 0, 5: 7, 6: 12, 7: -1}
+    store(spark, scratch_dir, confirmed=[(None, name, 1.0, 2.0, day(k), v) for k, v in found.items()
+                                         for name in ("Aland", " ALAND")],
+          deaths=[("", "Aland", 1.0, 2.0, day(9), 4)])
+    got = clean_series.analysis_ready_series(spark, scratch_dir).orderBy("measure", "date").collect()
+    assert [tuple(r)[3:] for r in got if r.measure == "confirmed"] == [
+        (day(0), 0, 0, 0), (day(1), 5, 5, 5), (day(2), None, 5, 0), (day(3), 9, 7, 2), (day(4), 0, 7, 0),
+        (day(5), 7, 7, 0), (day(6), 12, 12, 5), (day(7), 0, 12, 0)]
+    assert [tuple(r) for r in got if r.measure == "deaths"] == [("deaths", "", "aland", day(9), 4, 4, 4)]
+    assert spark.table("analytics.analysis_ready_series").count() == 9
+
+
+def test_weekly_rhythm_leaves_the_reproduction_number_at_one(spark, scratch_dir):
+    """A second location starts late with a large total, which must not count as cases of that day."""
+    totals = np.cumsum(np.tile([1, 2, 3, 4, 5, 0, 0], 4))
+    rows = [("North", "Aland", 1.0, 2.0, day(k), int(t)) for k, t in enumerate(totals)]
+    rows += [("South", "Aland", 1.0, 2.0, day(k), 900) for k in (14, 40)]
+    rows += [(None, "Borea", 1.0, 2.0, day(k), 3) for k in range(12)]
+    store(spark, scratch_dir, confirmed=rows)
+    got = clean_series.reproduction_number(spark, scratch_dir).orderBy("country_key", "date").collect()
+    aland = {(r.date - DAY).days: tuple(r)[2:] for r in got if r.country_key == "aland"}
+    assert sorted(aland) == list(range(11, 41))
+    assert all(aland[k] == (15, 15, 1.0) for k in range(11, 28))
+    assert aland[28] == (14, 15, 14 / 15) and aland[31] == (5, 15, 5 / 15) and aland[40] == (0, 0, None)
+    assert [tuple(r) for r in got if r.country_key == "borea"] == [("borea", day(11), 0, 0, None)]
+
+
+def test_each_location_takes_its_most_frequent_name_and_position(spark, scratch_dir):
+    at = lambda province, country, lat, long, k: (province, country, lat, long, day(k), 1)
+    store(spark, scratch_dir,
+          confirmed=[at("North", "BOREA", 1.0, 2.0, 0), at("north ", "Borea", 1.0, 2.0, 1),
+                     at("north ", "Borea", 0.0, 0.0, 2), at(None, "borea", 95.0, 2.0, 3),
+                     at("", "borea", None, 2.0, 4)],
+          deaths=[at("North", "Borea", 5.0, 2.0, 9), at("North", "Borea", 5.0, 2.0, 9)])
+    got = {tuple(r) for r in locations.location_master(spark, scratch_dir).collect()}
+    assert got == {("north", "borea", "North", "Borea", 1.0, 2.0, day(0), day(9), 3),
+                   ("", "borea", "", "Borea", None, None, day(3), day(4), 2)}
+    assert {tuple(r) for r in spark.table("analytics.location_spellings").collect()} == {
+        ("North", "BOREA", "north", "borea"), ("north ", "Borea", "north", "borea"),
+        ("North", "Borea", "north", "borea"), (None, "borea", "", "borea"), ("", "borea", "", "borea")}
+
+
+def test_new_cases_fall_into_buckets_by_digits(spark, scratch_dir):
+    totals = np.cumsum([0, 9, 10, 99, 100, -100, -9, 0]).tolist()
+    store(spark, scratch_dir, confirmed=[(None, "Aland", 1.0, 2.0, day(k), t) for k, t in enumerate(totals)]
+          + [(None, "Borea", 1.0, 2.0, DAY, None)])
+    got = {tuple(r) for r in series_reports.feed_value_histogram(spark, scratch_dir).collect()}
+    assert got == {("Aland", 0, 2), ("Aland", 1, 1), ("Aland", 2, 2), ("Aland", 3, 1), ("Aland", -3, 1),
+                   ("Aland", -1, 1), ("Borea", None, 1)}
+
+
 def test_a_steady_trend_is_foretold_exactly(spark, scratch_dir):
     """New cases grow by 2 a day, with two days missing near the end."""
     totals = np.cumsum(2 * np.arange(40))
@@ -107,6 +163,37 @@ def test_preview_shows_both_versions_and_changes_nothing(spark, scratch_dir):
     assert sorted(map(tuple, long_feeds(spark, scratch_dir).collect()), key=repr) == before
 
 
+def test_changes_bring_the_published_table_up_to_date(spark, scratch_dir):
+    """Borea is only stored, Ceres only in the snapshot, and a correction restates Aland's first day. A
+    copy of the old table with the changes applied equals a full rebuild; a second run changes nothing."""
+    place = lambda name, k, v: (None, name, 1.0, 2.0, day(k), v)
+    store(spark, scratch_dir, confirmed=[place("Aland", k, 10 * k + 10) for k in range(4)] + [place("Borea", 0, 5)])
+    head = "Province/State,Country/Region,Lat,Long,1/1/22,1/2/22"
+    lines = {"confirmed": [",Aland,1,2,10,20", ",Ceres,1,2,1,2"], "deaths": [], "recovered": []}
+    spark.createDataFrame([(f"{f}_20220102.csv", k, x) for f, rows in lines.items()
+                           for k, x in enumerate([head, *rows])],
+                          "file_name string, line_no long, line string").write.parquet(
+                              f"{scratch_dir}/feed_lines.parquet")
+    spark.createDataFrame([(f"{f}_20220102.csv", NTZ(2022, 1, 2)) for f in lines],
+                          "file_name string, landed_at timestamp_ntz").write.parquet(
+                              f"{scratch_dir}/landed_files.parquet")
+    deliver(spark, scratch_dir, [(1, "confirmed", None, "Aland", DAY, 16, NTZ(2022, 1, 5))])
+    old = layers.build_daily_metrics(spark, scratch_dir).collect()
+    changes = publishing.publish_changes(spark, scratch_dir).collect()
+    assert {(r.country_region, r.date, r.change, r.total_confirmed, r.new_cases) for r in changes} == {
+        ("Aland", day(0), "changed", 16, 16), ("Aland", day(1), "changed", 20, 4),
+        ("Ceres", day(0), "added", 1, 1), ("Ceres", day(1), "added", 2, 1)}
+    published = spark.table("analytics.daily_metrics").select(old[0].__fields__).collect()
+    figures = lambda rows: {(r.country_region, r.date): [r[c] for c in publishing.FIGURES] for r in rows}
+    assert figures(published) == figures(old) | figures(changes)
+    kept_rows = set(old) & set(published)
+    assert {(r.country_region, r.date) for r in kept_rows} == {
+        ("Aland", day(2)), ("Aland", day(3)), ("Borea", DAY)}
+    again = publishing.publish_changes(spark, scratch_dir).collect()
+    assert set(again) == set(changes)
+    assert set(spark.table("analytics.daily_metrics").select(old[0].__fields__).collect()) == set(published)
+
+
 CORRECTIONS = ("update_id long, feed string, province_state string, country_region string, date date, "
                "value long, reported_at timestamp_ntz")
 
@@ -127,6 +214,17 @@ def test_versions_of_a_cell_follow_each_other(spark, scratch_dir):
         ("deaths", "", "aland", DAY, 3, 9, 4, at(5), None), ("deaths", "", None, DAY, 1, 1, 9, at(2), None)], key=repr)
 
 
+def test_totals_are_rebuilt_as_they_were_known(spark, scratch_dir):
+    """The first cell is corrected on the day, after 7 days to NULL, which restores the stored value, and
+    after 8 days; the second never."""
+    store(spark, scratch_dir, confirmed=[(None, "Aland", 1.0, 2.0, DAY, 10), ("North", "Aland", 1.0, 2.0, DAY, 1)])
+    row = lambda i, value, days: (i, "confirmed", None, " ALAND", DAY, value, NTZ(2022, 1, 1, 23) + dt.timedelta(days))
+    deliver(spark, scratch_dir, [row(3, 40, 8), row(1, 20, 0), row(2, None, 7), row(2, None, 7),
+                                 (4, "deaths", None, "Aland", DAY, 99, NTZ(2022, 1, 1))])
+    got = {r.days_after: tuple(r)[3:] for r in corrections.totals_as_known(spark, scratch_dir).collect()}
+    assert got == {0: (21, 41, 1), 7: (11, 41, 1), 30: (41, 41, 0), 90: (41, 41, 0), 365: (41, 41, 0)}
+
+
 def test_every_late_correction_alerts_once(spark, scratch_dir):
     """Three deliveries, with copies and an old message in the later ones."""
     row = lambda i, at: (i, "deaths", None, "Aland", DAY, None, at)

@@ -7,8 +7,8 @@ import os
 import pytest
 
 from tallyframe.plans import (
-    clusters, corrections, evaluation, feed_reports, landing, layers, pipeline, publishing, quality,
-    reconciliation, series_reports,
+    clean_series, clusters, corrections, evaluation, feed_reports, landing, layers, locations, pipeline,
+    publishing, quality, reconciliation, series_reports,
 )
 from tallyframe.streaming import corrections as streaming
 from tallyframe.streaming import snapshots
@@ -84,6 +84,12 @@ CASES = [
     (evaluation.death_delay_correlation, evaluation.DEATH_DELAY_CORRELATION_SQL),
     (publishing.export_wide_feeds, publishing.EXPORT_WIDE_FEEDS_SQL),
     (publishing.preview_load, publishing.PREVIEW_LOAD_SQL),
+    (publishing.publish_changes, publishing.PUBLISH_CHANGES_SQL),
+    (locations.location_master, locations.LOCATION_MASTER_SQL),
+    (clean_series.analysis_ready_series, clean_series.ANALYSIS_READY_SERIES_SQL),
+    (clean_series.reproduction_number, clean_series.REPRODUCTION_NUMBER_SQL),
+    (corrections.totals_as_known, corrections.TOTALS_AS_KNOWN_SQL),
+    (series_reports.feed_value_histogram, series_reports.FEED_VALUE_HISTOGRAM_SQL),
     (series_reports.cases_mortality_correlation,
      series_reports.CASES_MORTALITY_CORRELATION_SQL),
 ]

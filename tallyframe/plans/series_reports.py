@@ -109,22 +109,18 @@ def monotone_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_location_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest confirmed value of every location, with the deaths and recovered values of
     the latest day at or before it (an as-of lookup per location)."""
-    s = _series(spark, data_dir)
     key = ["province_state", "country_region"]
-    conf = (s.filter(F.col("feed") == "confirmed").groupBy(*key)
-            .agg(F.max("date").alias("last_date"),
-                 F.max_by("value", "date").alias("confirmed")))
-    out = conf
-    for feed in ("deaths", "recovered"):
-        other = s.filter(F.col("feed") == feed).select(*key, F.col("date").alias("_d"),
-                                                       F.col("value").alias("_v"))
-        asof = (join_on(conf.select(*key, "last_date"), other, key)
-                .filter(F.col("_d") <= F.col("last_date"))
-                .groupBy(*key)
-                .agg(F.max_by("_v", "_d").alias(feed), F.max("_d").alias(f"{feed}_date")))
-        out = join_on(out, asof, key, "left")
-    return out.select(*key, "last_date", "confirmed", "deaths", "deaths_date", "recovered",
-                      "recovered_date")
+    of = lambda feed, column: F.when(F.col("feed") == feed, F.col(column))
+    # up to the last confirmed day; the window and the grouping share one shuffle by location
+    known = (_series(spark, data_dir)
+             .withColumn("last_date", F.max(of("confirmed", "date")).over(Window.partitionBy(*key)))
+             .filter(F.col("date") <= F.col("last_date")))
+    values = {feed: F.max_by("value", of(feed, "date")) for feed in ("confirmed", "deaths", "recovered")}
+    return (known.groupBy(*key)
+            .agg(F.max("last_date").alias("last_date"), *[v.alias(feed) for feed, v in values.items()],
+                 *[F.max(of(feed, "date")).alias(f"{feed}_date") for feed in ("deaths", "recovered")])
+            .select(*key, "last_date", "confirmed", "deaths", "deaths_date", "recovered",
+                    "recovered_date"))
 
 
 def anomaly_days(spark: SparkSession, data_dir: str, history: int = 28,
@@ -263,17 +259,14 @@ def outbreak_periods(spark: SparkSession, data_dir: str, quiet_days: int = 14) -
 def doubling_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days each country's confirmed total took to double up to its latest date: the latest
     date T, its total C, and T minus the latest earlier date whose total is at most C/2."""
-    daily = _daily(spark, data_dir)
-    last = daily.groupBy("country_region").agg(
-        F.max("date").alias("latest_date"),
-        F.max_by("total_confirmed", "date").alias("total_confirmed"))
-    earlier = (daily.select("country_region", F.col("date").alias("_d"),
-                            F.col("total_confirmed").alias("_t"))
-               .transform(lambda f: join_on(f, last, ["country_region"]))
-               .filter((F.col("_d") < F.col("latest_date")) & F.col("_t").isNotNull()
-                       & (F.col("_t") * 2 <= F.col("total_confirmed")))
-               .groupBy("country_region").agg(F.max("_d").alias("_half_date")))
-    return (join_on(last, earlier, ["country_region"], "left")
+    daily = _daily(spark, data_dir).select(
+        "country_region", "date", "total_confirmed",
+        F.max_by("total_confirmed", "date").over(Window.partitionBy("country_region")).alias("_last"))
+    # the latest day itself holds at most half of its total only if that is not above 0
+    half = F.max(F.when(F.col("total_confirmed") * 2 <= F.col("_last"), F.col("date")))
+    return (daily.groupBy("country_region")
+            .agg(F.max("date").alias("latest_date"), F.max("_last").alias("total_confirmed"),
+                 half.alias("_half_date"))
             .select("country_region", "latest_date", "total_confirmed",
                     F.when(F.col("total_confirmed") > 0,
                            F.datediff("latest_date", "_half_date")).cast("int")

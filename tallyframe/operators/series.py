@@ -58,6 +58,9 @@ def align_feeds(confirmed: DataFrame, deaths: DataFrame, recovered: DataFrame) -
     the empty string; a NULL date or country never matches. Repeated keys multiply rows and
     rows found only in deaths or recovered are dropped. The province key is computed once, so
     both joins share one partitioning of the confirmed side.
+
+    The feeds are merged in sorted order: their files compress so well that Spark would take a feed
+    of millions of rows for a small table and send all of it to every executor.
     """
     keys = ["date", "country_region", "_province_key"]
     c = confirmed.select(
@@ -69,7 +72,8 @@ def align_feeds(confirmed: DataFrame, deaths: DataFrame, recovered: DataFrame) -
                       F.col("deaths").cast("long").alias("death_count"))
     r = recovered.select("date", "country_region", province_key().alias("_province_key"),
                          F.col("recovered").cast("long").alias("recovered_count"))
-    return c.join(d, keys, "left").join(r, keys, "left").drop("_province_key")
+    return (c.join(d.hint("merge"), keys, "left").join(r.hint("merge"), keys, "left")
+            .drop("_province_key"))
 
 
 def location_series(long_rows: DataFrame) -> DataFrame:

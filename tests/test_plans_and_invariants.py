@@ -43,6 +43,19 @@ def test_no_task_gets_the_lines_of_a_whole_file(spark):
     assert not re.search(r"hashpartitioning\(file_name#\d+, \d+\)", plan)
 
 
+@pytest.fixture
+def all_tables_seem_small(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1g")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_no_whole_feed_is_sent_to_every_executor(spark, all_tables_seem_small):
+    plan = plan_of(models.staged_metrics(*raw_feeds(spark, FOLDER)))
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_core_models_stay_in_the_jvm(spark, staged):
     for frame in (staged, models.daily_metrics(staged), models.country_metrics(staged),
                   models.daily_trends(staged),

@@ -320,12 +320,17 @@ def _stored_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merged_rows(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Every new row, and every stored row whose (feed, province, country, date) has no new one."""
+    """Every new row, and every stored row whose (feed, province, country, date) has no new one.
+
+    Both sides can hold a row for every location and day, so they are merged in sorted order, however
+    small their files are.
+    """
     keys = ["feed", "_pk", "country_region", "date"]
     new_keys = new.select("feed", province_key().alias("_pk"), "country_region", "date").distinct()
     stored = (stored.select(*LONG_COLUMNS).withColumn("country_region", strip_edges("country_region"))
               .withColumn("_pk", province_key()))
-    left = stored.join(new_keys, [stored[k].eqNullSafe(new_keys[k]) for k in keys], "left_anti")
+    left = stored.join(new_keys.hint("merge"), [stored[k].eqNullSafe(new_keys[k]) for k in keys],
+                       "left_anti")
     return new.unionByName(left.drop("_pk"))
 
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.operators.cleaning import clean_long_rows
-from tallyframe.plans import models, reporting, series_reports
+from tallyframe.plans import landing, models, reporting, series_reports
 from tallyframe.sources import feed_text
 from tallyframe.sources.tables import long_feeds, raw_feeds, read_table
 
@@ -54,6 +54,9 @@ def all_tables_seem_small(spark):
 def test_no_whole_feed_is_sent_to_every_executor(spark, all_tables_seem_small):
     plan = plan_of(models.staged_metrics(*raw_feeds(spark, FOLDER)))
     assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+    rows = long_feeds(spark, FOLDER)
+    plan = plan_of(landing.merged_rows(rows, rows))
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
 
 
 def test_core_models_stay_in_the_jvm(spark, staged):

@@ -254,3 +254,23 @@ def test_a_batch_that_stopped_between_its_writes_is_made_up_for(spark, scratch_d
         with pytest.raises(Exception, match="stopped for the test"):
             totals(spark, data, job)
     assert totals(spark, data, job) == {"aland": (6, 1), "borduria": (7, 0)}
+
+
+@pytest.fixture
+def many_files(spark, scratch_dir):
+    """Corrections in six small files, next to a stored feed."""
+    data = f"{scratch_dir}/data"
+    put_stored(spark, data, {"Aland": 5, "Borduria": 7})
+    (spark.createDataFrame([message(k, k) for k in range(6)], MESSAGES).repartitionByRange(6, "update_id")
+     .write.parquet(f"{data}/corrections.parquet"))
+    return data
+
+
+def batches(job, table):
+    [state] = os.listdir(job)
+    return sorted(name for name in os.listdir(f"{job}/{state}/{table}") if name.startswith("batch="))
+
+
+def test_totals_take_all_waiting_files_at_once(spark, scratch_dir, many_files):
+    assert totals(spark, many_files, f"{scratch_dir}/job") == {"aland": (5, 1), "borduria": (7, 0)}
+    assert batches(f"{scratch_dir}/job", "totals") == ["batch=-1", "batch=0"]

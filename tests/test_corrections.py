@@ -274,3 +274,9 @@ def batches(job, table):
 def test_totals_take_all_waiting_files_at_once(spark, scratch_dir, many_files):
     assert totals(spark, many_files, f"{scratch_dir}/job") == {"aland": (5, 1), "borduria": (7, 0)}
     assert batches(f"{scratch_dir}/job", "totals") == ["batch=-1", "batch=0"]
+
+
+def test_latest_corrections_take_all_waiting_files_at_once(spark, scratch_dir, many_files):
+    [row] = streaming.stream_corrections_latest(spark, many_files, f"{scratch_dir}/job").collect()
+    assert (row.value, row.messages) == (5, 6)
+    assert batches(f"{scratch_dir}/job", "corrected_cells") == ["batch=0"]

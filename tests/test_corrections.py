@@ -280,3 +280,9 @@ def test_latest_corrections_take_all_waiting_files_at_once(spark, scratch_dir, m
     [row] = streaming.stream_corrections_latest(spark, many_files, f"{scratch_dir}/job").collect()
     assert (row.value, row.messages) == (5, 6)
     assert batches(f"{scratch_dir}/job", "corrected_cells") == ["batch=0"]
+
+
+def test_counts_take_all_waiting_files_at_once(spark, scratch_dir, many_files):
+    [row] = streaming.stream_correction_counts(spark, many_files, f"{scratch_dir}/job").collect()
+    assert (row.messages, row.cells) == (6, 1)
+    assert batches(f"{scratch_dir}/job", "day_cells") == ["batch=0"]

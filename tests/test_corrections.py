@@ -286,3 +286,12 @@ def test_counts_take_all_waiting_files_at_once(spark, scratch_dir, many_files):
     [row] = streaming.stream_correction_counts(spark, many_files, f"{scratch_dir}/job").collect()
     assert (row.messages, row.cells) == (6, 1)
     assert batches(f"{scratch_dir}/job", "day_cells") == ["batch=0"]
+
+
+def test_alerts_take_all_waiting_files_at_once(spark, scratch_dir, many_files):
+    job = f"{scratch_dir}/job"
+    got = streaming.stream_late_correction_alerts(spark, many_files, job, days=1)
+    assert sorted(r.update_id for r in got.collect()) == list(range(6))
+    [state] = os.listdir(job)
+    sources = f"{job}/{state}/checkpoint/sources/0"
+    assert [name for name in os.listdir(sources) if name.isdigit()] == ["0"]

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from ..functions.expressions import pct, province_key
 
+LOCATION = ("feed", "province_state", "country_region")
+
 
 def _window(partition_by: Sequence[str], order_by: str):
     w = Window.partitionBy(*partition_by) if partition_by else Window.partitionBy()
@@ -81,18 +83,18 @@ def location_series(long_rows: DataFrame) -> DataFrame:
 
     A location is ``coalesce(province_state, '')`` with the country exactly as stored. Keys
     with only NULL values are dropped. Output columns: ``feed, province_state, country_region,
-    date, value``, with ``province_state`` '' for none. The reduction is a partial aggregate,
-    so repeats are combined before the shuffle.
+    date, value``, with ``province_state`` '' for none. Rows are dealt out by location first: few
+    of them repeat, so combining them before the shuffle would only fill the memory of the reading
+    tasks, and whatever is done per location next, also across feeds, needs no second shuffle.
     """
     return (long_rows
             .filter(F.col("value").isNotNull())
-            .groupBy("feed", province_key().alias("province_state"), "country_region", "date")
+            .select("feed", province_key().alias("province_state"), "country_region", "date", "value")
+            .repartition("province_state", "country_region")
+            .groupBy(*LOCATION, "date")
             .agg(F.max("value").alias("value")))
 
 
-LOCATION = ("feed", "province_state", "country_region")
-
-
 def with_location_changes(series: DataFrame) -> DataFrame:
     """Add ``previous_value`` and ``new_value`` (value minus the previous row's, the value
     itself on a location's first row) to a location series."""

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.operators.cleaning import clean_long_rows
-from tallyframe.plans import landing, models, reporting, series_reports
+from tallyframe.plans import evaluation, landing, models, reporting, series_reports
 from tallyframe.sources import feed_text
 from tallyframe.sources.tables import long_feeds, raw_feeds, read_table
 
@@ -79,6 +79,17 @@ def test_windows_over_large_tables_are_partitioned(spark, staged):
                                      w) for w in windows)
 
 
+@pytest.mark.parametrize("job", [
+    series_reports.location_daily_changes, series_reports.location_growth_rates, series_reports.anomaly_days,
+    series_reports.latest_location_values, series_reports.cumulative_decreases,
+    series_reports.zero_filled_gaps, series_reports.approx_growth_quantiles,
+    evaluation.death_delay_correlation])
+def test_location_series_are_shuffled_once_and_combined_after_it(spark, job):
+    shuffles = re.findall(r"hashpartitioning\((.*?), \d+\)", plan_of(job(spark, FOLDER)))
+    [of_places] = [keys for keys in shuffles if "province_state" in keys]
+    assert re.fullmatch(r"province_state#\d+, country_region#\d+", of_places)
+
+
 def test_scans_read_only_needed_columns(spark):
     plan = plan_of(series_reports.location_growth_rates(spark, FOLDER))
     schemas = re.findall(r"ReadSchema: (struct<.*?>)", plan)

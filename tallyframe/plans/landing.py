@@ -356,24 +356,29 @@ def merge_snapshot_into_raw(spark: SparkSession, data_dir: str,
                                  "merge_snapshot_into_raw", data_dir)
 
 
-def _cell_values(rows: DataFrame) -> DataFrame:
-    return (rows.filter(F.col("value").isNotNull())
-            .groupBy("feed", province_key().alias("province_state"), "country_region", "date")
-            .agg(F.max("value").alias("value")))
+def restated_cells(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Cells with a value on both sides whose largest non-NULL values differ.
+
+    The rows of both sides are stacked, dealt out by location and grouped once, without a join.
+    """
+    keys = ["feed", "province_state", "country_region", "date"]
+    side = lambda rows, name: rows.filter(F.col("value").isNotNull()).select(
+        "feed", province_key().alias("province_state"), "country_region", "date",
+        F.lit(name).alias("side"), "value")
+    largest = lambda name: F.max(F.when(F.col("side") == name, F.col("value"))).alias(f"{name}_value")
+    return (side(stored, "stored").unionByName(side(new, "new"))
+            .repartition("province_state", "country_region")
+            .groupBy(*keys).agg(largest("stored"), largest("new"))
+            .filter(F.col("stored_value") != F.col("new_value"))
+            .select(*keys, "stored_value", "new_value",
+                    (F.col("new_value") - F.col("stored_value")).alias("change")))
 
 
 def snapshot_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Historical cells the newest snapshot restated: keys with a value on both sides whose
     largest non-NULL values differ."""
     new, _ = snapshot_rows(spark, data_dir)
-    keys = ["feed", "province_state", "country_region", "date"]
-    a = _cell_values(_stored_trimmed(spark, data_dir)).withColumnRenamed("value", "stored_value")
-    b = _cell_values(new).withColumnRenamed("value", "new_value")
-    j = a.join(b.select(*[F.col(k).alias(f"_{k}") for k in keys], "new_value"),
-               [a[k].eqNullSafe(F.col(f"_{k}")) for k in keys])
-    return (j.filter(F.col("stored_value") != F.col("new_value"))
-            .select(*keys, "stored_value", "new_value",
-                    (F.col("new_value") - F.col("stored_value")).alias("change")))
+    return restated_cells(_stored_trimmed(spark, data_dir), new)
 
 
 def snapshot_location_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,6 +90,16 @@ def test_location_series_are_shuffled_once_and_combined_after_it(spark, job):
     assert re.fullmatch(r"province_state#\d+, country_region#\d+", of_places)
 
 
+def test_restated_cells_are_found_without_a_join(spark):
+    cells = lambda *values: spark.createDataFrame(
+        [("deaths", province, None, "2022-05-01", v) for province, v in values],
+        "feed string, province_state string, country_region string, date string, value long")
+    found = landing.restated_cells(cells((None, 1), ("", 4), ("B", None), ("C", 2)),
+                                   cells((None, 3), ("B", 5), ("C", 2), ("D", 1)))
+    assert [tuple(r)[1:] for r in found.collect()] == [("", None, "2022-05-01", 4, 3, -1)]
+    assert "Join" not in plan_of(found)
+
+
 def test_scans_read_only_needed_columns(spark):
     plan = plan_of(series_reports.location_growth_rates(spark, FOLDER))
     schemas = re.findall(r"ReadSchema: (struct<.*?>)", plan)

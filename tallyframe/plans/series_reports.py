@@ -1,8 +1,8 @@
 """Analyses of the cumulative series: per location (from the stored feeds) and per country
 (from the country-day table).
 
-Location analyses first reduce repeated rows to one value per feed, location and day (a
-partial aggregate), then window per location. Country analyses read the country-day table,
+Location analyses deal the rows out by location, reduce repeated rows to one value per feed,
+location and day, then window per location. Country analyses read the country-day table,
 which holds one row per country and day. A window partition therefore never holds more rows
 than there are days in the series, however large a country or location is.
 """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 import os
 import re
@@ -11,7 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.operators.cleaning import clean_long_rows
-from tallyframe.plans import evaluation, landing, models, reporting, series_reports
+from tallyframe.plans import (
+    clean_series, corrections, evaluation, landing, models, publishing, reconciliation, reporting, series_reports,
+)
 from tallyframe.sources import feed_text
 from tallyframe.sources.tables import long_feeds, raw_feeds, read_table
 
@@ -137,3 +140,13 @@ def test_results_do_not_depend_on_partitioning(spark, staged):
     c = models.country_metrics(staged).drop("generated_at")
     d = models.country_metrics(models.staged_metrics(*shuffled)).drop("generated_at")
     assert canonical(c.collect()) == canonical(d.collect())
+
+
+def test_few_rows_without_a_correction_are_joined(spark):
+    cells = lambda start, end, step: spark.range(start, end, step).select(
+        F.lit("deaths").alias("feed"), F.when(F.col("id") % 3 > 0, F.col("id").cast("string")).alias("country"), "id")
+    rows, corrected = cells(0, 4000, 1), cells(0, 5000, 100)
+    found, others = corrections.split_by_cells(rows, corrected, ["feed", "country", "id"])
+    found, others = ({r.id for r in part.collect()} for part in (found, others))
+    assert set(range(0, 4000, 100)) <= found and len(found) < 800
+    assert found | others == set(range(4000)) and not found & others

@@ -10,6 +10,7 @@ files' lines are read (the file names are pushed down to the Parquet scan).
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -322,16 +323,23 @@ def _stored_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
 def merged_rows(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Every new row, and every stored row whose (feed, province, country, date) has no new one.
 
-    Both sides can hold a row for every location and day, so they are merged in sorted order, however
-    small their files are.
+    The new rows come from one wide file for each feed, so every location in it has a row for each of its
+    days. A stored row is therefore replaced when the file names both its location and its day, and only
+    the locations meet the stored rows. They are merged in sorted order, however small the files are.
     """
-    keys = ["feed", "_pk", "country_region", "date"]
-    new_keys = new.select("feed", province_key().alias("_pk"), "country_region", "date").distinct()
-    stored = (stored.select(*LONG_COLUMNS).withColumn("country_region", strip_edges("country_region"))
-              .withColumn("_pk", province_key()))
-    left = stored.join(new_keys.hint("merge"), [stored[k].eqNullSafe(new_keys[k]) for k in keys],
-                       "left_anti")
-    return new.unionByName(left.drop("_pk"))
+    keys = ["feed", "_pk", "country_region"]
+    places = new.select("feed", province_key().alias("_pk"), "country_region").distinct()
+    days = {r.feed: r.days for r in new.groupBy("feed").agg(F.collect_set("date").alias("days")).collect()}
+    has_day = reduce(Column.__or__, [
+        (F.col("feed") == feed) & F.expr(f"date IN ({', '.join(f"DATE'{d}'" for d in of_feed)})")
+        for feed, of_feed in days.items() if of_feed], F.lit(False))
+    stored = (stored.select(*LONG_COLUMNS, has_day.alias("_has_day"))
+              .withColumn("country_region", strip_edges("country_region")))
+    place = {"feed": stored["feed"], "_pk": province_key(stored["province_state"]),
+             "country_region": stored["country_region"]}
+    left = stored.join(places.hint("merge"), [*[place[k].eqNullSafe(places[k]) for k in keys],
+                                              stored["_has_day"]], "left_anti")
+    return new.unionByName(left.drop("_has_day"))
 
 
 def feeds_to_update(spark: SparkSession, data_dir: str, store_dir: str | None) -> DataFrame:

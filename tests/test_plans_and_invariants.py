@@ -150,3 +150,14 @@ def test_few_rows_without_a_correction_are_joined(spark):
     found, others = ({r.id for r in part.collect()} for part in (found, others))
     assert set(range(0, 4000, 100)) <= found and len(found) < 800
     assert found | others == set(range(4000)) and not found & others
+
+
+def test_stored_rows_meet_the_places_of_a_snapshot_not_its_cells(spark):
+    rows = lambda *cells: spark.createDataFrame(
+        [("deaths", province, country, 1.0, 2.0, dt.date(2022, 5, day), v) for province, country, day, v in cells],
+        "feed string, province_state string, country_region string, lat double, long double, date date, value long")
+    stored = rows((None, None, 1, 1), ("", " Aland", 2, 2), ("", "Aland", 3, 3), ("B", "Aland", 2, 4))
+    merged = landing.merged_rows(stored, rows((None, "Aland", 1, 7), (None, "Aland", 2, 8), (None, None, 1, 9),
+                                              (None, None, 2, 9)))
+    assert sorted(r.value for r in merged.collect()) == [3, 4, 7, 8, 9, 9]
+    assert not re.search(r"hashpartitioning\([^)]*date#", plan_of(merged))

@@ -406,6 +406,20 @@ def snapshot_location_changes(spark: SparkSession, data_dir: str) -> DataFrame:
             .unionByName(removed.withColumn("change", F.lit("removed"))))
 
 
+def _with_numeric_position(ids: dict) -> dict:
+    """A line's identifier fields as written, with its coordinates as numbers."""
+    return {"province_state": ids["province_state"], "country_region": ids["country_region"],
+            "lat": feed_text.number_or_null(ids["lat_text"]), "long": feed_text.number_or_null(ids["long_text"])}
+
+
+def landed_rows(cells: DataFrame, files: DataFrame) -> DataFrame:
+    """Uncleaned long rows of the cells of some ``files``, whose feed, snapshot date and part were worked
+    out once for each file."""
+    return cells.join(F.broadcast(files), "file_name").select(
+        "feed", "snapshot_date", "province_state", "country_region", "lat", "long", "date",
+        feed_text.count_or_null("token").alias("value"), "file")
+
+
 def snapshot_landing(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Land every valid dated snapshot file as uncleaned long rows in the table
     ``landed_snapshots`` of ``target_dir``, a part for each feed and snapshot date.
@@ -418,20 +432,16 @@ def snapshot_landing(spark: SparkSession, data_dir: str, target_dir: str | None
     layouts = feed_text.file_layouts(lines)
     target = (target_dir or landing_store(spark, data_dir)).rstrip("/")
     with passing_tables(spark, "parsed_landing") as keep:
-        cells = keep(feed_text.wide_cells(lines, layouts))
+        cells = keep(feed_text.wide_cells(lines, layouts, _with_numeric_position))
         file_problems(lines, layouts, cells).write.mode("overwrite").parquet(f"{target}_not_landed")
         bad = spark.read.parquet(f"{target}_not_landed").select("file_name").distinct()
-        dated = snapshot_date("file_name").isNotNull()
-        rows = (cells.filter(dated).join(bad, "file_name", "left_anti").select(
-            snapshot_feed("file_name").alias("feed"),
-            snapshot_date("file_name").alias("snapshot_date"), "province_state", "country_region",
-            feed_text.number_or_null("lat_text").alias("lat"),
-            feed_text.number_or_null("long_text").alias("long"),
-            "date", feed_text.count_or_null("token").alias("value"), _part_of("file_name").alias("file")))
-        files = (lines.select("file_name").distinct().join(bad.withColumn("bad", F.lit(True)),
-                                                           "file_name", "left")
-                 .select(_part_of("file_name").alias("part"), (dated & F.col("bad").isNull())
-                         .alias("valid")).collect())
+        named = keep(lines.select("file_name").distinct()
+                     .join(bad.withColumn("bad", F.lit(True)), "file_name", "left")
+                     .select("file_name", snapshot_feed("file_name").alias("feed"),
+                             snapshot_date("file_name").alias("snapshot_date"), _part_of("file_name").alias("file"),
+                             (snapshot_date("file_name").isNotNull() & F.col("bad").isNull()).alias("valid")))
+        rows = landed_rows(cells, named.where("valid"))
+        files = named.select(F.col("file").alias("part"), "valid").collect()
         valid = [f.part for f in files if f.valid]
         parts = write_parts(rows.hint("rebalance", F.col("file")), target, LANDED, "file", valid or [""])
     read = {f.part for f in files}

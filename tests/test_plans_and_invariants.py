@@ -161,3 +161,16 @@ def test_stored_rows_meet_the_places_of_a_snapshot_not_its_cells(spark):
                                               (None, None, 2, 9)))
     assert sorted(r.value for r in merged.collect()) == [3, 4, 7, 8, 9, 9]
     assert not re.search(r"hashpartitioning\([^)]*date#", plan_of(merged))
+
+
+def test_names_of_landed_files_are_not_parsed_for_each_cell(spark):
+    cells = spark.createDataFrame(
+        [("deaths_20220501.csv", None, "Aland", 1.0, None, dt.date(2022, 4, 30), "-3")],
+        "file_name string, province_state string, country_region string, lat double, long double, date date, "
+        "token string")
+    files = spark.createDataFrame([("deaths_20220501.csv", "deaths", dt.date(2022, 5, 1), "p")],
+                                  "file_name string, feed string, snapshot_date date, file string")
+    rows = landing.landed_rows(cells, files)
+    assert [tuple(r) for r in rows.collect()] == [
+        ("deaths", dt.date(2022, 5, 1), None, "Aland", 1.0, None, dt.date(2022, 4, 30), -3, "p")]
+    assert "regexp_extract(file_name" not in plan_of(rows)

@@ -174,3 +174,9 @@ def test_names_of_landed_files_are_not_parsed_for_each_cell(spark):
     assert [tuple(r) for r in rows.collect()] == [
         ("deaths", dt.date(2022, 5, 1), None, "Aland", 1.0, None, dt.date(2022, 4, 30), -3, "p")]
     assert "regexp_extract(file_name" not in plan_of(rows)
+
+
+def test_wide_feeds_are_shuffled_once_by_place(spark):
+    shuffles = re.findall(r"hashpartitioning\((.*?), \d+\)", plan_of(publishing.wide_feeds(long_feeds(spark, FOLDER))))
+    [of_places] = [keys for keys in shuffles if "province_state" in keys]
+    assert re.fullmatch(r"province_state#\d+, country_region#\d+", of_places)

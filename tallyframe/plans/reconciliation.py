@@ -34,19 +34,23 @@ def reconciled_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirmed, deaths and recovered of every location and day found in any feed, with active cases
     and two rates.
 
-    The feeds are stacked and grouped once. Repeated rows count once, by their largest value; NULL and
-    negative counts are 0. A feed without a row for the day gives NULL. Only the distinct spellings are
-    normalised, and every row then looks its key up.
+    The feeds are stacked, dealt out by location and grouped once; what is done per location next needs
+    no second shuffle. Repeated rows count once, by their largest value; NULL and negative counts are 0. A
+    feed without a row for the day gives NULL. Only names that are not in composed form are looked up.
     """
     rows = long_feeds(spark, data_dir)
-    names = ["province_state", "country_region"]
-    keys = rows.select(*names).distinct().select(
-        *[F.col(n).alias(f"_{n}") for n in names], reconciled_key(names[0]).alias("province_key"),
-        reconciled_key(names[1]).alias("country_key"))
-    same = [rows[n].eqNullSafe(keys[f"_{n}"]) for n in names]
+    names = {"province_state": "province_key", "country_region": "country_key"}
+    spellings = rows.select(*names).distinct().select(F.explode(F.array(*names)).alias("name")).distinct()
+    respelled = (spellings.select("name", clean_name("name").alias("composed"))
+                 .where(F.col("composed") != strip_edges("name")))
+    for name, key in names.items():
+        found = F.broadcast(respelled.select(F.col("name").alias(name), F.col("composed").alias(key)))
+        rows = rows.join(found, name, "left").withColumn(
+            key, F.lower(F.coalesce(key, strip_edges(name), F.lit(""))))
     value = F.greatest(F.coalesce("value", F.lit(0)), F.lit(0))
-    facts = (rows.join(keys, same).groupBy("province_key", "country_key", "date")
-             .agg(*[F.max(F.when(F.col("feed") == feed, value)).alias(feed) for feed in FEEDS]))
+    facts = (rows.select("feed", *names.values(), "date", value.alias("value"))
+             .repartition(*names.values()).groupBy(*names.values(), "date")
+             .agg(*[F.max(F.when(F.col("feed") == feed, F.col("value"))).alias(feed) for feed in FEEDS]))
     known = lambda c: F.coalesce(F.col(c), F.lit(0))
     return facts.select(
         "*", (F.col("confirmed") - known("deaths") - known("recovered")).alias("active_cases"),

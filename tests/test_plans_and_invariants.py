@@ -180,3 +180,10 @@ def test_wide_feeds_are_shuffled_once_by_place(spark):
     shuffles = re.findall(r"hashpartitioning\((.*?), \d+\)", plan_of(publishing.wide_feeds(long_feeds(spark, FOLDER))))
     [of_places] = [keys for keys in shuffles if "province_state" in keys]
     assert re.fullmatch(r"province_state#\d+, country_region#\d+", of_places)
+
+
+def test_clean_series_are_shuffled_once_by_place(spark):
+    plan = plan_of(clean_series.clean_series(reconciliation.reconciled_metrics(spark, FOLDER)))
+    shuffles = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
+    [of_places] = [keys for keys in shuffles if "province_key" in keys]
+    assert re.fullmatch(r"province_key#\d+, country_key#\d+", of_places)

@@ -17,6 +17,10 @@ from ..functions.expressions import pct, province_key
 
 LOCATION = ("feed", "province_state", "country_region")
 
+#: A location with its place first, for steps that take all feeds of a place together: rows in the order of
+#: these columns are also in the order of their places.
+PLACE_FIRST = ("province_state", "country_region", "feed")
+
 
 def _window(partition_by: Sequence[str], order_by: str):
     w = Window.partitionBy(*partition_by) if partition_by else Window.partitionBy()
@@ -78,27 +82,31 @@ def align_feeds(confirmed: DataFrame, deaths: DataFrame, recovered: DataFrame) -
             .drop("_province_key"))
 
 
-def location_series(long_rows: DataFrame) -> DataFrame:
+def location_series(long_rows: DataFrame, by: Sequence[str] = LOCATION) -> DataFrame:
     """One row per (feed, location, date): the largest non-NULL value among repeated rows.
 
     A location is ``coalesce(province_state, '')`` with the country exactly as stored. Keys
     with only NULL values are dropped. Output columns: ``feed, province_state, country_region,
-    date, value``, with ``province_state`` '' for none. Rows are dealt out by location first: few
-    of them repeat, so combining them before the shuffle would only fill the memory of the reading
-    tasks, and whatever is done per location next, also across feeds, needs no second shuffle.
+    date, value``, with ``province_state`` '' for none.
+
+    Rows are dealt out by place, also across feeds, and sorted once: by the location columns in the order
+    of ``by``, then by day, the largest value of a day first. Windows over ``by`` in date order use this
+    order again. So a task keeps its rows once, without a table of all days beside them.
     """
+    rows = Window.partitionBy(*by).orderBy("date", F.desc("value"))
+    day = F.struct("date")
     return (long_rows
             .filter(F.col("value").isNotNull())
             .select("feed", province_key().alias("province_state"), "country_region", "date", "value")
             .repartition("province_state", "country_region")
-            .groupBy(*LOCATION, "date")
-            .agg(F.max("value").alias("value")))
+            .withColumn("_repeat", F.lag(day).over(rows).eqNullSafe(day))
+            .filter(~F.col("_repeat")).drop("_repeat"))
 
 
-def with_location_changes(series: DataFrame) -> DataFrame:
+def with_location_changes(series: DataFrame, by: Sequence[str] = LOCATION) -> DataFrame:
     """Add ``previous_value`` and ``new_value`` (value minus the previous row's, the value
-    itself on a location's first row) to a location series."""
-    prev = previous("value", LOCATION)
+    itself on a location's first row) to a location series sorted ``by`` these columns."""
+    prev = previous("value", by)
     return (series.withColumn("previous_value", prev)
             .withColumn("new_value", F.col("value") - F.coalesce("previous_value", F.lit(0))))
 

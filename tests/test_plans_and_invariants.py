@@ -12,8 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.operators.cleaning import clean_long_rows
+from tallyframe.operators.series import LOCATION, PLACE_FIRST, location_series, with_location_changes
 from tallyframe.plans import (
-    clean_series, corrections, evaluation, landing, models, publishing, reconciliation, reporting, series_reports,
+    clean_series, corrections, evaluation, feed_reports, landing, models, publishing, reconciliation, reporting,
+    series_reports,
 )
 from tallyframe.sources import feed_text
 from tallyframe.sources.tables import long_feeds, raw_feeds, read_table
@@ -93,6 +95,28 @@ def test_location_series_are_shuffled_once_and_combined_after_it(spark, job):
     assert re.fullmatch(r"province_state#\d+, country_region#\d+", of_places)
 
 
+@pytest.mark.parametrize("job", [
+    series_reports.location_growth_rates,
+])
+def test_tasks_sort_the_days_of_locations_once_and_keep_no_table_of_them(spark, job):
+    plan = plan_of(job(spark, FOLDER))
+    sorts = re.findall(r"\(\d+\) Sort\n.*?Arguments: (.*?)\n", plan, re.S)
+    assert len([by for by in sorts if "province_state" in by and "date" in by]) == 1
+    assert not re.search(r"Keys \[\d+\]: \[.*province_state.*date#", plan)
+
+
+def test_repeated_days_of_a_location_count_once(spark):
+    rows = spark.createDataFrame(
+        [("deaths", province, country, dt.date(2022, 5, day), v) for province, country, day, v in [
+            (None, None, 1, 4), ("", None, 1, 6), ("", None, 1, 6), ("", None, 2, None), (None, None, 3, 5),
+            ("A", None, 1, 2), ("A", "B", 1, None)]],
+        "feed string, province_state string, country_region string, date date, value long")
+    for by in (LOCATION, PLACE_FIRST):
+        found = with_location_changes(location_series(rows, by), by)
+        assert sorted((r.province_state, r.date.day, r.value, r.new_value) for r in found.collect()) == [
+            ("", 1, 6, 6), ("", 3, 5, -1), ("A", 1, 2, 2)]
+
+
 def test_restated_cells_are_found_without_a_join(spark):
     cells = lambda *values: spark.createDataFrame(
         [("deaths", province, None, "2022-05-01", v) for province, v in values],

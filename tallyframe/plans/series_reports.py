@@ -19,7 +19,7 @@ from pyspark.sql.functions import pandas_udf
 from ..functions.duckdb_text import d_pct
 from ..functions.expressions import pct, province_key
 from ..operators.series import (
-    LOCATION, join_on, location_series, previous, with_location_changes,
+    LOCATION, PLACE_FIRST, join_on, location_series, previous, with_location_changes,
 )
 from ..sources.tables import long_feeds, raw_feeds
 from . import models
@@ -32,8 +32,8 @@ from .reporting import country_mortality_analysis
 COUNTRY = ("country_region",)
 
 
-def _series(spark: SparkSession, data_dir: str, feeds=("confirmed", "deaths", "recovered")):
-    return location_series(long_feeds(spark, data_dir, feeds))
+def _series(spark: SparkSession, data_dir: str, feeds=("confirmed", "deaths", "recovered"), by=LOCATION):
+    return location_series(long_feeds(spark, data_dir, feeds), by)
 
 
 def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,8 +111,8 @@ def latest_location_values(spark: SparkSession, data_dir: str) -> DataFrame:
     the latest day at or before it (an as-of lookup per location)."""
     key = ["province_state", "country_region"]
     of = lambda feed, column: F.when(F.col("feed") == feed, F.col(column))
-    # up to the last confirmed day; the window and the grouping share one shuffle by location
-    known = (_series(spark, data_dir)
+    # up to the last confirmed day; the window and the grouping share one shuffle and sort by place
+    known = (_series(spark, data_dir, by=PLACE_FIRST)
              .withColumn("last_date", F.max(of("confirmed", "date")).over(Window.partitionBy(*key)))
              .filter(F.col("date") <= F.col("last_date")))
     values = {feed: F.max_by("value", of(feed, "date")) for feed in ("confirmed", "deaths", "recovered")}

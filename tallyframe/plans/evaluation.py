@@ -4,11 +4,12 @@ cases to deaths."""
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators.series import LOCATION, location_series, with_location_changes
+from ..operators.series import PLACE_FIRST, location_series, with_location_changes
 from ..sources.tables import long_feeds, raw_feeds
 from . import models
 from .layers import DAILY_METRICS_SQL
@@ -50,28 +51,36 @@ def forecast_backtest(spark: SparkSession, data_dir: str, history: int = 28,
                  F.avg(F.abs(y - F.col("actual"))).alias("repeat_abs_error")))
 
 
-def delay_correlations(days: np.ndarray, feeds: np.ndarray, changes: np.ndarray, delays: int,
-                       rows: int = 7) -> list[tuple[int, int, float | None]]:
-    """Delay, number of pairs and correlation of smoothed cases with later smoothed deaths.
+def trailing_median(values: np.ndarray, rows: int) -> np.ndarray:
+    """Median of each value and up to ``rows - 1`` values before it."""
+    first = [np.median(values[:k]) for k in range(1, min(rows, len(values) + 1))]
+    return np.concatenate([first, np.median(sliding_window_view(values, rows), axis=1)
+                           if len(values) >= rows else []])
 
-    ``changes`` are the daily changes of one location, ``feeds`` tells those of ``deaths``. Both series
-    are put on one axis of calendar days.
+
+def delay_correlations(days: np.ndarray, of_deaths: np.ndarray, changes: np.ndarray, delays: int,
+                       rows: int = 7) -> tuple[np.ndarray, np.ndarray]:
+    """For each delay from 0: the number of pairs of smoothed cases and later smoothed deaths, and their
+    correlation, NaN for none.
+
+    ``changes`` are the daily changes of one location, ``of_deaths`` tells those of its deaths. The deaths
+    are put on an axis of calendar days and looked up there for each day with cases and each delay. Sums of
+    whole and half numbers are exact, so equal values differ from their mean by exactly 0.
     """
-    axis = np.full((2, np.ptp(days) + 1 + delays), np.nan)
-    for k, of in enumerate((feeds != "deaths", feeds == "deaths")):
-        order = np.argsort(days[of])
-        smoothed = pd.Series(changes[of][order]).rolling(rows, min_periods=1).median()
-        axis[k, days[of][order] - days.min()] = smoothed
-    out = []
-    for delay in range(delays + 1):
-        x, y = axis[0, :axis.shape[1] - delay], axis[1, delay:]
-        both = ~np.isnan(x) & ~np.isnan(y)
-        x, y = x[both], y[both]
-        varied = len(x) > 1 and np.ptp(x) > 0 and np.ptp(y) > 0
-        if varied:
-            x, y = x - x.mean(), y - y.mean()
-        out.append((delay, len(x), float(x @ y / np.sqrt((x @ x) * (y @ y))) if varied else None))
-    return out
+    (case_days, x), (death_days, deaths) = (
+        (days[of][order], trailing_median(changes[of][order], rows))
+        for of in (~of_deaths, of_deaths) for order in [np.argsort(days[of])])
+    figures, known = np.zeros((2, np.ptp(days) + 1 + delays))
+    figures[death_days - days.min()], known[death_days - days.min()] = deaths, 1
+    later = case_days - days.min() + np.arange(delays + 1)[:, None]
+    y, both = figures.take(later), known.take(later)
+    pairs = both.sum(axis=1)
+    x, y = ((side - ((side * both).sum(axis=1) / np.maximum(pairs, 1))[:, None]) * both for side in (x, y))
+    spread_x, spread_y = (np.einsum("ij,ij->i", side, side) for side in (x, y))
+    pearson = np.full(len(pairs), np.nan)
+    np.divide(np.einsum("ij,ij->i", x, y), np.sqrt(spread_x * spread_y), out=pearson,
+              where=(spread_x > 0) & (spread_y > 0))
+    return pairs.astype(int), pearson
 
 
 def death_delay_correlation(spark: SparkSession, data_dir: str, delays: int = 28) -> DataFrame:
@@ -80,20 +89,21 @@ def death_delay_correlation(spark: SparkSession, data_dir: str, delays: int = 28
     Both series are smoothed by a median over seven rows. One task step handles one location at a time,
     which holds at most two values a day.
     """
-    series = location_series(long_feeds(spark, data_dir, ("confirmed", "deaths")))
-    changes = with_location_changes(series).select(*LOCATION, F.unix_date("date").alias("day"), "new_value")
-
-    def correlate(rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if rows["feed"].nunique() == 2:
-            found = delay_correlations(rows["day"].to_numpy(), rows["feed"].to_numpy(),
-                                       rows["new_value"].to_numpy(float), delays)
-        out = pd.DataFrame(found, columns=["delay_days", "pairs", "pearson"])
-        out.insert(0, "province_state", rows["province_state"].iloc[0])
-        out.insert(1, "country_region", rows["country_region"].iloc[0])
-        return out
-
-    return changes.groupBy("province_state", "country_region").applyInPandas(
+    series = location_series(long_feeds(spark, data_dir, ("confirmed", "deaths")), PLACE_FIRST)
+    changes = with_location_changes(series, PLACE_FIRST).select(
+        "province_state", "country_region", (F.col("feed") == "deaths").alias("of_deaths"),
+        F.unix_date("date").alias("day"), F.col("new_value").cast("double"))
+
+    def correlate(place: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        days, of_deaths, new = (rows[c].to_numpy() for c in ("day", "of_deaths", "new_value"))
+        found = 0 < of_deaths.sum() < len(of_deaths)
+        pairs, pearson = delay_correlations(days, of_deaths, new, delays) if found else ([], [])
+        return pa.table({
+            **{c: pa.repeat(of_place, len(pairs)) for c, of_place in zip(PLACE_FIRST, place)},
+            "delay_days": pa.array(range(len(pairs)), pa.int32()), "pairs": pa.array(pairs, pa.int64()),
+            "pearson": pa.array(pearson, pa.float64(), from_pandas=True)})
+
+    return changes.groupBy("province_state", "country_region").applyInArrow(
         correlate, "province_state string, country_region string, delay_days int, pairs long, "
         "pearson double")
 

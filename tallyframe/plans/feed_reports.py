@@ -131,14 +131,14 @@ def missing_days_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar days missing inside each location's confirmed series.
 
     Only the gaps are expanded: each pair of consecutive present days more than one day apart
-    yields the days between them, so the work is proportional to the rows plus the output.
+    yields the days between them, so the work is proportional to the rows plus the output. Repeated
+    days lie side by side and make no gap, so they need not be combined first.
     """
     from pyspark.sql import Window
 
     days = (raw_feed(spark, data_dir, "confirmed")
             .filter(F.col("date").isNotNull())
-            .select(province_key().alias("province_state"), "country_region", "date")
-            .distinct())
+            .select(province_key().alias("province_state"), "country_region", "date"))
     w = Window.partitionBy("province_state", "country_region").orderBy("date")
     gaps = (days.withColumn("next_day", F.lead("date").over(w))
             .filter(F.datediff("next_day", "date") > 1))

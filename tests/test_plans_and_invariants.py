@@ -99,6 +99,7 @@ def test_location_series_are_shuffled_once_and_combined_after_it(spark, job):
     series_reports.latest_location_values,
     series_reports.location_growth_rates,
     series_reports.approx_growth_quantiles,
+    feed_reports.missing_days_report,
     evaluation.death_delay_correlation,
 ])
 def test_tasks_sort_the_days_of_locations_once_and_keep_no_table_of_them(spark, job):

@@ -99,6 +99,7 @@ def test_location_series_are_shuffled_once_and_combined_after_it(spark, job):
     series_reports.location_daily_changes,
     series_reports.latest_location_values,
     series_reports.cumulative_decreases,
+    series_reports.zero_filled_gaps,
     series_reports.location_growth_rates,
     series_reports.approx_growth_quantiles,
     feed_reports.missing_days_report,

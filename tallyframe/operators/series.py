@@ -63,14 +63,15 @@ def align_feeds(confirmed: DataFrame, deaths: DataFrame, recovered: DataFrame) -
     Rows match on equal date, equal country and equal province, where a NULL province equals
     the empty string; a NULL date or country never matches. Repeated keys multiply rows and
     rows found only in deaths or recovered are dropped. The province key is computed once, so
-    both joins share one partitioning of the confirmed side.
+    both joins share one partitioning of the confirmed side. It also carries the province through the
+    shuffle, where a second copy of each name would take room.
 
     The feeds are merged in sorted order: their files compress so well that Spark would take a feed
     of millions of rows for a small table and send all of it to every executor.
     """
     keys = ["date", "country_region", "_province_key"]
     c = confirmed.select(
-        "date", "province_state", "country_region",
+        "date", "country_region", F.col("province_state").isNotNull().alias("_has_province"),
         F.col("lat").alias("latitude"), F.col("long").alias("longitude"),
         F.col("confirmed").cast("long").alias("confirmed_cases"),
         province_key().alias("_province_key"))
@@ -79,7 +80,8 @@ def align_feeds(confirmed: DataFrame, deaths: DataFrame, recovered: DataFrame) -
     r = recovered.select("date", "country_region", province_key().alias("_province_key"),
                          F.col("recovered").cast("long").alias("recovered_count"))
     return (c.join(d.hint("merge"), keys, "left").join(r.hint("merge"), keys, "left")
-            .drop("_province_key"))
+            .withColumn("province_state", F.when(F.col("_has_province"), F.col("_province_key")))
+            .drop("_province_key", "_has_province"))
 
 
 def location_series(long_rows: DataFrame, by: Sequence[str] = LOCATION) -> DataFrame:

@@ -64,6 +64,18 @@ def test_no_whole_feed_is_sent_to_every_executor(spark, all_tables_seem_small):
     assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
 
 
+def test_provinces_are_shuffled_once_and_kept_as_stored(spark):
+    feed = lambda name, *rows: spark.createDataFrame(
+        [(province, "Aland", 1.0, 2.0, dt.date(2022, 5, 1), v) for province, v in rows],
+        f"province_state string, country_region string, lat double, long double, date date, {name} long")
+    facts = models.staged_metrics(feed("confirmed", (None, 1), ("", 2), ("B", 3)),
+                                  feed("deaths", ("", 4), ("B", 5)), feed("recovered", (None, 6)))
+    assert {(r.province_state, r.confirmed_cases, r.death_count, r.recovered_count) for r in facts.collect()} == {
+        (None, 1, 4, 6), ("", 2, 4, 6), ("B", 3, 5, None)}
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*?)\n", plan_of(facts))
+    assert shuffled and not any("province_state" in columns for columns in shuffled)
+
+
 def test_core_models_stay_in_the_jvm(spark, staged):
     for frame in (staged, models.daily_metrics(staged), models.country_metrics(staged),
                   models.daily_trends(staged),

@@ -21,6 +21,9 @@ LOCATION = ("feed", "province_state", "country_region")
 #: these columns are also in the order of their places.
 PLACE_FIRST = ("province_state", "country_region", "feed")
 
+#: Rows of the feeds in one partition, about, when many of them are dealt out by location.
+ROWS_DEALT = 100_000
+
 
 def _window(partition_by: Sequence[str], order_by: str):
     w = Window.partitionBy(*partition_by) if partition_by else Window.partitionBy()
@@ -84,6 +87,19 @@ def align_feeds(confirmed: DataFrame, deaths: DataFrame, recovered: DataFrame) -
             .drop("_province_key", "_has_province"))
 
 
+def partitions_for(rows: DataFrame) -> tuple[int, ...]:
+    """How many partitions to deal the rows of the feeds out to by location: one for about ``ROWS_DEALT``
+    rows. Empty, to leave it to Spark, while these are not more than usual.
+
+    Feeds are stored day by day. The more locations share a partition, the further apart lie the rows of
+    one, until its names no longer compress in the shuffle. With this number, neither the room that a row
+    takes nor the memory of a task grows with the feeds.
+    """
+    partitions = rows.count() // ROWS_DEALT
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (partitions,) if partitions > usual else ()
+
+
 def location_series(long_rows: DataFrame, by: Sequence[str] = LOCATION) -> DataFrame:
     """One row per (feed, location, date): the largest non-NULL value among repeated rows.
 
@@ -97,10 +113,9 @@ def location_series(long_rows: DataFrame, by: Sequence[str] = LOCATION) -> DataF
     """
     rows = Window.partitionBy(*by).orderBy("date", F.desc("value"))
     day = F.struct("date")
-    return (long_rows
+    places = long_rows.select("feed", province_key().alias("province_state"), "country_region", "date", "value")
+    return (places.repartition("province_state", "country_region")
             .filter(F.col("value").isNotNull())
-            .select("feed", province_key().alias("province_state"), "country_region", "date", "value")
-            .repartition("province_state", "country_region")
             .withColumn("_repeat", F.lag(day).over(rows).eqNullSafe(day))
             .filter(~F.col("_repeat")).drop("_repeat"))
 

@@ -21,6 +21,7 @@ from ..functions.expressions import (
 )
 from ..functions.duckdb_text import d_trim
 from ..operators.cleaning import clean_count, fill_coordinate
+from ..operators.series import partitions_for
 from ..sources import csv_files, feed_text
 from ..sources.store import (
     feed_parts, has_feeds, make_current, write_feed_tables, write_parts,
@@ -327,19 +328,25 @@ def merged_rows(stored: DataFrame, new: DataFrame) -> DataFrame:
     days. A stored row is therefore replaced when the file names both its location and its day, and only
     the locations meet the stored rows. They are merged in sorted order, however small the files are.
     """
-    keys = ["feed", "_pk", "country_region"]
-    places = new.select("feed", province_key().alias("_pk"), "country_region").distinct()
+    keys = {"feed": F.col("feed"), "_province": province_key(), "_country": F.coalesce("country_region", F.lit("")),
+            "_has_country": F.col("country_region").isNotNull()}
+    places = new.select(*[key.alias(f"_new{name}") for name, key in keys.items()]).distinct()
     days = {r.feed: r.days for r in new.groupBy("feed").agg(F.collect_set("date").alias("days")).collect()}
     has_day = reduce(Column.__or__, [
         (F.col("feed") == feed) & F.expr(f"date IN ({', '.join(f"DATE'{d}'" for d in of_feed)})")
         for feed, of_feed in days.items() if of_feed], F.lit(False))
-    stored = (stored.select(*LONG_COLUMNS, has_day.alias("_has_day"))
-              .withColumn("country_region", strip_edges("country_region")))
-    place = {"feed": stored["feed"], "_pk": province_key(stored["province_state"]),
-             "country_region": stored["country_region"]}
-    left = stored.join(places.hint("merge"), [*[place[k].eqNullSafe(places[k]) for k in keys],
-                                              stored["_has_day"]], "left_anti")
-    return new.unionByName(left.drop("_has_day"))
+    rows = (stored.withColumn("country_region", strip_edges("country_region"))
+            .select(*[key.alias(name) for name, key in keys.items()], "lat", "long", "date", "value",
+                    F.col("province_state").isNotNull().alias("_has_province"), has_day.alias("_has_day")))
+    partitions = partitions_for(stored)
+    places = places.withColumn("_is_new", F.lit(True)).repartition(*partitions, *[f"_new{k}" for k in keys])
+    # not an anti-join, which Spark would move below the repartitioning
+    met = rows.repartition(*partitions, *keys).join(
+        places.hint("merge"), [F.col(k) == F.col(f"_new{k}") for k in keys], "left")
+    left = met.where(~F.col("_has_day") | F.col("_is_new").isNull())
+    return new.unionByName(left.select(
+        "feed", F.when(F.col("_has_province"), F.col("_province")).alias("province_state"),
+        F.when(F.col("_has_country"), F.col("_country")).alias("country_region"), "lat", "long", "date", "value"))
 
 
 def feeds_to_update(spark: SparkSession, data_dir: str, store_dir: str | None) -> DataFrame:

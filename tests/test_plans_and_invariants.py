@@ -11,6 +11,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tallyframe.operators import series
 from tallyframe.operators.cleaning import clean_long_rows
 from tallyframe.operators.series import LOCATION, PLACE_FIRST, location_series, with_location_changes
 from tallyframe.plans import (
@@ -136,6 +137,20 @@ def test_repeated_days_of_a_location_count_once(spark):
             ("", 1, 6, 6), ("", 3, 5, -1), ("A", 1, 2, 2)]
 
 
+@pytest.fixture
+def many_rows(spark, monkeypatch):
+    """The stored feeds of the test folder count as more rows than the usual partitions are meant for."""
+    monkeypatch.setattr(series, "ROWS_DEALT", 500)
+
+
+def test_partitions_of_a_merge_follow_the_stored_rows(spark, many_rows):
+    rows = long_feeds(spark, FOLDER)
+    merged = landing.merged_rows(rows, rows.where("feed <> 'deaths'"))
+    dealt = re.findall(r"hashpartitioning\(([^)]*), (\d+)\)", plan_of(merged))
+    assert [n for keys, n in dealt if keys.startswith("feed#")] == [str(rows.count() // 500)]
+    assert merged.where("feed = 'deaths'").count() == rows.where("feed = 'deaths'").count()
+
+
 def test_restated_cells_are_found_without_a_join(spark):
     cells = lambda *values: spark.createDataFrame(
         [("deaths", province, None, "2022-05-01", v) for province, v in values],

@@ -114,7 +114,7 @@ def location_series(long_rows: DataFrame, by: Sequence[str] = LOCATION) -> DataF
     rows = Window.partitionBy(*by).orderBy("date", F.desc("value"))
     day = F.struct("date")
     places = long_rows.select("feed", province_key().alias("province_state"), "country_region", "date", "value")
-    return (places.repartition("province_state", "country_region")
+    return (places.repartition(*partitions_for(places), "province_state", "country_region")
             .filter(F.col("value").isNotNull())
             .withColumn("_repeat", F.lag(day).over(rows).eqNullSafe(day))
             .filter(~F.col("_repeat")).drop("_repeat"))

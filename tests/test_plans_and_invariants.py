@@ -19,7 +19,7 @@ from tallyframe.plans import (
     series_reports,
 )
 from tallyframe.sources import feed_text
-from tallyframe.sources.tables import long_feeds, raw_feeds, read_table
+from tallyframe.sources.tables import FEEDS, long_feeds, raw_feeds, read_table
 
 from .conftest import DATA_ROOT, canonical
 
@@ -143,6 +143,15 @@ def many_rows(spark, monkeypatch):
     monkeypatch.setattr(series, "ROWS_DEALT", 500)
 
 
+@pytest.mark.parametrize("job, feeds", [
+    (series_reports.location_daily_changes, FEEDS),
+])
+def test_partitions_of_location_series_follow_the_rows(spark, many_rows, job, feeds):
+    partitions = long_feeds(spark, FOLDER, feeds).count() // 500
+    assert re.findall(r"hashpartitioning\(province_state#\d+, country_region#\d+, (\d+)\)",
+                      plan_of(job(spark, FOLDER))) == [str(partitions)]
+
+
 def test_partitions_of_a_merge_follow_the_stored_rows(spark, many_rows):
     rows = long_feeds(spark, FOLDER)
     merged = landing.merged_rows(rows, rows.where("feed <> 'deaths'"))

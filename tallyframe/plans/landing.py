@@ -26,7 +26,7 @@ from ..sources import csv_files, feed_text
 from ..sources.store import (
     feed_parts, has_feeds, make_current, write_feed_tables, write_parts,
 )
-from ..sources.tables import FEEDS, LONG_COLUMNS, current_parts, long_feeds, read_parts, read_table
+from ..sources.tables import FEEDS, current_parts, long_feeds, read_parts, read_table
 from ..sources.workspace import job_folder, kept, passing_tables
 
 RETENTION_DAYS = 7

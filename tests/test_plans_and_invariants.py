@@ -145,6 +145,7 @@ def many_rows(spark, monkeypatch):
 
 @pytest.mark.parametrize("job, feeds", [
     (series_reports.location_daily_changes, FEEDS),
+    (series_reports.cumulative_decreases, FEEDS),
 ])
 def test_partitions_of_location_series_follow_the_rows(spark, many_rows, job, feeds):
     partitions = long_feeds(spark, FOLDER, feeds).count() // 500

@@ -145,6 +145,7 @@ def many_rows(spark, monkeypatch):
 
 @pytest.mark.parametrize("job, feeds", [
     (series_reports.location_daily_changes, FEEDS),
+    (series_reports.approx_growth_quantiles, ("confirmed",)),
     (series_reports.zero_filled_gaps, FEEDS),
     (series_reports.cumulative_decreases, FEEDS),
 ])
